@@ -108,10 +108,11 @@ def feed_item(df: DataFrame) -> Column:
     return F.struct(F.col("track"), F.col("played_at"))
 
 
-#: Newest first, with enough tiebreaks that equal rows are interchangeable.
-NEWEST_FIRST = [F.col("played_ms").desc(), F.col("track.id").asc_nulls_last(),
-                F.col("track.name").asc_nulls_last(), F.col("played_at").asc(),
-                F.col("item_json").asc()]
+def newest_first() -> list[Column]:
+    """Newest first, with enough tiebreaks that rows left equal are interchangeable."""
+    return [F.col("played_ms").desc(), F.col("track.id").asc_nulls_last(),
+            F.col("track.name").asc_nulls_last(), F.col("played_at").asc(),
+            F.col("item_json").asc()]
 
 
 def take_within_budget(items: DataFrame, max_bytes: int = MAX_BATCH_BYTES,
@@ -128,7 +129,7 @@ def take_within_budget(items: DataFrame, max_bytes: int = MAX_BATCH_BYTES,
     """
     with_json = items.withColumn("item_json", F.to_json(feed_item(items), {"ignoreNullFields": "false"}))
     with_bytes = with_json.withColumn("item_bytes", F.octet_length("item_json").cast("long"))
-    numbered = row_numbers(with_bytes, "_pos", by=["listener_id"], order=NEWEST_FIRST)
+    numbered = row_numbers(with_bytes, "_pos", by=["listener_id"], order=newest_first())
     paged = numbered.withColumn("page", F.floor((F.col("_pos") - 1) / page_size).cast("long") + 1)
     pages = paged.groupBy("listener_id", "page").agg(F.sum("item_bytes").alias("page_bytes"))
     totals = running_sum(pages, "page_bytes", "_through", by=["listener_id"], order=[F.col("page")])

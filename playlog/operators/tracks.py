@@ -26,13 +26,14 @@ def listener_track_play_counts(timeline: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("play_count")))
 
 
-LOOKUP_ORDER = [F.col("play_count").desc(), F.col("track_id").asc(),
-                F.col("track_name").asc_nulls_last()]
+def lookup_order() -> list:
+    """Most played first, then by id, then by name with NULLs last."""
+    return [F.col("play_count").desc(), F.col("track_id").asc(), F.col("track_name").asc_nulls_last()]
 
 
 def lookup_priority(counts: DataFrame) -> DataFrame:
     """Count rows with ``rank``: most played first, then by id and name; returned in rank order."""
-    ranked = row_numbers(counts, "rank", order=LOOKUP_ORDER)
+    ranked = row_numbers(counts, "rank", order=lookup_order())
     return ranked.select("track_id", "track_name", "play_count", "rank").orderBy("rank")
 
 
