@@ -123,12 +123,25 @@ def take_within_budget(items: DataFrame, max_bytes: int = MAX_BATCH_BYTES,
     ``max_bytes``, so the page that crosses the cap stays and the first page
     always does.  If a page ends inside a run of equal ``played_at`` values,
     the rest of that run is taken too, so the untaken rows are exactly those
-    older than the oldest taken instant.  Adds ``item_json``, ``page`` (1 for
-    the newest) and ``bytes_before``; positions and running totals are
+    older than the oldest taken instant.  Adds ``item_json``, ``item_bytes``,
+    ``page`` (1 for the newest) and ``bytes_before``.  A listener whose whole
+    range is under the cap keeps everything without being paged, and its
+    ``page`` and ``bytes_before`` are NULL.  Positions and running totals are
     computed in parallel even for a listener with a very large backlog.
     """
     with_json = items.withColumn("item_json", F.to_json(feed_item(items), {"ignoreNullFields": "false"}))
     with_bytes = with_json.withColumn("item_bytes", F.octet_length("item_json").cast("long"))
+    # A listener whose whole range is under the cap keeps every page: no paging needed.
+    totals = with_bytes.groupBy("listener_id").agg(F.sum("item_bytes").alias("_total"))
+    small = totals.where(F.col("_total") < F.lit(max_bytes)).select("listener_id")
+    fits = (with_bytes.join(small, "listener_id", "left_semi")
+            .withColumn("page", F.lit(None).cast("long"))
+            .withColumn("bytes_before", F.lit(None).cast("long")))
+    over = with_bytes.join(small, "listener_id", "left_anti")
+    return fits.unionByName(_paged(over, max_bytes, page_size))
+
+
+def _paged(with_bytes: DataFrame, max_bytes: int, page_size: int) -> DataFrame:
     numbered = row_numbers(with_bytes, "_pos", by=["listener_id"], order=newest_first())
     paged = numbered.withColumn("page", F.floor((F.col("_pos") - 1) / page_size).cast("long") + 1)
     pages = paged.groupBy("listener_id", "page").agg(F.sum("item_bytes").alias("page_bytes"))
@@ -137,7 +150,7 @@ def take_within_budget(items: DataFrame, max_bytes: int = MAX_BATCH_BYTES,
                   .where(F.col("bytes_before") < F.lit(max_bytes)))
     taken = paged.join(kept.select("listener_id", "page", "bytes_before"), ["listener_id", "page"])
     cut = taken.groupBy("listener_id").agg(F.min("played_ms").alias("_cut_ms"))
-    # Rows of the boundary instant that fell on the first untaken page.
+    # Rows of the boundary instant that fell on an untaken page.
     ties = (paged.join(cut, "listener_id").join(kept.select("listener_id", "page"),
                                                 ["listener_id", "page"], "left_anti")
             .where(F.col("played_ms") == F.col("_cut_ms"))

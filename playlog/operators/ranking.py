@@ -81,5 +81,33 @@ def running_sum(df: DataFrame, value: str, out: str, by: Sequence[str] = (),
 def row_numbers(df: DataFrame, out: str, by: Sequence[str] = (),
                 order: Sequence[Column] = (), partitions: int | None = None) -> DataFrame:
     """Add ``out``: 1-based position of each row within ``by`` in ``order``."""
+    if not by:
+        return _global_row_numbers(df, out, list(order), partitions)
     ones = df.withColumn("_one", F.lit(1).cast("long"))
     return running_sum(ones, "_one", out, by, order, partitions).drop("_one")
+
+
+_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's place in its partition here
+
+
+def _global_row_numbers(df: DataFrame, out: str, order: list[Column],
+                        partitions: int | None) -> DataFrame:
+    """Row numbers over the whole DataFrame without a single-task window.
+
+    Rows are range-partitioned and sorted; ``monotonically_increasing_id``
+    then holds each row's partition and its place inside it.  The per-partition
+    counts (one row per partition) give each partition's offset.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ids = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+             .withColumn("_id", F.monotonically_increasing_id())
+             .checkpoint(eager=True))
+    part = F.shiftright(F.col("_id"), _LOCAL_BITS)
+    local = F.col("_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    sizes = ids.groupBy(part.alias(_PID)).agg(F.count(F.lit(1)).alias("_size"))
+    w = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(_PID, F.coalesce(F.sum("_size").over(w), F.lit(0)).alias("_offset"))
+    return (ids.withColumn(_PID, part).join(F.broadcast(offsets), _PID)
+               .withColumn(out, F.col("_offset") + local + 1)
+               .drop(_PID, "_offset", "_id"))

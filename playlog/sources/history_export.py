@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlog.sources.tables import spread_objects
+
 from playlog.schemas import EXPORT_RECORDS
 
 #: Files directly inside a listener's ``history/l<id>/`` folder, named ``*.json``.
@@ -25,7 +27,7 @@ def parse_history_files(files: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     records = F.when(F.ltrim(body).startswith("["), F.from_json(body, EXPORT_RECORDS))
-    return (history_export_files(files)
+    return (spread_objects(history_export_files(files), "file_name")
             .select("file_name", "listener_id", "last_modified", records.alias("records"))
             .withColumn("readable", F.col("records").isNotNull()))
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlog.sources.tables import spread_objects
+
 from playlog.schemas import PLAY_BATCH
 
 
@@ -24,7 +26,7 @@ def read_play_batches(objects: DataFrame) -> DataFrame:
     array; ``items`` and ``n_items`` are NULL otherwise.  Truncated or
     non-object bodies therefore show up as invalid rows, never as errors.
     """
-    parsed = play_batch_objects(objects).withColumn(
+    parsed = spread_objects(play_batch_objects(objects), "object_key").withColumn(
         "items", F.from_json(F.col("body"), PLAY_BATCH).getField("items"))
     return parsed.select(
         "object_key", "listener_id", "last_modified",

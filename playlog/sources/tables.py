@@ -17,3 +17,17 @@ def read_tables(spark: SparkSession, folder: str, names=RAW_TABLES) -> dict[str,
     """``{name: DataFrame}`` for the ``<folder>/<name>.parquet`` tables."""
     base = folder.rstrip("/")
     return {name: read_table(spark, f"{base}/{name}.parquet") for name in names}
+
+
+def spread_objects(objects: DataFrame, key: str) -> DataFrame:
+    """Spread raw objects over at least as many tasks as the cluster has cores.
+
+    Object bodies are parsed one per row, so a listing that arrives in fewer
+    partitions than cores (a few large files in one row group) would parse
+    serially.  Only then are rows hash-partitioned by ``key``; a large listing
+    already has enough splits and is left untouched, with no shuffle.
+    """
+    cores = objects.sparkSession.sparkContext.defaultParallelism
+    if objects.rdd.getNumPartitions() >= cores:
+        return objects
+    return objects.repartition(cores, key)

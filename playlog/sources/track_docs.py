@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from playlog.sources.tables import spread_objects
 from pyspark.sql import types as T
 
 from playlog.functions import id_from_object_name, parse_utc_stamp
@@ -37,7 +39,7 @@ def read_track_docs(docs: DataFrame) -> DataFrame:
     """
     key, body = F.col("object_key"), F.col("body")
     doc = F.from_json(body, _DOC_WITH_CORRUPT, {"columnNameOfCorruptRecord": _CORRUPT})
-    out = (track_doc_objects(docs)
+    out = (spread_objects(track_doc_objects(docs), "object_key")
            .withColumn("doc", doc)
            .withColumn("reason", _doc_reason(body, F.col("doc")))
            .select(
