@@ -49,6 +49,10 @@ def _local_running_sum(by: Sequence[str], value: str, out: str):
     return run
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def running_sum(df: DataFrame, value: str, out: str, by: Sequence[str] = (),
                 order: Sequence[Column] = (), partitions: int | None = None) -> DataFrame:
     """Add ``out``: the inclusive running total of ``value`` within ``by`` in ``order``.
@@ -60,7 +64,7 @@ def running_sum(df: DataFrame, value: str, out: str, by: Sequence[str] = (),
     by = list(by)
     order = list(order)
     ensure_checkpoint_dir(df.sparkSession)
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or _shuffle_partitions(df)
     ordered = (df.repartitionByRange(n, *[F.col(c) for c in by], *order)
                  .sortWithinPartitions(*[F.col(c) for c in by], *order))
     schema = T.StructType(ordered.schema.fields + [
@@ -99,7 +103,7 @@ def _global_row_numbers(df: DataFrame, out: str, order: list[Column],
     counts (one row per partition) give each partition's offset.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or _shuffle_partitions(df)
     ids = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
              .withColumn("_id", F.monotonically_increasing_id())
              .checkpoint(eager=True))

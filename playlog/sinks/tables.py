@@ -42,7 +42,8 @@ def write_clustered(df: DataFrame, path: str, by: Sequence[str], schema: T.Struc
     min/max statistics let a lookup on ``by`` skip whole files and row groups.
     """
     data = conform(df, schema)
-    n = files or df.sparkSession.sparkContext.defaultParallelism
     cols = [F.col(c) for c in by]
-    (data.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-         .write.mode("overwrite").parquet(path))
+    # Without an explicit count the range shuffle uses spark.sql.shuffle.partitions,
+    # and adaptive execution merges neighbouring ranges that come out small.
+    ranged = data.repartitionByRange(files, *cols) if files else data.repartitionByRange(*cols)
+    ranged.sortWithinPartitions(*cols).write.mode("overwrite").parquet(path)

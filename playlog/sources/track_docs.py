@@ -57,13 +57,15 @@ def read_track_docs(docs: DataFrame) -> DataFrame:
 def list_landed_ids(docs: DataFrame) -> DataFrame:
     """Distinct track ids already fetched, from object names alone.
 
-    Only the ``object_key`` column is read, so bodies are pruned from the scan.
-    Landed sets that store the requested id as a column use it directly, which
-    keeps ids containing ``_`` whole.
+    Only the name columns are read, so bodies are pruned from the scan.  A
+    listing that also stores the requested id as a column (documents landed
+    by this library) uses it where present, which keeps ids containing ``_``
+    whole; other rows fall back to the object name.
     """
+    from_name = id_from_object_name(F.col("object_key"))
     if "requested_id" in docs.columns:
-        ids = docs.select(F.col("requested_id").alias("track_id"))
+        ids = track_doc_objects(docs.select("object_key", "requested_id")).select(
+            F.coalesce(F.col("requested_id"), from_name).alias("track_id"))
     else:
-        ids = track_doc_objects(docs.select("object_key")).select(
-            id_from_object_name(F.col("object_key")).alias("track_id"))
+        ids = track_doc_objects(docs.select("object_key")).select(from_name.alias("track_id"))
     return ids.distinct()
