@@ -58,3 +58,33 @@ def run_missed_late_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = raw_inputs(spark, tables_dir)
     return missed_late_plays(t["feed_items"], t["sync_cursors"],
                              load_recent_plays(t["play_batches"]), SNAPSHOT_TIME)
+
+
+def sync_health(feed: DataFrame, cursors: DataFrame, recent: DataFrame, now) -> DataFrame:
+    """Per listener: how far its sync is behind and what it has missed, as of ``now``.
+
+    ``cursor_age_ms`` is the time since the newest landed play (NULL if never
+    synced); ``pending_plays`` the visible plays the next sync would pull;
+    ``missed_late_plays`` the visible plays at or before the cursor that no
+    landed batch holds; ``landed_plays`` the plays loaded from landed batches.
+    Each count is a per-listener aggregate joined to the cursor table.
+    """
+    now_ms = cursor.epoch_ms(now)
+    pending = (cursor.extract_since(feed, cursors, now).groupBy("listener_id")
+               .agg(F.count(F.lit(1)).alias("pending_plays")))
+    missed = (missed_late_plays(feed, cursors, recent, now).groupBy("listener_id")
+              .agg(F.count(F.lit(1)).alias("missed_late_plays")))
+    landed = recent.groupBy("listener_id").agg(F.count(F.lit(1)).alias("landed_plays"))
+    out = (cursors.select("listener_id", "cursor_ms")
+           .join(pending, "listener_id", "left").join(missed, "listener_id", "left")
+           .join(landed, "listener_id", "left"))
+    return out.select(
+        "listener_id", "cursor_ms", (F.lit(now_ms) - F.col("cursor_ms")).alias("cursor_age_ms"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+          for c in ("pending_plays", "missed_late_plays", "landed_plays")])
+
+
+def run_sync_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = raw_inputs(spark, tables_dir)
+    return sync_health(t["feed_items"], t["sync_cursors"], load_recent_plays(t["play_batches"]),
+                       SNAPSHOT_TIME)

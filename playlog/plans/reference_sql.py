@@ -430,3 +430,22 @@ SELECT {_RECENT_COLS} FROM flat_feed
 WHERE track IS NOT NULL AND coalesce(len(track.artists), 0) > 0 AND played_at IS NOT NULL"""
 
 WRITE_PLAY_BATCH_SQL = LANDED_FEED_SQL
+
+SYNC_HEALTH_SQL = f"""WITH {FEED_CTE},{PLAY_ITEMS_CTE}, {_in_range(False)},
+pending AS (SELECT listener_id, count(*) AS n FROM in_range GROUP BY listener_id),
+missed AS (
+  SELECT f.listener_id, count(*) AS n
+  FROM flat_feed f JOIN sync_cursors c USING (listener_id)
+  WHERE c.cursor_ms IS NOT NULL AND f.played_ms <= c.cursor_ms
+    AND NOT EXISTS (SELECT 1 FROM recent_rows r
+                    WHERE r.listener_id = f.listener_id AND r.played_at = f.played_at
+                      AND r.track_id IS NOT DISTINCT FROM f.track_id)
+  GROUP BY f.listener_id
+),
+landed AS (SELECT listener_id, count(*) AS n FROM recent_rows GROUP BY listener_id)
+SELECT c.listener_id, c.cursor_ms, {_NOW_MS} - c.cursor_ms AS cursor_age_ms,
+       CAST(coalesce(p.n, 0) AS BIGINT) AS pending_plays,
+       CAST(coalesce(m.n, 0) AS BIGINT) AS missed_late_plays,
+       CAST(coalesce(l.n, 0) AS BIGINT) AS landed_plays
+FROM sync_cursors c LEFT JOIN pending p USING (listener_id) LEFT JOIN missed m USING (listener_id)
+LEFT JOIN landed l USING (listener_id)"""

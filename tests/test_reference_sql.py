@@ -43,6 +43,7 @@ CASES = {
     "advance_cursor": (feed.run_advance_cursor, R.ADVANCE_CURSOR_SQL),
     "latest_page": (feed.run_latest_page, R.LATEST_PAGE_SQL),
     "missed_late_plays": (feed.run_missed_late_plays, R.MISSED_LATE_PLAYS_SQL),
+    "sync_health": (feed.run_sync_health, R.SYNC_HEALTH_SQL),
     "sync_recent_plays": (sync.run_sync_recent_plays, R.SYNC_RECENT_PLAYS_SQL),
     "sync_recent_plays_restart": (sync.run_sync_recent_plays_restart, R.SYNC_RECENT_PLAYS_RESTART_SQL),
     "write_play_batch": (sync.run_write_play_batch, R.WRITE_PLAY_BATCH_SQL),
