@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlog.functions import parse_feed_ts, payload_bytes, to_epoch_ms
+from playlog.functions import encode_json, parse_feed_ts, to_epoch_ms
 from playlog.operators.flatten import flatten_plays
 from playlog.operators.ranking import row_numbers, running_sum
 
@@ -103,8 +103,8 @@ def latest_page(feed: DataFrame, cursors: DataFrame, now: datetime,
                     F.col("track.id").alias("track_id"), F.col("track.name").alias("track_name")))
 
 
-def feed_item(df: DataFrame) -> Column:
-    """A feed row as the item JSON object of a play batch."""
+def feed_item() -> Column:
+    """A feed row as the item object of a play batch: its track and its ``played_at`` text."""
     return F.struct(F.col("track"), F.col("played_at"))
 
 
@@ -129,7 +129,7 @@ def take_within_budget(items: DataFrame, max_bytes: int = MAX_BATCH_BYTES,
     ``page`` and ``bytes_before`` are NULL.  Positions and running totals are
     computed in parallel even for a listener with a very large backlog.
     """
-    with_json = items.withColumn("item_json", F.to_json(feed_item(items), {"ignoreNullFields": "false"}))
+    with_json = items.withColumn("item_json", encode_json(feed_item()))
     with_bytes = with_json.withColumn("item_bytes", F.octet_length("item_json").cast("long"))
     # A listener whose whole range is under the cap keeps every page: no paging needed.
     totals = with_bytes.groupBy("listener_id").agg(F.sum("item_bytes").alias("_total"))

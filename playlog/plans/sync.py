@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playlog.functions import from_epoch_ms, play_batch_key
+from playlog.functions import encode_json, from_epoch_ms, play_batch_key
 from playlog.operators.cursor import (
-    MAX_BATCH_BYTES, PAGE_SIZE, epoch_ms, sync_since, take_within_budget, visible_feed,
+    MAX_BATCH_BYTES, PAGE_SIZE, epoch_ms, feed_item, sync_since, take_within_budget, visible_feed,
 )
-from playlog.plans.common import SNAPSHOT_TIME, raw_inputs
+from playlog.operators.loads import load_recent_plays
+from playlog.plans.common import SNAPSHOT_TIME, raw_inputs, spill
 from playlog.plans.loads import load_recent_plays_job
 from playlog.schemas import OBJECTS
 from playlog.session import scratch_dir
@@ -109,17 +110,24 @@ def sync_run(feed: DataFrame, state: DataFrame, landing: str, now: datetime, res
              land: Lander = land_objects, key_suffix: Column | None = None) -> DataFrame:
     """Land one capped batch per listener; return what landed, with ``cut`` per listener.
 
-    ``cut`` is true when the cap left older rows of the range untaken.
+    ``cut`` is true when the cap left older rows of the range untaken.  The
+    run's objects are spilled to executor disk while they are landed and
+    summarised, so the summary (one row per landed object) describes exactly
+    what landed without listing the whole landing zone again.
     """
-    spark = feed.sparkSession
-    run_id = uuid.uuid4().hex
     in_range = batch_range(feed, state, now, restart)
     taken = take_within_budget(in_range, max_bytes, page_size)
-    land(batch_objects(taken, now, run_id, key_suffix), landing)
-    landed = read_landed_objects(spark, landing, BATCH_OBJECTS).where(F.col("run_id") == run_id)
-    available = in_range.groupBy("listener_id").agg(F.count(F.lit(1)).alias("_available"))
-    return (landed.drop("body").join(available, "listener_id", "left")
-                  .withColumn("cut", F.col("n_items") < F.col("_available")).drop("_available"))
+    objects = spill(batch_objects(taken, now, uuid.uuid4().hex, key_suffix))
+    try:
+        land(objects.select(*[f.name for f in BATCH_OBJECTS.fields]), landing)
+        available = in_range.groupBy("listener_id").agg(F.count(F.lit(1)).alias("_available"))
+        summary = spill(objects.drop("body").join(available, "listener_id", "left")
+                        .withColumn("cut", F.col("n_items") < F.col("_available"))
+                        .drop("_available"))
+        summary.count()
+    finally:
+        objects.unpersist()
+    return summary
 
 
 def advance_state(state: DataFrame, landed: DataFrame, now: datetime) -> DataFrame:
@@ -183,22 +191,28 @@ def sync_until_caught_up(feed: DataFrame, cursors: DataFrame, landing: str, stat
 
     A run cut short by the cap is followed by runs that drain the gap below its
     oldest play; the cursor moves to the newest play of the first run only once
-    the gap is empty, so every feed row of the range lands exactly once.
+    the gap is empty, so every feed row of the range lands exactly once.  Each
+    run appends one summary row per landed object to a run log beside the
+    cursor versions; the totals come from that log.
     """
     spark = feed.sparkSession
     state = save_state(with_state_columns(cursors), f"{state_dir}/0")
-    runs = []
+    log = f"{state_dir}/runs"
     for run in range(1, max_runs + 1):
         landed = sync_run(feed, state, landing, now, False, max_bytes, page_size,
                           key_suffix=F.lit(f"_run{run:05d}"))
-        landed = landed.cache()
         if landed.isEmpty():
             landed.unpersist()
             break
-        runs.append(landed.select("listener_id", "n_items", "newest_ms"))
+        landed.select("listener_id", "object_key", "n_items").write.mode("append").parquet(log)
         state = save_state(advance_state(state, landed, now), f"{state_dir}/{run}")
         landed.unpersist()
-    landed_all = read_landed_objects(spark, landing, BATCH_OBJECTS)
+    try:
+        landed_all = spark.read.parquet(log)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        landed_all = spark.createDataFrame([], "listener_id bigint, object_key string, n_items bigint")
     totals = landed_all.groupBy("listener_id").agg(
         F.sum("n_items").cast("long").alias("n_items"),
         F.count(F.lit(1)).cast("int").alias("runs"))
@@ -252,8 +266,7 @@ def write_play_batch(feed: DataFrame, landing: str, since: datetime, now: dateti
     Items are written newest first with null fields; landing again replaces
     only objects of the same names.
     """
-    rows = visible_feed(feed, now).withColumn(
-        "item_json", F.to_json(F.struct("track", "played_at"), {"ignoreNullFields": "false"}))
+    rows = visible_feed(feed, now).withColumn("item_json", encode_json(feed_item()))
     rows = (rows.withColumn("since_ms", F.lit(epoch_ms(since)).cast("long"))
                 .withColumn("until_ms", F.lit(epoch_ms(now)).cast("long"))
                 .withColumn("played_ms", F.coalesce(F.col("played_ms"), F.lit(-1))))
@@ -263,7 +276,6 @@ def write_play_batch(feed: DataFrame, landing: str, since: datetime, now: dateti
 
 def run_write_play_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every listener's feed as one batch object (twice), then load the objects back."""
-    from playlog.operators.loads import load_recent_plays
     t = raw_inputs(spark, tables_dir)
     landing = scratch_dir(spark, "feed-landing")
     for _ in range(2):

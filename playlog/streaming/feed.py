@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playlog.functions import encode_json, parse_feed_ts, to_epoch_ms
+from playlog.operators.cursor import feed_item
 from playlog.plans.sync import envelope
 from playlog.sinks import land_objects
 
 
 def _land_micro_batch(landing: str):
     def land(rows: DataFrame, batch_id: int) -> None:
-        item = encode_json(F.struct(F.col("track"), F.col("played_at")))
+        item = encode_json(feed_item())
         order = F.struct(F.coalesce(to_epoch_ms(parse_feed_ts(F.col("played_at"))), F.lit(-1)),
                          item)
         objects = (rows.groupBy("listener_id")

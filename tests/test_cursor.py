@@ -1,8 +1,6 @@
 import json
 from datetime import datetime, timezone
 
-from pyspark.sql import functions as F
-
 from playlog.operators import cursor
 
 NOW = datetime(2025, 1, 17, 20, tzinfo=timezone.utc)

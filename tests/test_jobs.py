@@ -1,8 +1,6 @@
 """End-to-end job properties over the small tables: reruns, failures, idempotence, streams."""
 
 import os
-from datetime import datetime, timezone
-
 import pytest
 from pyspark.sql import functions as F
 
