@@ -38,3 +38,8 @@ def primary_artist(artists: Column) -> Column:
 def id_from_object_name(key: Column) -> Column:
     """The text between the first and the second ``_`` of an object name."""
     return F.split_part(key, F.lit("_"), F.lit(2))
+
+
+def name_matches(key: Column, prefix: str = "", suffix: str = "") -> Column:
+    """Case-sensitive test that an object name starts with ``prefix`` and ends with ``suffix``."""
+    return key.startswith(prefix) & key.endswith(suffix)

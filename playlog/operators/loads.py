@@ -127,17 +127,26 @@ def first_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def track_rows(docs: DataFrame, at: Column) -> DataFrame:
+def with_load_time(df: DataFrame, at=None) -> DataFrame:
+    """Stamp rows with ``last_updated``: ``at``, or the time of the query when ``at`` is None."""
+    stamp = F.current_timestamp() if at is None else (at if isinstance(at, Column) else F.lit(at))
+    return df.withColumn("last_updated", stamp.cast("timestamp"))
+
+
+def track_rows(docs: DataFrame, at) -> DataFrame:
     """Usable documents, first per id in object-name order, stamped ``last_updated = at``."""
     usable = classify_track_docs(docs).where(F.col("reason").isNull())
     first = first_per_key(usable, "track_id", [F.col("object_key").asc()])
-    return first.select(*TRACK_COLUMNS, at.cast("timestamp").alias("last_updated"))
+    return with_load_time(first.select(*TRACK_COLUMNS), at)
 
 
-def load_tracks(docs: DataFrame, at) -> DataFrame:
-    """The track dimension from landed lookup documents; the first document per id wins."""
-    at_col = at if isinstance(at, Column) else F.lit(at)
-    return track_rows(docs, at_col)
+def load_tracks(docs: DataFrame, at=None) -> DataFrame:
+    """The track dimension from landed lookup documents; the first document per id wins.
+
+    ``at`` is the load time written to ``last_updated``; pass a fixed value for
+    reruns that must give identical rows.
+    """
+    return track_rows(docs, at)
 
 
 def reject_track_docs(docs: DataFrame) -> DataFrame:

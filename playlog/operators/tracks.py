@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.operators.flatten import flatten_tracks
+from playlog.operators.flatten import flatten_tracks, track_columns
 from playlog.operators.ranking import row_numbers
+from playlog.schemas import TRACK_DOC
+from playlog.session import ensure_checkpoint_dir
+
+
+def require_track_id(plays: DataFrame) -> DataFrame:
+    """Plays with a track id; '' is an id like any other."""
+    return plays.where(F.col("track_id").isNotNull())
 
 
 def track_play_counts(timeline: DataFrame) -> DataFrame:
@@ -15,13 +23,13 @@ def track_play_counts(timeline: DataFrame) -> DataFrame:
     An id seen under two names gives two rows.  Partial aggregation before the
     shuffle keeps a very popular track from loading one task.
     """
-    return (timeline.where(F.col("track_id").isNotNull())
+    return (require_track_id(timeline)
             .groupBy("track_id", "track_name").agg(F.count(F.lit(1)).alias("play_count")))
 
 
 def listener_track_play_counts(timeline: DataFrame) -> DataFrame:
     """Plays per (listener_id, track_id, track_name); NULL ids left out."""
-    return (timeline.where(F.col("track_id").isNotNull())
+    return (require_track_id(timeline)
             .groupBy("listener_id", "track_id", "track_name")
             .agg(F.count(F.lit(1)).alias("play_count")))
 
@@ -78,3 +86,36 @@ def lookup_plan(pending: DataFrame, catalog: DataFrame) -> DataFrame:
     ranked = row_numbers(with_found, "priority",
                          order=[F.col("play_count").desc(), F.col("track_id").asc()])
     return ranked.select("track_id", "found", F.col("priority").cast("int"))
+
+
+def lookup_with(pending: DataFrame, fetch, concurrency: int = 8) -> DataFrame:
+    """Look each distinct pending id up with ``fetch``, a per-id call to a lookup service.
+
+    ``fetch(track_id)`` returns the document as JSON text, or None when the
+    service does not know the id; an exception also counts as a miss and never
+    stops the run.  Ids are spread over ``concurrency`` tasks, which bounds the
+    calls in flight.  The result (``track_id, body``, body NULL for a miss) is
+    checkpointed at once, so task retries or later reads never repeat a lookup.
+    """
+    def call(batches):
+        for pdf in batches:
+            bodies = []
+            for track_id in pdf["track_id"]:
+                try:
+                    bodies.append(fetch(track_id))
+                except Exception:
+                    bodies.append(None)
+            yield pd.DataFrame({"track_id": pdf["track_id"], "body": bodies})
+
+    ids = pending.select("track_id").distinct().repartition(concurrency, "track_id")
+    ensure_checkpoint_dir(pending.sparkSession)
+    return ids.mapInPandas(call, "track_id string, body string").checkpoint(eager=True)
+
+
+def split_lookups(looked_up: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(found, missed)`` from :func:`lookup_with`: flattened documents, and ids without one."""
+    found = (looked_up.where(F.col("body").isNotNull())
+             .select(F.col("track_id").alias("requested_id"), F.from_json("body", TRACK_DOC).alias("doc"))
+             .select("requested_id", *track_columns(F.col("doc"))))
+    missed = looked_up.where(F.col("body").isNull()).select("track_id")
+    return found, missed

@@ -15,9 +15,10 @@ from playlog.sources.track_docs import (
     list_landed_ids, read_track_docs, track_doc_objects,
 )
 from playlog.sources.tables import read_table, read_tables
+from playlog.sources.files import read_object_files
 
 __all__ = [
     "history_export_files", "list_landed_ids", "parse_history_files", "play_batch_objects",
-    "read_history_export", "read_play_batches", "read_table", "read_tables",
+    "read_history_export", "read_object_files", "read_play_batches", "read_table", "read_tables",
     "read_track_docs", "track_doc_objects",
 ]

@@ -135,3 +135,35 @@ def test_insert_new_tracks_never_updates(spark):
     again = loads.insert_new_tracks(existing.unionByName(
         loads.insert_new_tracks(existing, incoming, at).where("track_id IS NOT NULL")), incoming, at)
     assert sorted(r.track_id or "" for r in again.collect()) == ["", ""]
+
+
+def test_object_files_round_trip(spark, tmp_path):
+    root = tmp_path / "bucket"
+    (root / "plays" / "l1").mkdir(parents=True)
+    (root / "plays" / "l1" / "plays_20240301_000000.json").write_text(envelope(item("2024-03-01T10:00:00Z")))
+    (root / "plays" / "l1" / "notes.txt").write_text("sync ran")
+    from playlog.sources import read_object_files
+    listing = read_object_files(spark, str(root)).withColumn("listener_id", F.lit(1).cast("long"))
+    keys = sorted(r.object_key for r in listing.collect())
+    assert keys == ["plays/l1/notes.txt", "plays/l1/plays_20240301_000000.json"]
+    loaded = loads.load_recent_plays(listing).collect()
+    assert [r.track_id for r in loaded] == ["t1"]
+    only_json = read_object_files(spark, str(root), "*.json").count()
+    assert only_json == 1
+
+
+def test_lookup_with_a_callable_keeps_misses_and_errors_pending(spark):
+    from playlog.operators.tracks import lookup_with, split_lookups
+
+    doc = track_doc("{id}")
+
+    def fetch(track_id):  # a made-up lookup service for the test
+        if track_id == "t2":
+            raise RuntimeError("service error")
+        return None if track_id == "t3" else doc.replace("{id}", track_id)
+
+    pending = spark.createDataFrame([("t1", "One", 3), ("t1", "One (live)", 1), ("t2", "Two", 2),
+                                     ("t3", "Three", 1)], "track_id string, track_name string, play_count long")
+    found, missed = split_lookups(lookup_with(pending, fetch, concurrency=2))
+    assert [r.track_id for r in found.collect()] == ["t1"]
+    assert sorted(r.track_id for r in missed.collect()) == ["t2", "t3"]
