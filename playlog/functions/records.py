@@ -6,18 +6,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def first_present(m: Column, *keys: str, default: str | None = "") -> Column:
+def first_present(m: Column, *keys: str, default: str | None = "", value=None) -> Column:
     """Value of the first key present in map ``m``, even when that value is null.
 
     Presence, not value, decides: a key holding JSON null gives NULL and stops
-    the search.  With no key present the result is ``default``.
+    the search.  With no key present the result is ``default``.  ``value``
+    converts a map value (for example a variant to its text).
     """
+    convert = value or (lambda c: c)
     expr = F.lit(default)
     for key in reversed(keys):
-        expr = F.when(F.map_contains_key(m, F.lit(key)), m[key]).otherwise(expr)
+        expr = F.when(F.map_contains_key(m, F.lit(key)), convert(m[key])).otherwise(expr)
     return F.when(m.isNotNull(), expr).otherwise(F.lit(default))
 
 
+def json_text(v: Column) -> Column:
+    """A parsed JSON value as text: a string as itself, numbers and booleans as JSON, null as NULL."""
+    return F.try_variant_get(v, "$", "string")
+
+
+def json_boolean(v: Column) -> Column:
+    """A parsed JSON value as a boolean when it is JSON true or false; NULL for anything else."""
+    return F.when(F.schema_of_variant(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
+
+
 def uri_to_id(c: Column) -> Column:
     """Track id from a track uri ``<scheme>:<kind>:<id>``.
 
@@ -43,3 +55,8 @@ def id_from_object_name(key: Column) -> Column:
 def name_matches(key: Column, prefix: str = "", suffix: str = "") -> Column:
     """Case-sensitive test that an object name starts with ``prefix`` and ends with ``suffix``."""
     return key.startswith(prefix) & key.endswith(suffix)
+
+
+def record_text(record: Column) -> Column:
+    """An open record with every value as text (strings as themselves, other values as JSON)."""
+    return F.transform_values(record, lambda _, v: json_text(v))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlog.functions import parse_export_ts, parse_feed_ts
+from playlog.functions import json_text, parse_export_ts, parse_feed_ts
 from playlog.operators.flatten import play_columns, track_columns
 from playlog.operators.normalize import history_columns, history_reject_reason
 from playlog.schemas import (
@@ -179,7 +179,7 @@ def load_report(objects: DataFrame, files: DataFrame) -> DataFrame:
         F.when(F.col("valid"), bad_items).otherwise(0).cast("long").alias("rejected"))
     exports = parse_history_files(files)
     bad_records = F.size(F.filter(F.col("records"),
-                                  lambda r: parse_export_ts(r.getItem("ts")).isNull()))
+                                  lambda r: parse_export_ts(json_text(r.getItem("ts"))).isNull()))
     export_report = exports.select(
         F.lit("export").alias("source"), F.col("file_name").alias("object_name"),
         F.col("readable"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlog.functions import first_present, parse_export_ts, uri_to_id
+from playlog.functions import first_present, json_boolean, json_text, parse_export_ts, uri_to_id
 
 # Export field names, older dialect first, then the extended dialect.
 TRACK_NAME_KEYS = ("trackName", "master_metadata_track_name")
@@ -17,24 +17,24 @@ TRACK_URI_KEYS = ("trackId", "track_uri")
 def history_columns(record: Column) -> list[Column]:
     """The six historical-plays columns after ``listener_id`` from one open record.
 
-    Each field takes the value of the first key present, even a null value,
-    else ''.  ``played_at`` is NULL when ``ts`` is unusable.
+    ``record`` maps each key present to its JSON value (a variant).  Each field
+    takes the value of the first key present, even a null value, else ''.
+    ``skipped`` is a JSON true or false, else NULL; ``played_at`` is NULL when
+    ``ts`` is unusable.
     """
-    skipped = record.getItem("skipped")
     return [
-        parse_export_ts(record.getItem("ts")).alias("played_at"),
-        first_present(record, *TRACK_NAME_KEYS).alias("track_name"),
-        first_present(record, *ARTIST_NAME_KEYS).alias("artist_name"),
-        first_present(record, *ALBUM_NAME_KEYS).alias("album_name"),
-        uri_to_id(first_present(record, *TRACK_URI_KEYS)).alias("track_id"),
-        F.when(skipped == "true", F.lit(True)).when(skipped == "false", F.lit(False))
-         .cast("boolean").alias("skipped"),
+        parse_export_ts(json_text(record.getItem("ts"))).alias("played_at"),
+        first_present(record, *TRACK_NAME_KEYS, value=json_text).alias("track_name"),
+        first_present(record, *ARTIST_NAME_KEYS, value=json_text).alias("artist_name"),
+        first_present(record, *ALBUM_NAME_KEYS, value=json_text).alias("album_name"),
+        uri_to_id(first_present(record, *TRACK_URI_KEYS, value=json_text)).alias("track_id"),
+        json_boolean(record.getItem("skipped")).alias("skipped"),
     ]
 
 
 def history_reject_reason(record: Column) -> Column:
     """'ts_missing' when ``ts`` is absent or null, 'ts_bad' when it does not parse."""
-    ts = record.getItem("ts")
+    ts = json_text(record.getItem("ts"))
     return (F.when(ts.isNull(), F.lit("ts_missing"))
              .when(parse_export_ts(ts).isNull(), F.lit("ts_bad")))
 

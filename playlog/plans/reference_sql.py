@@ -100,7 +100,7 @@ export_fields AS (
          CASE WHEN json_exists(rec, '$.trackId') THEN json_extract_string(rec, '$.trackId')
               WHEN json_exists(rec, '$.track_uri') THEN json_extract_string(rec, '$.track_uri')
               ELSE '' END AS uri,
-         CASE json_extract_string(rec, '$.skipped') WHEN 'true' THEN true WHEN 'false' THEN false END AS skipped
+         CASE WHEN json_type(rec, '$.skipped') = 'BOOLEAN' THEN CAST(json_extract(rec, '$.skipped') AS BOOLEAN) END AS skipped
   FROM export_records
 ),
 history_all AS (
@@ -449,3 +449,12 @@ SELECT c.listener_id, c.cursor_ms, {_NOW_MS} - c.cursor_ms AS cursor_age_ms,
        CAST(coalesce(l.n, 0) AS BIGINT) AS landed_plays
 FROM sync_cursors c LEFT JOIN pending p USING (listener_id) LEFT JOIN missed m USING (listener_id)
 LEFT JOIN landed l USING (listener_id)"""
+
+READ_HISTORY_EXPORT_SQL = f"""WITH {HISTORY_RECORDS_CTE}
+SELECT file_name, CAST(pos AS INTEGER) AS pos, CAST(listener_id AS BIGINT) AS listener_id,
+       map_from_entries(list_transform(map_entries(CAST(rec AS MAP(VARCHAR, JSON))),
+           lambda e: struct_pack(key := e.key,
+                            value := CASE json_type(e.value) WHEN 'VARCHAR' THEN e.value ->> '$'
+                                                             WHEN 'NULL' THEN NULL
+                                                             ELSE CAST(e.value AS VARCHAR) END))) AS record
+FROM export_records"""

@@ -53,8 +53,9 @@ TRACK_DOC = T.StructType([
 ])
 
 # History export: a JSON array of flat records whose keys vary by dialect.  A
-# map keeps "key absent" apart from "key present with null".
-EXPORT_RECORDS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
+# map keeps "key absent" apart from "key present with null", and variant values
+# keep each value's JSON type (a boolean apart from the string "true").
+EXPORT_RECORDS = T.ArrayType(T.MapType(T.StringType(), T.VariantType()))
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:

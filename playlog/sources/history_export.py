@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playlog.sources.tables import spread_objects
 
+from playlog.functions import record_text
 from playlog.schemas import EXPORT_RECORDS
 
 #: Files directly inside a listener's ``history/l<id>/`` folder, named ``*.json``.
@@ -21,8 +22,9 @@ def history_export_files(files: DataFrame) -> DataFrame:
 def parse_history_files(files: DataFrame) -> DataFrame:
     """One row per read file with ``records``, an array of open records.
 
-    Each record maps every key present to its value as text, so a key that is
-    absent stays apart from a key holding null.  ``readable`` is false, and
+    Each record maps every key present to its JSON value (a variant), so a key
+    that is absent stays apart from a key holding null, and a boolean stays
+    apart from the text "true".  ``readable`` is false, and
     ``records`` NULL, when the body is not a JSON array.
     """
     body = F.col("body")
@@ -33,7 +35,12 @@ def parse_history_files(files: DataFrame) -> DataFrame:
 
 
 def read_history_export(files: DataFrame) -> DataFrame:
-    """One row per record of each readable file: ``file_name, pos, listener_id, record``."""
+    """One row per record of each readable file: ``file_name, pos, listener_id, record``.
+
+    ``record`` maps every key present to its value as text: a string as its
+    text, a number or boolean as its JSON text, a null as NULL.
+    """
     return (parse_history_files(files)
             .select("file_name", "listener_id", F.posexplode("records").alias("pos", "record"))
-            .select("file_name", F.col("pos").cast("int").alias("pos"), "listener_id", "record"))
+            .select("file_name", F.col("pos").cast("int").alias("pos"), "listener_id",
+                    record_text(F.col("record")).alias("record")))

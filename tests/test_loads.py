@@ -61,7 +61,7 @@ def test_history_dialects_and_rejects(spark):
         {"ts": "2024-03-01T10:00:00Z", "master_metadata_track_name": None,
          "master_metadata_album_artist_name": None, "master_metadata_album_album_name": None,
          "track_uri": None, "skipped": True},
-        {"ts": "2024-03-01T11:00:00Z", "track_uri": "music:t9", "skipped": "true"},
+        {"ts": "2024-03-01T11:00:00Z", "track_uri": "music:t9", "skipped": "true"},  # text, not a boolean
         {"ts": "2024-03-01T12:00:00.5Z", "track_uri": "music:local:Lead:First:One:10"},
     ])
     files = export_files(spark, [
@@ -78,7 +78,7 @@ def test_history_dialects_and_rejects(spark):
         (datetime(2024, 3, 1, 10), None, None, None, None, True),
         (datetime(2024, 3, 1, 10, 0, 0, 250000), "One", "A", "F", "t1", False),
         (datetime(2024, 3, 1, 10, 1, 40), None, "A", "", "t2", None),
-        (datetime(2024, 3, 1, 11), "", "", "", None, True),
+        (datetime(2024, 3, 1, 11), "", "", "", None, None),
     ]
     rejects = sorted((r.file_name, r.pos if r.pos is not None else -1, r.reason)
                      for r in loads.reject_history_records(files).collect())

@@ -27,6 +27,7 @@ CASES = {
     "reject_track_docs": (loads.run_reject_track_docs, R.REJECT_TRACK_DOCS_SQL),
     "read_play_batches": (loads.run_read_play_batches, R.READ_PLAY_BATCHES_SQL),
     "read_track_docs": (loads.run_read_track_docs, R.READ_TRACK_DOCS_SQL),
+    "read_history_export": (loads.run_read_history_export, R.READ_HISTORY_EXPORT_SQL),
     "flatten_plays": (loads.run_flatten_plays, R.FLATTEN_PLAYS_SQL),
     "flatten_tracks": (loads.run_flatten_tracks, R.FLATTEN_TRACKS_SQL),
     "normalize_history": (loads.run_normalize_history, R.NORMALIZE_HISTORY_SQL),
