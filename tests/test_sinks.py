@@ -66,3 +66,23 @@ def test_landing_replaces_only_same_named_objects(spark, scratch):
     land_objects(objs([("plays/l1/b.json", "B2"), ("plays/l1/c.json", "C1")]), scratch)
     got = {r.object_key: r.body for r in read_landed_objects(spark, scratch).collect()}
     assert got == {"plays/l1/a.json": "A1", "plays/l1/b.json": "B2", "plays/l1/c.json": "C1"}
+
+
+def test_clustered_timeline_files_are_disjoint(spark, recent, scratch):
+    t = raw_inputs(spark, oracle.tables_dir("odd"))
+    plays = timeline.clustered_timeline(loads.load_history(t["export_files"]),
+                                        loads.load_recent_plays(t["play_batches"]))
+    # Small data would be coalesced into one file; keep the range partitions apart.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        plays.write.mode("overwrite").parquet(scratch)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    ranges = []
+    for path in sorted(glob.glob(os.path.join(scratch, "*.parquet"))):
+        values = pq.read_table(path, columns=["played_at"]).column(0).to_pylist()
+        if values:
+            assert values == sorted(values)
+            ranges.append((values[0], values[-1]))
+    ranges.sort()
+    assert len(ranges) > 1 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
