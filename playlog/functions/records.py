@@ -27,7 +27,8 @@ def json_text(v: Column) -> Column:
 
 def json_boolean(v: Column) -> Column:
     """A parsed JSON value as a boolean when it is JSON true or false; NULL for anything else."""
-    return F.when(F.schema_of_variant(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
+    as_json = F.to_json(v)
+    return F.when(as_json == "true", F.lit(True)).when(as_json == "false", F.lit(False))
 
 
 def uri_to_id(c: Column) -> Column:

@@ -71,17 +71,6 @@ def build_timeline(history: DataFrame, recent: DataFrame) -> DataFrame:
     return dedupe_by_priority(union_sources(history, recent)).select(*TIMELINE_COLUMNS)
 
 
-def clustered_timeline(history: DataFrame, recent: DataFrame) -> DataFrame:
-    """The timeline range-partitioned and sorted by ``played_at``, ready to store.
-
-    The range shuffle on ``played_at`` also keeps every (listener, instant) key
-    in one partition, so the deduplication window runs without a second
-    shuffle: one exchange serves both the merge and the clustered layout.
-    """
-    stacked = union_sources(history, recent).repartitionByRange(F.col("played_at"))
-    return dedupe_by_priority(stacked).select(*TIMELINE_COLUMNS).sortWithinPartitions("played_at")
-
-
 def newest_first(plays: DataFrame) -> DataFrame:
     return plays.orderBy(F.col("played_at").desc())
 

@@ -16,8 +16,9 @@ from playlog.functions import utc_day
 from playlog.operators import loads, reports, sketches, timeline, tracks
 from playlog.operators.quality import check_not_null
 from playlog.plans.common import SNAPSHOT_TIME, raw_inputs
+from playlog.schemas import ALL_PLAYS
 from playlog.session import scratch_dir
-from playlog.sinks import replace_table
+from playlog.sinks import replace_table, write_clustered
 
 
 def timeline_inputs(t: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
@@ -28,10 +29,12 @@ def timeline_inputs(t: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
 def store_timeline(history: DataFrame, recent: DataFrame, target: str, checks: str) -> DataFrame:
     """Store the timeline at ``target``, run its data test into ``checks``; return the test rows.
 
-    The stored files are range-clustered by ``played_at`` (see
-    :func:`timeline.clustered_timeline`).
+    The stored files are range-clustered by ``played_at``.  The range shuffle
+    comes after the deduplication shuffle on purpose: range partitioning first
+    samples its input, and sampling the shuffled timeline reuses that shuffle's
+    output, whereas sampling the raw side would parse every JSON body twice.
     """
-    timeline.clustered_timeline(history, recent).write.mode("overwrite").parquet(target)
+    write_clustered(timeline.build_timeline(history, recent), target, ["played_at"], ALL_PLAYS)
     stored = history.sparkSession.read.parquet(target)
     results = check_not_null(stored)
     replace_table(results, checks, results.schema)
@@ -59,8 +62,7 @@ def run_check_all_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_write_clustered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The timeline stored range-clustered by ``played_at``, read back."""
     base = scratch_dir(spark, "all-plays-clustered")
-    t = raw_inputs(spark, tables_dir)
-    timeline.clustered_timeline(*timeline_inputs(t)).write.mode("overwrite").parquet(base)
+    write_clustered(_timeline(spark, tables_dir), base, ["played_at"], ALL_PLAYS)
     return spark.read.parquet(base)
 
 

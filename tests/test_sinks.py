@@ -70,12 +70,12 @@ def test_landing_replaces_only_same_named_objects(spark, scratch):
 
 def test_clustered_timeline_files_are_disjoint(spark, recent, scratch):
     t = raw_inputs(spark, oracle.tables_dir("odd"))
-    plays = timeline.clustered_timeline(loads.load_history(t["export_files"]),
-                                        loads.load_recent_plays(t["play_batches"]))
+    plays = timeline.build_timeline(loads.load_history(t["export_files"]),
+                                    loads.load_recent_plays(t["play_batches"]))
     # Small data would be coalesced into one file; keep the range partitions apart.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        plays.write.mode("overwrite").parquet(scratch)
+        write_clustered(plays, scratch, ["played_at"], ALL_PLAYS)
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     ranges = []
