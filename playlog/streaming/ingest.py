@@ -37,19 +37,26 @@ def _write_micro_batch(target: str, quarantine: str):
 
 
 def ingest_plays_stream(spark: SparkSession, landing: str, target: str, quarantine: str,
-                        checkpoint: str, objects_per_batch: int = 1000) -> None:
-    """Handle every object landed in ``landing`` since the last run, then stop.
+                        checkpoint: str, objects_per_batch: int = 1000,
+                        every: str | None = None):
+    """Handle every object landed in ``landing`` since the last run.
 
-    Run it again later (same ``checkpoint``) to pick up newer objects only; use
-    a new checkpoint and an empty target to replay everything.
+    By default the stream handles what is there and stops; run it again later
+    (same ``checkpoint``) to pick up newer objects only, or use a new
+    checkpoint and an empty target to replay everything.  With ``every`` (for
+    example ``"5 minutes"``) it keeps running with that trigger interval and
+    the running query is returned instead.
     """
     stream = (spark.readStream.schema(_zone_schema())
               .option("maxFilesPerTrigger", objects_per_batch).parquet(landing))
-    query = (stream.select(*[f.name for f in OBJECTS.fields]).writeStream
-             .foreachBatch(_write_micro_batch(target, quarantine))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    writer = (stream.select(*[f.name for f in OBJECTS.fields]).writeStream
+              .foreachBatch(_write_micro_batch(target, quarantine))
+              .option("checkpointLocation", checkpoint))
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return None
 
 
 def _zone_schema() -> T.StructType:
