@@ -119,34 +119,50 @@ def run_timeline_with_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
 MERGE_SPLIT = datetime(2024, 7, 1)
 
 
-def _day(df: DataFrame) -> DataFrame:
-    return df.withColumn("day", utc_day("played_at"))
+#: Listener buckets per day in the stored timeline: a merge rewrites only the
+#: (day, bucket) slices its new plays touch, not whole days of every listener.
+LISTENER_BUCKETS = 16
+SLICE = ["day", "bucket"]
 
 
-def store_day_partitioned_timeline(history: DataFrame, recent: DataFrame, target: str) -> None:
-    """Store the timeline partitioned by UTC day, the layout :func:`merge_new_plays` updates."""
-    rows = _day(timeline.build_timeline(history, recent))
-    rows.repartition("day").write.mode("overwrite").partitionBy("day").parquet(target)
+def _sliced(df: DataFrame, buckets: int) -> DataFrame:
+    return (df.withColumn("day", utc_day("played_at"))
+              .withColumn("bucket", F.pmod(F.xxhash64("listener_id"), F.lit(buckets)).cast("int")))
 
 
-def merge_new_plays(spark: SparkSession, target: str, history: DataFrame, recent: DataFrame,
-                    staging: str) -> None:
-    """Upsert new plays into the day-partitioned timeline at ``target`` by (listener, instant).
+def _rebalanced(df: DataFrame) -> DataFrame:
+    """Group rows by slice for writing; adaptive execution splits a slice that is
+    too large for one task (a very active listener) and merges small ones."""
+    return df.hint("rebalance", *SLICE)
+
+
+def store_sliced_timeline(history: DataFrame, recent: DataFrame, target: str,
+                          buckets: int = LISTENER_BUCKETS) -> None:
+    """Store the timeline partitioned by UTC day and listener bucket, the layout
+    :func:`merge_new_plays` updates in place."""
+    rows = _sliced(timeline.build_timeline(history, recent), buckets)
+    _rebalanced(rows).write.mode("overwrite").partitionBy(*SLICE).parquet(target)
 
-    Only the days the new rows touch are read and rewritten: their stored rows
-    and the new rows are deduplicated together under the timeline rule, staged,
-    and then swapped in with a dynamic partition overwrite, so untouched days
-    are never rewritten.  Merging the same rows again changes nothing.
+
+def merge_new_plays(spark: SparkSession, target: str, history: DataFrame, recent: DataFrame,
+                    staging: str, buckets: int = LISTENER_BUCKETS) -> None:
+    """Upsert new plays into the sliced timeline at ``target`` by (listener, instant).
+
+    Only the (day, listener bucket) slices the new rows touch are read, with
+    partition pruning, and rewritten: their stored rows and the new rows are
+    deduplicated together under the timeline rule, staged, and then swapped in
+    with a dynamic partition overwrite, so untouched slices are never
+    rewritten.  Merging the same rows again changes nothing.
     """
-    incoming = _day(timeline.dedupe_by_priority(timeline.union_sources(history, recent)))
-    incoming = incoming.select(*timeline.TIMELINE_COLUMNS, "day")
-    days = incoming.select("day").distinct()
-    stored = spark.read.parquet(target).join(days, "day", "left_semi")
-    merged = timeline.dedupe_by_priority(stored.unionByName(incoming, allowMissingColumns=False))
-    merged.repartition("day").write.mode("overwrite").partitionBy("day").parquet(staging)
-    (spark.read.parquet(staging).repartition("day")
+    incoming = _sliced(timeline.dedupe_by_priority(timeline.union_sources(history, recent)), buckets)
+    incoming = incoming.select(*timeline.TIMELINE_COLUMNS, *SLICE)
+    touched = incoming.select(*SLICE).distinct()
+    stored = spark.read.parquet(target).join(touched, SLICE, "left_semi")
+    merged = timeline.dedupe_by_priority(stored.unionByName(incoming))
+    _rebalanced(merged).write.mode("overwrite").partitionBy(*SLICE).parquet(staging)
+    (_rebalanced(spark.read.parquet(staging))
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("day").parquet(target))
+          .partitionBy(*SLICE).parquet(target))
 
 
 def run_merge_new_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,7 +172,7 @@ def run_merge_new_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     before, after = F.col("last_modified") < split, F.col("last_modified") >= split
     base = scratch_dir(spark, "merged-timeline")
     target = f"{base}/table"
-    store_day_partitioned_timeline(loads.load_history(t["export_files"].where(before)),
+    store_sliced_timeline(loads.load_history(t["export_files"].where(before)),
                                    loads.load_recent_plays(t["play_batches"].where(before)), target)
     merge_new_plays(spark, target, loads.load_history(t["export_files"].where(after)),
                     loads.load_recent_plays(t["play_batches"].where(after)), f"{base}/staging")

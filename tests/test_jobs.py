@@ -59,7 +59,7 @@ def test_merge_is_idempotent_and_equals_a_rebuild(spark, tables, scratch):
     split = F.lit("2024-07-01 00:00:00").cast("timestamp")
     files, objects = tables["export_files"], tables["play_batches"]
     target = os.path.join(scratch, "timeline")
-    timeline_plan.store_day_partitioned_timeline(
+    timeline_plan.store_sliced_timeline(
         loads.load_history(files.where(F.col("last_modified") < split)),
         loads.load_recent_plays(objects.where(F.col("last_modified") < split)), target)
     late_h = loads.load_history(files.where(F.col("last_modified") >= split))
