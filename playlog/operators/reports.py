@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.functions import utc_day
+from playlog.operators.ranking import row_numbers, running_sum
 
 
 def daily_play_counts(timeline: DataFrame) -> DataFrame:
@@ -27,3 +28,32 @@ def timeline_with_tracks(timeline: DataFrame, tracks: DataFrame) -> DataFrame:
     return timeline.join(details, "track_id", "left").select(
         "listener_id", "played_at", "track_name", "artist_name", "album_name", "track_id",
         "skipped", "source", "popularity", "duration_ms", "explicit", "album_release_date")
+
+
+#: A pause longer than this between two plays of a listener starts a new session.
+SESSION_GAP_MINUTES = 30
+
+
+def listening_sessions(timeline: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Listening sessions per listener: runs of plays with no pause over ``gap_minutes``.
+
+    One row per session: ``listener_id, session`` (1 for the listener's first),
+    ``started_at`` and ``ended_at`` (first and last play), ``plays`` and
+    ``distinct_tracks`` (non-NULL ids).  Each play is paired with the one
+    before it by a join on (listener, position) instead of a window over the
+    listener, and session numbers are a running total of session starts, so a
+    listener with a very long history never lands in a single task.
+    """
+    plays = timeline.select("listener_id", "played_at", "track_id")
+    numbered = row_numbers(plays, "_n", by=["listener_id"], order=[F.col("played_at")])
+    previous = numbered.select("listener_id", (F.col("_n") + 1).alias("_n"),
+                               F.col("played_at").alias("_previous_at"))
+    gap_us = F.lit(gap_minutes * 60 * 1_000_000)
+    starts = (numbered.join(previous, ["listener_id", "_n"], "left")
+              .withColumn("_start", (F.col("_previous_at").isNull()
+                                     | (F.unix_micros("played_at") - F.unix_micros("_previous_at") > gap_us))
+                          .cast("long")))
+    sessions = running_sum(starts, "_start", "session", by=["listener_id"], order=[F.col("played_at")])
+    return sessions.groupBy("listener_id", "session").agg(
+        F.min("played_at").alias("started_at"), F.max("played_at").alias("ended_at"),
+        F.count(F.lit(1)).alias("plays"), F.count_distinct("track_id").alias("distinct_tracks"))

@@ -458,3 +458,21 @@ SELECT file_name, CAST(pos AS INTEGER) AS pos, CAST(listener_id AS BIGINT) AS li
                                                              WHEN 'NULL' THEN NULL
                                                              ELSE CAST(e.value AS VARCHAR) END))) AS record
 FROM export_records"""
+
+LISTENING_SESSIONS_SQL = f"""WITH {TIMELINE_CTE},
+gaps AS (
+  SELECT listener_id, played_at, track_id,
+         CASE WHEN lag(played_at) OVER w IS NULL
+                OR epoch_us(played_at) - epoch_us(lag(played_at) OVER w) > 30 * 60 * 1000000
+              THEN 1 ELSE 0 END AS start
+  FROM timeline WINDOW w AS (PARTITION BY listener_id ORDER BY played_at)
+),
+numbered AS (
+  SELECT *, sum(start) OVER (PARTITION BY listener_id ORDER BY played_at
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM gaps
+)
+SELECT listener_id, CAST(session AS BIGINT) AS session, min(played_at) AS started_at,
+       max(played_at) AS ended_at, CAST(count(*) AS BIGINT) AS plays,
+       CAST(count(DISTINCT track_id) AS BIGINT) AS distinct_tracks
+FROM numbered GROUP BY listener_id, session"""

@@ -98,6 +98,10 @@ def run_daily_play_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.daily_play_counts(_timeline(spark, tables_dir))
 
 
+def run_listening_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.listening_sessions(_timeline(spark, tables_dir))
+
+
 def run_approx_top_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_top_tracks(_timeline(spark, tables_dir))
 

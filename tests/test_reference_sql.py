@@ -18,6 +18,7 @@ CASES = {
     "listener_track_play_counts": (timeline.run_listener_track_play_counts, R.LISTENER_TRACK_PLAY_COUNTS_SQL),
     "lookup_priority": (timeline.run_lookup_priority, R.LOOKUP_PRIORITY_SQL),
     "daily_play_counts": (timeline.run_daily_play_counts, R.DAILY_PLAY_COUNTS_SQL),
+    "listening_sessions": (timeline.run_listening_sessions, R.LISTENING_SESSIONS_SQL),
     "timeline_with_tracks": (timeline.run_timeline_with_tracks, R.TIMELINE_WITH_TRACKS_SQL),
     "load_recent_plays": (loads.run_load_recent_plays, R.LOAD_RECENT_PLAYS_SQL),
     "load_history": (loads.run_load_history, R.LOAD_HISTORY_SQL),
