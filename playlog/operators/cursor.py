@@ -20,6 +20,9 @@ from playlog.operators.ranking import row_numbers, running_sum
 PAGE_SIZE = 50
 #: Soft cap on one batch: 1 GiB of item JSON.
 MAX_BATCH_BYTES = 2 ** 30
+#: Listeners over the cap whose backlog is at most this many rows are paged with
+#: plain windows (a bounded group per task); larger backlogs use the parallel path.
+WINDOW_PAGING_ROWS = 1_000_000
 
 
 def epoch_ms(at: datetime) -> int:
@@ -132,20 +135,40 @@ def take_within_budget(items: DataFrame, max_bytes: int = MAX_BATCH_BYTES,
     with_json = items.withColumn("item_json", encode_json(feed_item()))
     with_bytes = with_json.withColumn("item_bytes", F.octet_length("item_json").cast("long"))
     # A listener whose whole range is under the cap keeps every page: no paging needed.
-    totals = with_bytes.groupBy("listener_id").agg(F.sum("item_bytes").alias("_total"))
+    totals = with_bytes.groupBy("listener_id").agg(F.sum("item_bytes").alias("_total"),
+                                                   F.count(F.lit(1)).alias("_rows"))
     small = totals.where(F.col("_total") < F.lit(max_bytes)).select("listener_id")
     fits = (with_bytes.join(small, "listener_id", "left_semi")
             .withColumn("page", F.lit(None).cast("long"))
             .withColumn("bytes_before", F.lit(None).cast("long")))
     over = with_bytes.join(small, "listener_id", "left_anti")
-    return fits.unionByName(_paged(over, max_bytes, page_size))
+    largest = totals.where(F.col("_total") >= F.lit(max_bytes)).agg(F.max("_rows")).first()[0]
+    if largest is None:
+        return fits.unionByName(over.withColumn("page", F.lit(None).cast("long"))
+                                    .withColumn("bytes_before", F.lit(None).cast("long")))
+    bounded = largest <= WINDOW_PAGING_ROWS
+    return fits.unionByName(_paged(over, max_bytes, page_size, bounded))
 
 
-def _paged(with_bytes: DataFrame, max_bytes: int, page_size: int) -> DataFrame:
-    numbered = row_numbers(with_bytes, "_pos", by=["listener_id"], order=newest_first())
+def _paged(with_bytes: DataFrame, max_bytes: int, page_size: int, bounded: bool) -> DataFrame:
+    """Page the rows of listeners over the cap and keep the pages within it.
+
+    ``bounded`` says every such listener has at most ``WINDOW_PAGING_ROWS``
+    rows, so windows per listener are safe; otherwise positions and running
+    totals come from the parallel helpers.
+    """
+    if bounded:
+        by_listener = Window.partitionBy("listener_id")
+        numbered = with_bytes.withColumn("_pos", F.row_number().over(by_listener.orderBy(*newest_first())))
+    else:
+        numbered = row_numbers(with_bytes, "_pos", by=["listener_id"], order=newest_first())
     paged = numbered.withColumn("page", F.floor((F.col("_pos") - 1) / page_size).cast("long") + 1)
     pages = paged.groupBy("listener_id", "page").agg(F.sum("item_bytes").alias("page_bytes"))
-    totals = running_sum(pages, "page_bytes", "_through", by=["listener_id"], order=[F.col("page")])
+    if bounded:
+        upto = Window.partitionBy("listener_id").orderBy("page").rowsBetween(Window.unboundedPreceding, 0)
+        totals = pages.withColumn("_through", F.sum("page_bytes").over(upto))
+    else:
+        totals = running_sum(pages, "page_bytes", "_through", by=["listener_id"], order=[F.col("page")])
     kept = (totals.withColumn("bytes_before", F.col("_through") - F.col("page_bytes"))
                   .where(F.col("bytes_before") < F.lit(max_bytes)))
     taken = paged.join(kept.select("listener_id", "page", "bytes_before"), ["listener_id", "page"])

@@ -70,3 +70,20 @@ def test_take_within_budget_keeps_whole_pages(spark):
         got = sorted(r.track.id for r in taken.collect())
         newest = sorted(f"t{i:02d}" for i in range(29, 29 - 10 * pages, -1))
         assert got == newest, (cap, pages)
+
+
+def test_parallel_paging_equals_window_paging(spark, monkeypatch):
+    early = datetime(2024, 1, 1)
+    rows = [(1, f"2024-03-01T10:{i // 60:02d}:{i % 60:02d}Z", early, f"t{i % 7}") for i in range(300)]
+    rows += [(1, "2024-03-01T10:04:00Z", early, "tie")] * 5 + [(2, "2024-03-01T11:00:00Z", early, "x")] * 120
+    items = cursor.feed_in_range(feed_rows(spark, rows),
+                                 cursors(spark, [(1, 0, None, None), (2, 0, None, None)]), NOW)
+
+    def taken():
+        got = cursor.take_within_budget(items, 3000, page_size=10).collect()
+        return sorted((r.listener_id, r.played_ms, r.track.id, r.page, r.bytes_before) for r in got)
+
+    by_window = taken()
+    monkeypatch.setattr(cursor, "WINDOW_PAGING_ROWS", 0)
+    assert taken() == by_window
+    assert len(by_window) < len(rows)
