@@ -10,7 +10,9 @@ In each group all documents are compared with the first one.  That settles famil
 of near copies, however large.  Where unlike documents remain side by side, a
 signature tree joins the group: nodes hold the combined token bitmap and the size
 range of what lies below them, and a traversal of node pairs skips those whose
-greatest possible overlap is too small, or whose documents are linked already.
+greatest possible overlap is too small, or whose documents are linked already.  The
+tree first runs over the keys alone, which are few, and whole sets are only fetched
+for documents that it cannot tell apart.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from playlog.llm.components import connect
 #: Buckets in which tasks count shingles to find the common ones; they only decide the order.
 COUNT_BUCKETS = 1 << 22
 #: Documents that meet in one tree join; larger groups are joined block by block.
-BLOCK_DOCS = 400
+BLOCK_DOCS = 200
 #: Bits of a signature, and children of a tree node.
 SIGNATURE_BITS, FAN_OUT = 4096, 8
 
@@ -66,6 +68,11 @@ def _summaries(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, n_shingles bigint, digest binary, bucket int")
 
 
+def _beyond_keys(n, percent: int):
+    """How many shingles of a set of ``n`` are not among its keys."""
+    return (percent * n + 99) // 100 - (n > 0)
+
+
 def _keys(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
     """Per document the shingles of which a similar one must share at least one."""
     bits = docs.sparkSession.sparkContext.broadcast(np.packbits(common))
@@ -73,15 +80,15 @@ def _keys(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> Data
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         is_common = np.unpackbits(bits.value).astype(bool)
         for batch in batches:
-            keys = []
+            sizes, keys = [], []
             for text in batch["text"]:
                 s = shingles(text, words)
                 late = is_common[(s % np.uint64(COUNT_BUCKETS)).astype(np.int64)]
-                needed = -(-percent * len(s) // 100)
-                keys.append(np.concatenate([s[~late], s[late]])[:len(s) - needed + 1].view(np.int64) if len(s) else [])
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "keys": keys})
+                sizes.append(len(s))
+                keys.append(np.concatenate([s[~late], s[late]])[:len(s) - _beyond_keys(len(s), percent)].view(np.int64))
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": sizes, "keys": keys})
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, keys array<bigint>")
+    return docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, n bigint, keys array<bigint>")
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
@@ -94,24 +101,25 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
 
 @dataclass
 class _Node:
-    """Documents of one part of a group: combined bitmap, size range, and most tokens that share a bit with others."""
+    """Documents of one part of a group: token bitmap, range of set sizes, tokens hidden behind a shared bit or left out."""
 
     bits: int
     least: int
     most: int
-    slack: int
+    hidden: int
+    beyond: int
     docs: list[int]
     children: list[_Node] = field(default_factory=list)
 
 
-def _tree(sets: list[np.ndarray]) -> _Node:
-    """A signature tree over non-empty sets, neighbours by size."""
+def _tree(tokens: list[np.ndarray], sizes: list[int]) -> _Node:
+    """A signature tree over non-empty sets of ``sizes``, of which ``tokens`` are known; neighbours by size."""
     nodes = []
-    for i in sorted(range(len(sets)), key=lambda i: len(sets[i])):
+    for i in sorted(range(len(tokens)), key=lambda i: sizes[i]):
         flags = np.zeros(SIGNATURE_BITS, dtype=bool)
-        flags[sets[i].view(np.uint64) % np.uint64(SIGNATURE_BITS)] = True
-        n = len(sets[i])
-        nodes.append(_Node(int.from_bytes(np.packbits(flags).tobytes(), "big"), n, n, n - int(flags.sum()), [i]))
+        flags[tokens[i].view(np.uint64) % np.uint64(SIGNATURE_BITS)] = True
+        known = len(tokens[i])
+        nodes.append(_Node(int.from_bytes(np.packbits(flags).tobytes(), "big"), sizes[i], sizes[i], known - int(flags.sum()), sizes[i] - known, [i]))
     while len(nodes) > 1:
         parents = []
         for at in range(0, len(nodes), FAN_OUT):
@@ -119,14 +127,19 @@ def _tree(sets: list[np.ndarray]) -> _Node:
             bits = 0
             for node in below:
                 bits |= node.bits
-            parents.append(_Node(bits, min(n.least for n in below), max(n.most for n in below), max(n.slack for n in below),
+            parents.append(_Node(bits, below[0].least, below[-1].most, max(n.hidden for n in below), max(n.beyond for n in below),
                                  [d for n in below for d in n.docs], below))
         nodes = parents
     return nodes[0]
 
 
-def tree_links(ids: list[int], sets: list[np.ndarray], labels: list[int], percent: int) -> list[tuple[int, int]]:
-    """Links that join all similar sets of one group, given labels of those known to be joined."""
+def tree_links(tokens: list[np.ndarray], sizes: list[int], labels: list[int], percent: int) -> list[tuple[int, int]]:
+    """Pairs of places in one group whose sets may be similar, without pairs of one label.
+
+    When ``tokens`` are the whole sets the pairs are similar for certain, and each joins two
+    labels, so that further pairs between them are skipped.  When they are keys, a pair is
+    given if its common keys and all shingles beyond the keys could reach the threshold.
+    """
     group = {label: label for label in labels}
 
     def root(label: int) -> int:
@@ -134,11 +147,11 @@ def tree_links(ids: list[int], sets: list[np.ndarray], labels: list[int], percen
             group[label] = label = group[group[label]]
         return label
 
-    links, top = [], _tree(sets)
+    links, top = [], _tree(tokens, sizes)
     open_pairs = [(top, top)]
     while open_pairs:
         a, b = open_pairs.pop()
-        overlap = min(a.most, b.most, (a.bits & b.bits).bit_count() + min(a.slack, b.slack))
+        overlap = min(a.most, b.most, (a.bits & b.bits).bit_count() + min(a.hidden, b.hidden) + max(a.beyond, b.beyond))
         if overlap * (100 + percent) < percent * (a.least + b.least) or 100 * a.most < percent * b.least or 100 * b.most < percent * a.least:
             continue
         if len({root(labels[d]) for d in (*a.docs, *b.docs)}) == 1:
@@ -152,19 +165,19 @@ def tree_links(ids: list[int], sets: list[np.ndarray], labels: list[int], percen
             open_pairs += [(a, y) for y in b.children]
         else:
             i, j = a.docs[0], b.docs[0]
-            both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
-                links.append((ids[i], ids[j]))
-                group[root(labels[i])] = root(labels[j])
+            overlap = len(np.intersect1d(tokens[i], tokens[j], assume_unique=True)) + max(a.beyond, b.beyond)
+            if overlap * (100 + percent) >= percent * (sizes[i] + sizes[j]):
+                links.append((i, j))
+                if not a.beyond and not b.beyond:
+                    group[root(labels[i])] = root(labels[j])
     return links
 
 
-def _unsettled(shared: DataFrame, links: DataFrame) -> DataFrame:
+def _open_cells(shared: DataFrame, links: DataFrame) -> DataFrame:
     """Members of groups that hold documents not known to be joined: cell, doc_id, label."""
     labels = links.groupBy("a").agg(F.min("b").alias("label"))
-    members = shared.filter("members > 2").join(labels, F.col("doc_id") == F.col("a"), "left").select(
-        "key", "doc_id", "members", F.coalesce("label", "doc_id").alias("label"))
-    members = stored(members, "similar-members")
+    members = stored(shared.filter("members > 2").join(labels, F.col("doc_id") == F.col("a"), "left").select(
+        "key", "doc_id", "members", F.coalesce("label", "doc_id").alias("label")), "similar-members")
     open_groups = members.groupBy("key").agg(
         F.min("label").alias("low"), F.max("label").alias("high"), F.first("members").alias("members"),
         F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who")).filter("low < high")
@@ -173,29 +186,51 @@ def _unsettled(shared: DataFrame, links: DataFrame) -> DataFrame:
     blocks = F.ceil(F.col("members") / BLOCK_DOCS)
     mine = F.pmod(F.xxhash64("doc_id"), blocks)
     cells = F.transform(F.sequence(F.lit(0).cast("bigint"), blocks - 1), lambda other: F.struct(F.least(mine, other), F.greatest(mine, other)))
-    return members.join(one_each, "key").select("doc_id", "label", F.explode(cells).alias("cell"), "key").select(
-        F.xxhash64("key", "cell").alias("cell"), "doc_id", "label")
+    return (members.join(one_each, "key").select("doc_id", "label", F.explode(cells).alias("cell"), "key")
+            .select(F.xxhash64("key", "cell").alias("cell"), "doc_id", "label"))
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar."""
+    sides = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = stored(_sets(docs.join(stored(sides, "similar-sides"), "doc_id", "left_semi"), words), "similar-sets")
+    both = F.size(F.array_intersect("left", "right"))
+    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
+            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
+            .filter(100 * both >= percent * (F.size("left") + F.size("right") - both)).select("a", "b"))
 
 
 def similar_links(docs: DataFrame, keys: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar documents of ``keys``, not every similar pair."""
-    keys = stored(keys.select("doc_id", F.explode("keys").alias("key")), "similar-keys")
-    groups = stored(keys.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("members")).filter("members > 1"), "similar-pivots")
-    shared = stored(keys.join(groups, "key"), "similar-shared")
-    pairs = stored(shared.filter("doc_id > pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct(), "similar-pairs")
-    involved = stored(shared.select("doc_id").distinct(), "similar-involved")
-    sets = stored(_sets(docs.join(involved, "doc_id", "left_semi"), words), "similar-sets")
-    sides = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
-             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b"))
-    both = F.size(F.array_intersect("left", "right"))
-    links = stored(sides.filter(100 * both >= percent * (F.size("left") + F.size("right") - both)).select("a", "b"), "similar-links")
+    keys = stored(keys, "similar-keys")
+    rows = keys.select(F.explode("keys").alias("key"), "doc_id", "n")
+    groups = stored(rows.groupBy("key").agg(F.min(F.struct("doc_id", "n")).alias("pivot"), F.count("*").alias("members")).filter("members > 1"), "similar-pivots")
+    shared = stored(rows.join(groups, "key"), "similar-shared")
+    beyond = F.greatest(*[F.floor((percent * F.col(n) + 99) / 100) - 1 for n in ("n", "pivot.n")])
+    smaller = F.least("n", "pivot.n")
+    # A pair that shares too few keys here but is similar meets again in a larger group.
+    pairs = stored(shared.filter("doc_id > pivot.doc_id").groupBy(F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b"))
+                   .agg(F.count("*").alias("common"), F.first(beyond).alias("beyond"), F.first(smaller).alias("smaller"), F.first(F.col("n") + F.col("pivot.n")).alias("total"))
+                   .filter(F.least(F.col("common") + F.col("beyond"), "smaller") * (100 + percent) >= percent * F.col("total")).select("a", "b"), "similar-pairs")
+    links = stored(_verified(pairs, docs, words, percent), "similar-links")
+
+    def unclear(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for cell, ids, labels, sizes, keys in batch.itertuples(index=False):
+                found = tree_links([np.sort(k.view(np.uint64)) for k in keys], sizes.tolist(), labels.tolist(), percent)
+                if found:
+                    rest = sorted({i for pair in found for i in pair})
+                    yield pd.DataFrame({"cell": cell, "doc_id": ids[rest], "label": labels[rest]})
 
     def join_cell(cell: pd.DataFrame) -> pd.DataFrame:
-        found = tree_links(cell["doc_id"].tolist(), cell["shingles"].tolist(), cell["label"].tolist(), percent)
-        return pd.DataFrame(found, columns=["a", "b"])
-
-    rest = _unsettled(shared, links).join(sets, "doc_id").groupBy("cell").applyInPandas(join_cell, "a bigint, b bigint")
-    return links.unionByName(rest)
+        ids, sets = cell["doc_id"].tolist(), [s.view(np.uint64) for s in cell["shingles"]]
+        return pd.DataFrame([(ids[i], ids[j]) for i, j in tree_links(sets, [len(s) for s in sets], cell["label"].tolist(), percent)], columns=["a", "b"])
+
+    # One row per cell: its members are few, and Python then takes many cells at a time.
+    cells = _open_cells(shared, links).join(keys, "doc_id").groupBy("cell").agg(*[F.collect_list(c).alias(c) for c in ("doc_id", "label", "n", "keys")])
+    left = stored(cells.mapInPandas(unclear, "cell bigint, doc_id bigint, label bigint"), "similar-unclear")
+    sets = _sets(docs.join(stored(left.select("doc_id").distinct(), "similar-rest"), "doc_id", "left_semi"), words)
+    return links.unionByName(left.join(sets, "doc_id").groupBy("cell").applyInPandas(join_cell, "a bigint, b bigint"))
 
 
 def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
