@@ -112,14 +112,13 @@ class _Node:
     children: list[_Node] = field(default_factory=list)
 
 
-def _tree(tokens: list[np.ndarray], sizes: list[int]) -> _Node:
-    """A signature tree over non-empty sets of ``sizes``, of which ``tokens`` are known; neighbours by size."""
+def _tree(tokens: list[np.ndarray], sizes: list[int], beyond: list[int]) -> _Node:
+    """A signature tree over non-empty sets, neighbours by size."""
     nodes = []
     for i in sorted(range(len(tokens)), key=lambda i: sizes[i]):
         flags = np.zeros(SIGNATURE_BITS, dtype=bool)
         flags[tokens[i].view(np.uint64) % np.uint64(SIGNATURE_BITS)] = True
-        known = len(tokens[i])
-        nodes.append(_Node(int.from_bytes(np.packbits(flags).tobytes(), "big"), sizes[i], sizes[i], known - int(flags.sum()), sizes[i] - known, [i]))
+        nodes.append(_Node(int.from_bytes(np.packbits(flags).tobytes(), "big"), sizes[i], sizes[i], len(tokens[i]) - int(flags.sum()), beyond[i], [i]))
     while len(nodes) > 1:
         parents = []
         for at in range(0, len(nodes), FAN_OUT):
@@ -133,12 +132,12 @@ def _tree(tokens: list[np.ndarray], sizes: list[int]) -> _Node:
     return nodes[0]
 
 
-def tree_links(tokens: list[np.ndarray], sizes: list[int], labels: list[int], percent: int) -> list[tuple[int, int]]:
+def tree_links(tokens: list[np.ndarray], sizes: list[int], beyond: list[int], labels: list[int], percent: int) -> list[tuple[int, int]]:
     """Pairs of places in one group whose sets may be similar, without pairs of one label.
 
-    When ``tokens`` are the whole sets the pairs are similar for certain, and each joins two
-    labels, so that further pairs between them are skipped.  When they are keys, a pair is
-    given if its common keys and all shingles beyond the keys could reach the threshold.
+    ``beyond`` counts the shingles of each set that ``tokens`` leave out and that may be common.
+    Where it is 0, the pairs are similar for certain, and each joins two labels, so that
+    further pairs between them are skipped.  Else a pair is given if it could be similar.
     """
     group = {label: label for label in labels}
 
@@ -147,7 +146,7 @@ def tree_links(tokens: list[np.ndarray], sizes: list[int], labels: list[int], pe
             group[label] = label = group[group[label]]
         return label
 
-    links, top = [], _tree(tokens, sizes)
+    links, top = [], _tree(tokens, sizes, beyond)
     open_pairs = [(top, top)]
     while open_pairs:
         a, b = open_pairs.pop()
@@ -183,11 +182,15 @@ def _open_cells(shared: DataFrame, links: DataFrame) -> DataFrame:
         F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who")).filter("low < high")
     # Groups of the same documents need one join only.
     one_each = stored(open_groups.groupBy("members", "who").agg(F.min("key").alias("key")).select("key"), "similar-groups")
+    return _blocks(members.join(one_each, "key"))
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """Cells of bounded size in which each two members of a group meet: cell, doc_id, label."""
     blocks = F.ceil(F.col("members") / BLOCK_DOCS)
     mine = F.pmod(F.xxhash64("doc_id"), blocks)
     cells = F.transform(F.sequence(F.lit(0).cast("bigint"), blocks - 1), lambda other: F.struct(F.least(mine, other), F.greatest(mine, other)))
-    return (members.join(one_each, "key").select("doc_id", "label", F.explode(cells).alias("cell"), "key")
-            .select(F.xxhash64("key", "cell").alias("cell"), "doc_id", "label"))
+    return members.select("doc_id", "label", F.explode(cells).alias("cell"), "key").select(F.xxhash64("key", "cell").alias("cell"), "doc_id", "label")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -216,21 +219,32 @@ def similar_links(docs: DataFrame, keys: DataFrame, words: int, percent: int) ->
 
     def unclear(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for cell, ids, labels, sizes, keys in batch.itertuples(index=False):
-                found = tree_links([np.sort(k.view(np.uint64)) for k in keys], sizes.tolist(), labels.tolist(), percent)
-                if found:
-                    rest = sorted({i for pair in found for i in pair})
-                    yield pd.DataFrame({"cell": cell, "doc_id": ids[rest], "label": labels[rest]})
+            for _, ids, labels, sizes, keys in batch.itertuples(index=False):
+                tokens, sizes = [np.sort(k.view(np.uint64)) for k in keys], sizes.tolist()
+                first = list(range(len(ids)))
+                for i, j in tree_links(tokens, sizes, [_beyond_keys(n, percent) for n in sizes], labels.tolist(), percent):
+                    low, high = sorted((first[i], first[j]))
+                    first = [low if x == high else x for x in first] if low != high else first
+                met = {x for i, x in enumerate(first) if x != i}
+                rest = [i for i, x in enumerate(first) if x in met]
+                yield pd.DataFrame({"doc_id": ids[rest], "with": ids[[first[i] for i in rest]], "label": labels[rest]})
 
     def join_cell(cell: pd.DataFrame) -> pd.DataFrame:
         ids, sets = cell["doc_id"].tolist(), [s.view(np.uint64) for s in cell["shingles"]]
-        return pd.DataFrame([(ids[i], ids[j]) for i, j in tree_links(sets, [len(s) for s in sets], cell["label"].tolist(), percent)], columns=["a", "b"])
-
-    # One row per cell: its members are few, and Python then takes many cells at a time.
-    cells = _open_cells(shared, links).join(keys, "doc_id").groupBy("cell").agg(*[F.collect_list(c).alias(c) for c in ("doc_id", "label", "n", "keys")])
-    left = stored(cells.mapInPandas(unclear, "cell bigint, doc_id bigint, label bigint"), "similar-unclear")
-    sets = _sets(docs.join(stored(left.select("doc_id").distinct(), "similar-rest"), "doc_id", "left_semi"), words)
-    return links.unionByName(left.join(sets, "doc_id").groupBy("cell").applyInPandas(join_cell, "a bigint, b bigint"))
+        found = tree_links(sets, [len(s) for s in sets], [0] * len(sets), cell["label"].tolist(), percent)
+        return pd.DataFrame([(ids[i], ids[j]) for i, j in found], columns=["a", "b"])
+
+    # Only keys that some other document has can be common.  One row per cell lets Python take many cells at a time.
+    profiles = stored(shared.groupBy("doc_id").agg(F.first("n").alias("n"), F.collect_list("key").alias("keys")), "similar-profiles")
+    cells = _open_cells(shared, links).join(profiles, "doc_id").groupBy("cell").agg(*[F.collect_list(c).alias(c) for c in ("doc_id", "label", "n", "keys")])
+    left = stored(cells.mapInPandas(unclear, "doc_id bigint, with bigint, label bigint").distinct(), "similar-unclear")
+    # Documents that may be similar come together once, whatever number of cells they met in.
+    clusters = stored(connect(left.select(F.col("doc_id").alias("a"), F.col("with").alias("b"))), "similar-clusters")
+    sizes = stored(clusters.groupBy("component").agg(F.count("*").alias("members")), "similar-cluster-sizes")
+    members = (clusters.join(sizes, "component").join(left.select(F.col("doc_id").alias("id"), "label").distinct(), "id")
+               .select(F.col("component").alias("key"), F.col("id").alias("doc_id"), "members", "label"))
+    sets = _sets(docs.join(clusters.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), words)
+    return links.unionByName(_blocks(members).join(sets, "doc_id").groupBy("cell").applyInPandas(join_cell, "a bigint, b bigint"))
 
 
 def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
