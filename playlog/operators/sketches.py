@@ -13,10 +13,10 @@ from pyspark.sql import types as T
 SUMMARY_COUNTERS = 1000
 
 
-def approx_distinct_tracks(timeline: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_tracks(timeline: DataFrame, rsd: float = 0.004) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-NULL track ids per listener.
 
-    ``rsd`` 0.01 keeps the error well inside 2%; for small counts the sketch
+    ``rsd`` is a standard deviation; 0.004 keeps even rare errors inside 2%; for small counts the sketch
     switches to linear counting and is nearly exact.
     """
     return timeline.groupBy("listener_id").agg(

@@ -11,6 +11,7 @@ recent-plays table is rebuilt from every landed object.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from collections.abc import Callable
 from datetime import datetime
@@ -185,8 +186,7 @@ def sync_recent_plays(feed: DataFrame, cursors: DataFrame, landing: str, state_d
 
 
 def sync_until_caught_up(feed: DataFrame, cursors: DataFrame, landing: str, state_dir: str,
-                         now: datetime, max_bytes: int, page_size: int = PAGE_SIZE,
-                         max_runs: int = 10_000) -> tuple[DataFrame, DataFrame]:
+                         now: datetime, max_bytes: int, page_size: int = PAGE_SIZE) -> tuple[DataFrame, DataFrame]:
     """Repeat capped syncs until a run lands nothing.  Returns (per-listener totals, cursors).
 
     A run cut short by the cap is followed by runs that drain the gap below its
@@ -198,7 +198,7 @@ def sync_until_caught_up(feed: DataFrame, cursors: DataFrame, landing: str, stat
     spark = feed.sparkSession
     state = save_state(with_state_columns(cursors), f"{state_dir}/0")
     log = f"{state_dir}/runs"
-    for run in range(1, max_runs + 1):
+    for run in itertools.count(1):
         landed = sync_run(feed, state, landing, now, False, max_bytes, page_size,
                           key_suffix=F.lit(f"_run{run:05d}"))
         if landed.isEmpty():

@@ -145,7 +145,7 @@ def store_sliced_timeline(history: DataFrame, recent: DataFrame, target: str,
     """Store the timeline partitioned by UTC day and listener bucket, the layout
     :func:`merge_new_plays` updates in place."""
     rows = _sliced(timeline.build_timeline(history, recent), buckets)
-    _rebalanced(rows).write.mode("overwrite").partitionBy(*SLICE).parquet(target)
+    _rebalanced(rows).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*SLICE).parquet(target)
 
 
 def merge_new_plays(spark: SparkSession, target: str, history: DataFrame, recent: DataFrame,
@@ -161,9 +161,11 @@ def merge_new_plays(spark: SparkSession, target: str, history: DataFrame, recent
     incoming = _sliced(timeline.dedupe_by_priority(timeline.union_sources(history, recent)), buckets)
     incoming = incoming.select(*timeline.TIMELINE_COLUMNS, *SLICE)
     touched = incoming.select(*SLICE).distinct()
-    stored = spark.read.parquet(target).join(touched, SLICE, "left_semi")
+    # The calendar bounds the number of days; named in a filter, they prune the stored partitions.
+    days = [row[0] for row in touched.select(SLICE[0]).distinct().collect()]
+    stored = spark.read.parquet(target).where(F.col(SLICE[0]).isin(days)).join(touched, SLICE, "left_semi")
     merged = timeline.dedupe_by_priority(stored.unionByName(incoming))
-    _rebalanced(merged).write.mode("overwrite").partitionBy(*SLICE).parquet(staging)
+    _rebalanced(merged).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*SLICE).parquet(staging)
     (_rebalanced(spark.read.parquet(staging))
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy(*SLICE).parquet(target))

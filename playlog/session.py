@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -48,9 +49,14 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a new temporary one only when none is set."""
+    """The session's checkpoint folder; a local session without one gets a new temporary one.
+
+    A cluster must name a shared folder, since its machines do not see each other's disks.
+    """
     base = _checkpoint_dir(spark)
     if base is None:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="playlog-checkpoints-"))
         base = _checkpoint_dir(spark)
     return base

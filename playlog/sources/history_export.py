@@ -28,7 +28,7 @@ def parse_history_files(files: DataFrame) -> DataFrame:
     ``records`` NULL, when the body is not a JSON array.
     """
     body = F.col("body")
-    records = F.when(F.ltrim(body).startswith("["), F.from_json(body, EXPORT_RECORDS))
+    records = F.when(F.ltrim(body, F.lit(" \t\r\n")).startswith("["), F.from_json(body, EXPORT_RECORDS))
     return (spread_objects(history_export_files(files), "file_name")
             .select("file_name", "listener_id", "last_modified", records.alias("records"))
             .withColumn("readable", F.col("records").isNotNull()))

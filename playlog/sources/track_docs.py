@@ -23,7 +23,7 @@ def track_doc_objects(docs: DataFrame) -> DataFrame:
 
 def _doc_reason(body, doc) -> F.Column:
     """'document' when the body is not a JSON object, 'artists' when it has no artist."""
-    is_object = F.ltrim(body).startswith("{") & (
+    is_object = F.ltrim(body, F.lit(" \t\r\n")).startswith("{") & (
         doc.getField(_CORRUPT).isNull()
         | F.from_json(body, "map<string,string>").isNotNull())
     return (F.when(~is_object, F.lit("document"))

@@ -45,6 +45,7 @@ def stream_feed_to_batches(spark: SparkSession, source: str, schema: T.StructTyp
     bounds every landed object.
     """
     stream = (spark.readStream.schema(schema)
+              .option("maxFileAge", "36500d")  # files copied in late with old times count too
               .option("maxFilesPerTrigger", rows_per_batch_files).parquet(source)
               .where(F.col("available_at") <= F.lit(now).cast("timestamp")))
     query = (stream.writeStream.foreachBatch(_land_micro_batch(landing))

@@ -48,6 +48,7 @@ def ingest_plays_stream(spark: SparkSession, landing: str, target: str, quaranti
     the running query is returned instead.
     """
     stream = (spark.readStream.schema(_zone_schema())
+              .option("maxFileAge", "36500d")  # files copied in late with old times count too
               .option("maxFilesPerTrigger", objects_per_batch).parquet(landing))
     writer = (stream.select(*[f.name for f in OBJECTS.fields]).writeStream
               .foreachBatch(_write_micro_batch(target, quarantine))
