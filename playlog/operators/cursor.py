@@ -15,14 +15,10 @@ from pyspark.sql import functions as F
 
 from playlog.functions import encode_json, parse_feed_ts, to_epoch_ms
 from playlog.operators.flatten import flatten_plays
-from playlog.operators.ranking import row_numbers, running_sum
 
 PAGE_SIZE = 50
 #: Soft cap on one batch: 1 GiB of item JSON.
 MAX_BATCH_BYTES = 2 ** 30
-#: Listeners over the cap whose backlog is at most this many rows are paged with
-#: plain windows (a bounded group per task); larger backlogs use the parallel path.
-WINDOW_PAGING_ROWS = 1_000_000
 
 
 def epoch_ms(at: datetime) -> int:
@@ -124,58 +120,27 @@ def take_within_budget(items: DataFrame, max_bytes: int = MAX_BATCH_BYTES,
 
     A page is taken while the bytes of the pages before it are under
     ``max_bytes``, so the page that crosses the cap stays and the first page
-    always does.  If a page ends inside a run of equal ``played_at`` values,
-    the rest of that run is taken too, so the untaken rows are exactly those
-    older than the oldest taken instant.  Adds ``item_json``, ``item_bytes``,
-    ``page`` (1 for the newest) and ``bytes_before``.  A listener whose whole
-    range is under the cap keeps everything without being paged, and its
-    ``page`` and ``bytes_before`` are NULL.  Positions and running totals are
-    computed in parallel even for a listener with a very large backlog.
+    always does.  ``items`` may carry ``skip_rows``: how many of a listener's
+    newest rows an earlier batch took already.  Adds ``item_json``,
+    ``item_bytes``, ``page`` (1 for the newest) and ``bytes_before``, and for a
+    later batch to go on from: ``position``, ``tie_position`` (place among the
+    rows of the same instant) and ``is_last`` (no older row in the range).  All
+    of them come from running windows over one sort, which spills to disk.
     """
-    with_json = items.withColumn("item_json", encode_json(feed_item()))
-    with_bytes = with_json.withColumn("item_bytes", F.octet_length("item_json").cast("long"))
-    # A listener whose whole range is under the cap keeps every page: no paging needed.
-    totals = with_bytes.groupBy("listener_id").agg(F.sum("item_bytes").alias("_total"),
-                                                   F.count(F.lit(1)).alias("_rows"))
-    small = totals.where(F.col("_total") < F.lit(max_bytes)).select("listener_id")
-    fits = (with_bytes.join(small, "listener_id", "left_semi")
-            .withColumn("page", F.lit(None).cast("long"))
-            .withColumn("bytes_before", F.lit(None).cast("long")))
-    over = with_bytes.join(small, "listener_id", "left_anti")
-    largest = totals.where(F.col("_total") >= F.lit(max_bytes)).agg(F.max("_rows")).first()[0]
-    if largest is None:
-        return fits.unionByName(over.withColumn("page", F.lit(None).cast("long"))
-                                    .withColumn("bytes_before", F.lit(None).cast("long")))
-    bounded = largest <= WINDOW_PAGING_ROWS
-    return fits.unionByName(_paged(over, max_bytes, page_size, bounded))
-
-
-def _paged(with_bytes: DataFrame, max_bytes: int, page_size: int, bounded: bool) -> DataFrame:
-    """Page the rows of listeners over the cap and keep the pages within it.
-
-    ``bounded`` says every such listener has at most ``WINDOW_PAGING_ROWS``
-    rows, so windows per listener are safe; otherwise positions and running
-    totals come from the parallel helpers.
-    """
-    if bounded:
-        by_listener = Window.partitionBy("listener_id")
-        numbered = with_bytes.withColumn("_pos", F.row_number().over(by_listener.orderBy(*newest_first())))
-    else:
-        numbered = row_numbers(with_bytes, "_pos", by=["listener_id"], order=newest_first())
-    paged = numbered.withColumn("page", F.floor((F.col("_pos") - 1) / page_size).cast("long") + 1)
-    pages = paged.groupBy("listener_id", "page").agg(F.sum("item_bytes").alias("page_bytes"))
-    if bounded:
-        upto = Window.partitionBy("listener_id").orderBy("page").rowsBetween(Window.unboundedPreceding, 0)
-        totals = pages.withColumn("_through", F.sum("page_bytes").over(upto))
-    else:
-        totals = running_sum(pages, "page_bytes", "_through", by=["listener_id"], order=[F.col("page")])
-    kept = (totals.withColumn("bytes_before", F.col("_through") - F.col("page_bytes"))
-                  .where(F.col("bytes_before") < F.lit(max_bytes)))
-    taken = paged.join(kept.select("listener_id", "page", "bytes_before"), ["listener_id", "page"])
-    cut = taken.groupBy("listener_id").agg(F.min("played_ms").alias("_cut_ms"))
-    # Rows of the boundary instant that fell on an untaken page.
-    ties = (paged.join(cut, "listener_id").join(kept.select("listener_id", "page"),
-                                                ["listener_id", "page"], "left_anti")
-            .where(F.col("played_ms") == F.col("_cut_ms"))
-            .drop("_cut_ms").withColumn("bytes_before", F.lit(None).cast("long")))
-    return taken.unionByName(ties).drop("_pos")
+    skip = F.coalesce(F.col("skip_rows"), F.lit(0)) if "skip_rows" in items.columns else F.lit(0)
+    listener = Window.partitionBy("listener_id")
+    order = listener.orderBy(*newest_first())
+    numbered = (items.withColumn("item_json", encode_json(feed_item()))
+                .withColumn("item_bytes", F.octet_length("item_json").cast("long"))
+                .withColumn("_row", F.row_number().over(order))
+                .withColumn("is_last", F.lead(F.lit(1)).over(order).isNull())
+                .withColumn("tie_position", F.col("_row") - F.rank().over(listener.orderBy(newest_first()[0])) + 1)
+                .withColumn("position", F.col("_row") - skip)
+                .where(F.col("position") > 0))
+    before = F.coalesce(F.sum("item_bytes").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    page_start = F.when((F.col("position") - 1) % page_size == 0, F.col("_before"))
+    return (numbered.withColumn("page", F.floor((F.col("position") - 1) / page_size).cast("long") + 1)
+            .withColumn("_before", before)
+            .withColumn("bytes_before", F.last(page_start, ignorenulls=True).over(
+                order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .where(F.col("bytes_before") < F.lit(max_bytes)).drop("_row", "_before"))

@@ -149,6 +149,19 @@ def load_tracks(docs: DataFrame, at=None) -> DataFrame:
     return track_rows(docs, at)
 
 
+def track_dimension_history(docs: DataFrame) -> DataFrame:
+    """Every usable document of each track in fetch order, to follow its popularity.
+
+    ``version`` counts the documents of one body id by fetch time, unknown times
+    last.  Documents without an id belong to no common track, so each is version 1.
+    """
+    usable = read_track_docs(docs).where(F.col("reason").isNull()).select(
+        "object_key", F.col("doc.id").alias("track_id"), "fetched_at", "doc.name", "doc.popularity")
+    of_track = Window.partitionBy("track_id", F.when(F.col("track_id").isNull(), F.col("object_key")))
+    version = F.row_number().over(of_track.orderBy(F.col("fetched_at").asc_nulls_last(), "object_key"))
+    return usable.select("object_key", "track_id", version.alias("version"), "fetched_at", "name", "popularity")
+
+
 def reject_track_docs(docs: DataFrame) -> DataFrame:
     """Quarantine of a track load: documents that cannot be flattened, with the reason."""
     return (read_track_docs(docs).where(F.col("reason").isNotNull())

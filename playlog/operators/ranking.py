@@ -1,109 +1,33 @@
-"""Running totals and row numbers over large ordered data, computed in parallel.
+"""Row numbers over large ordered data, computed in parallel.
 
-A window without ``partitionBy`` (or with a hot partition key) sends every row
-of a group to one task.  These helpers range-partition the rows instead, take
-the running total inside each partition in one Arrow-batched pass, and add the
-totals of the earlier partitions afterwards.  Only a group that continues from
-an earlier partition needs such an offset, and each partition begins with at
-most one group, so the offsets table has at most one row per partition and is
+A window without ``partitionBy`` sends every row to one task.  Here the rows are
+range-partitioned instead, numbered inside each partition, and moved by the number
+of rows in the earlier partitions.  That table has one row per partition, so it is
 always small enough to broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from playlog.session import ensure_checkpoint_dir
 
 _PID = "_part"
-_LOCAL = "_local_total"
-
-
-def _local_running_sum(by: Sequence[str], value: str, out: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-        pid = TaskContext.get().partitionId()
-        carry_key, carry = None, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            vals = pdf[value].fillna(0).astype("int64")
-            if by:
-                keys = list(zip(*[pdf[c] for c in by])) if len(by) > 1 else list(pdf[by[0]])
-                group = pd.Series(pd.factorize(pd.Series(keys, dtype=object), use_na_sentinel=False)[0], index=pdf.index)
-                totals = vals.groupby(group).cumsum()
-                if carry_key is not None and keys[0] == carry_key:
-                    totals = totals + (group == 0) * carry
-                carry_key, carry = keys[-1], int(totals.iloc[-1])
-            else:
-                totals = vals.cumsum() + carry
-                carry = int(totals.iloc[-1])
-            pdf[out] = totals.astype("int64")
-            pdf[_PID] = pid
-            yield pdf
-    return run
-
-
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def running_sum(df: DataFrame, value: str, out: str, by: Sequence[str] = (),
-                order: Sequence[Column] = (), partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the inclusive running total of ``value`` within ``by`` in ``order``.
-
-    ``order`` must be a total order within each group for the result to be
-    deterministic.  The ordered rows are checkpointed once, to the session's
-    checkpoint folder, so that every later step sees the same partitioning.
-    """
-    by = list(by)
-    order = list(order)
-    ensure_checkpoint_dir(df.sparkSession)
-    n = partitions or _shuffle_partitions(df)
-    ordered = (df.repartitionByRange(n, *[F.col(c) for c in by], *order)
-                 .sortWithinPartitions(*[F.col(c) for c in by], *order))
-    schema = T.StructType(ordered.schema.fields + [
-        T.StructField(out, T.LongType()), T.StructField(_PID, T.IntegerType())])
-    local = ordered.mapInPandas(_local_running_sum(by, value, out), schema).checkpoint(eager=True)
-
-    # Total of each group in each partition, then the sum over earlier partitions.
-    totals = local.groupBy(_PID, *by).agg(F.max(out).alias("_group_total"))
-    w = Window.partitionBy(*by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (totals.withColumn("_offset", F.sum("_group_total").over(w))
-                     .where(F.col("_offset") > 0)
-                     .select(_PID, *by, "_offset"))
-    return (local.join(F.broadcast(offsets), [_PID, *by], "left")
-                 .withColumn(out, F.col(out) + F.coalesce(F.col("_offset"), F.lit(0)))
-                 .drop(_PID, "_offset"))
-
-
-def row_numbers(df: DataFrame, out: str, by: Sequence[str] = (),
-                order: Sequence[Column] = (), partitions: int | None = None) -> DataFrame:
-    """Add ``out``: 1-based position of each row within ``by`` in ``order``."""
-    if not by:
-        return _global_row_numbers(df, out, list(order), partitions)
-    ones = df.withColumn("_one", F.lit(1).cast("long"))
-    return running_sum(ones, "_one", out, by, order, partitions).drop("_one")
-
-
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's place in its partition here
 
 
-def _global_row_numbers(df: DataFrame, out: str, order: list[Column],
-                        partitions: int | None) -> DataFrame:
-    """Row numbers over the whole DataFrame without a single-task window.
+def row_numbers(df: DataFrame, out: str, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
+    """Add ``out``: 1-based position of each row in ``order``, over the whole DataFrame.
 
     Rows are range-partitioned and sorted; ``monotonically_increasing_id``
     then holds each row's partition and its place inside it.  The per-partition
     counts (one row per partition) give each partition's offset.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    n = partitions or _shuffle_partitions(df)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ids = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
              .withColumn("_id", F.monotonically_increasing_id())
              .checkpoint(eager=True))

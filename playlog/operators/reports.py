@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlog.functions import utc_day
-from playlog.operators.ranking import row_numbers, running_sum
 
 
 def daily_play_counts(timeline: DataFrame) -> DataFrame:
@@ -39,21 +38,27 @@ def listening_sessions(timeline: DataFrame, gap_minutes: int = SESSION_GAP_MINUT
 
     One row per session: ``listener_id, session`` (1 for the listener's first),
     ``started_at`` and ``ended_at`` (first and last play), ``plays`` and
-    ``distinct_tracks`` (non-NULL ids).  Each play is paired with the one
-    before it by a join on (listener, position) instead of a window over the
-    listener, and session numbers are a running total of session starts, so a
-    listener with a very long history never lands in a single task.
+    ``distinct_tracks`` (non-NULL ids).
     """
-    plays = timeline.select("listener_id", "played_at", "track_id")
-    numbered = row_numbers(plays, "_n", by=["listener_id"], order=[F.col("played_at")])
-    previous = numbered.select("listener_id", (F.col("_n") + 1).alias("_n"),
-                               F.col("played_at").alias("_previous_at"))
-    gap_us = F.lit(gap_minutes * 60 * 1_000_000)
-    starts = (numbered.join(previous, ["listener_id", "_n"], "left")
-              .withColumn("_start", (F.col("_previous_at").isNull()
-                                     | (F.unix_micros("played_at") - F.unix_micros("_previous_at") > gap_us))
-                          .cast("long")))
-    sessions = running_sum(starts, "_start", "session", by=["listener_id"], order=[F.col("played_at")])
+    in_order = Window.partitionBy("listener_id").orderBy("played_at")
+    pause = F.unix_micros("played_at") - F.unix_micros(F.lag("played_at").over(in_order))
+    starts = timeline.select("listener_id", "played_at", "track_id",
+                             F.coalesce(pause > gap_minutes * 60 * 1_000_000, F.lit(True)).cast("long").alias("_start"))
+    sessions = starts.withColumn("session", F.sum("_start").over(in_order))
     return sessions.groupBy("listener_id", "session").agg(
         F.min("played_at").alias("started_at"), F.max("played_at").alias("ended_at"),
         F.count(F.lit(1)).alias("plays"), F.count_distinct("track_id").alias("distinct_tracks"))
+
+
+def yearly_artist_chart(plays: DataFrame) -> DataFrame:
+    """Each listener's artists by plays in each UTC year, with their rank in the year before.
+
+    Ties rank by name.  Names compare exactly; plays without an artist are left out.
+    """
+    counts = (plays.where(F.col("artist_name").isNotNull())
+              .groupBy("listener_id", F.year(utc_day("played_at")).alias("year"), "artist_name")
+              .agg(F.count(F.lit(1)).alias("plays")))
+    chart = Window.partitionBy("listener_id", "year").orderBy(F.col("plays").desc(), "artist_name")
+    years = Window.partitionBy("listener_id", "artist_name").orderBy("year")
+    return counts.withColumn("rank", F.row_number().over(chart)).withColumn(
+        "previous_rank", F.when(F.lag("year").over(years) == F.col("year") - 1, F.lag("rank").over(years)))

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-#: Counters each partition keeps in its frequent-items summary.
-SUMMARY_COUNTERS = 1000
+#: Ids that the summary of frequent tracks follows.
+TRACKED_ITEMS = 10_000
 
 
 def approx_distinct_tracks(timeline: DataFrame, rsd: float = 0.004) -> DataFrame:
@@ -23,52 +19,16 @@ def approx_distinct_tracks(timeline: DataFrame, rsd: float = 0.004) -> DataFrame
         F.approx_count_distinct("track_id", rsd).cast("long").alias("approx_tracks"))
 
 
-def _frequent_items(counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, int] = {}
-        for pdf in batches:
-            for key, n in pdf["track_id"].value_counts().items():
-                counts[key] = counts.get(key, 0) + int(n)
-        # Misra-Gries reduction: subtract the (k+1)-th largest count and keep
-        # what stays positive.  Each estimate is then low by at most n/(k+1).
-        if len(counts) > counters:
-            cut = sorted(counts.values(), reverse=True)[counters]
-            counts = {k: v - cut for k, v in counts.items() if v > cut}
-        yield pd.DataFrame({"track_id": list(counts.keys()),
-                            "est": pd.Series(list(counts.values()), dtype="int64")})
-    return summarise
-
-
-def heavy_track_candidates(plays: DataFrame, total: int, share: float,
-                           counters: int = SUMMARY_COUNTERS) -> DataFrame:
-    """Ids that may hold more than ``share`` of ``plays``, from mergeable frequent-items summaries.
-
-    Each partition sends at most ``counters`` (id, count) rows.  Merged
-    summaries undercount an id by at most n/(counters+1), so every id above the
-    share survives the threshold ``share - 1/(counters+1)``.
-    """
-    schema = T.StructType([T.StructField("track_id", T.StringType()),
-                           T.StructField("est", T.LongType())])
-    summaries = plays.select("track_id").mapInPandas(_frequent_items(counters), schema)
-    merged = summaries.groupBy("track_id").agg(F.sum("est").alias("est"))
-    slack = 1.0 / (counters + 1)
-    return merged.where(F.col("est") > F.lit(total * (share - slack))).select("track_id")
-
-
 def approx_top_tracks(timeline: DataFrame, share: float = 0.01, limit: int = 100) -> DataFrame:
     """Track ids holding more than ``share`` of the plays with a non-NULL id, names merged.
 
-    A frequent-items pass finds a bounded candidate set (at most
-    ``1 / (share - 1/(k+1))`` ids, so it is always small enough to broadcast),
-    then one filtered pass counts the candidates exactly.  The play total is
-    counted first, as a single number.  Listed ids all
-    exceed the share, so there are fewer than ``limit`` of them.
+    One aggregate gives the play total and the most frequent ids.  Its summary
+    of ``TRACKED_ITEMS`` ids keeps every estimate within about 0.03 % of the
+    total, and never below the true count, so no id above the share is missed.
     """
-    plays = timeline.where(F.col("track_id").isNotNull()).select("track_id")
-    total = plays.count()
-    candidates = heavy_track_candidates(plays, total, share)
-    exact = (plays.join(F.broadcast(candidates), "track_id", "left_semi")
-             .groupBy("track_id").agg(F.count(F.lit(1)).alias("est_plays")))
-    return (exact.where(F.col("est_plays") > F.lit(total * share))
-            .orderBy(F.col("est_plays").desc(), "track_id").limit(limit)
-            .select("track_id", "est_plays"))
+    plays = timeline.where(F.col("track_id").isNotNull())
+    top = plays.agg(F.count("*").alias("total"), F.expr(f"approx_top_k(track_id, {limit}, {TRACKED_ITEMS})").alias("top"))
+    return (top.select("total", F.inline("top"))
+            .where(F.col("count") > F.col("total") * share)
+            .select(F.col("item").alias("track_id"), F.col("count").alias("est_plays"))
+            .orderBy(F.col("est_plays").desc(), "track_id"))

@@ -71,6 +71,18 @@ def build_timeline(history: DataFrame, recent: DataFrame) -> DataFrame:
     return dedupe_by_priority(union_sources(history, recent)).select(*TIMELINE_COLUMNS)
 
 
+def plays_without_doubles(timeline: DataFrame) -> DataFrame:
+    """Timeline rows with each play once, for statistics.
+
+    Exports give whole seconds and the feed gives fractions, so the timeline may
+    hold one play twice.  Rows of one listener, UTC second, track name and artist
+    name are one play; its history row stays, else its earliest one.
+    """
+    one_play = Window.partitionBy("listener_id", F.unix_seconds("played_at"), "track_name", "artist_name")
+    return (timeline.withColumn("_rn", F.row_number().over(one_play.orderBy(priority_order()[0], "played_at")))
+            .where(F.col("_rn") == 1).drop("_rn"))
+
+
 def newest_first(plays: DataFrame) -> DataFrame:
     return plays.orderBy(F.col("played_at").desc())
 

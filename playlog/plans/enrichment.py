@@ -19,8 +19,7 @@ from playlog.operators.ranking import row_numbers
 from playlog.plans.common import SNAPSHOT_TIME, raw_inputs
 from playlog.plans.timeline import _timeline
 from playlog.session import scratch_dir
-from playlog.schemas import TRACK_DOC
-from playlog.sources import list_landed_ids
+from playlog.sources import document_details, list_landed_ids, named_documents
 
 #: Landed track documents: the object and its requested id and fetch time.
 LANDED_DOCS = T.StructType([
@@ -143,12 +142,10 @@ def run_enrichment_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_write_track_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the found documents of one run and read the landed zone back."""
+    """Land the found documents of one run beside the earlier ones and read the whole set back."""
     t = raw_inputs(spark, tables_dir)
     landing = scratch_dir(spark, "track-docs")
+    write_track_docs(named_documents(t["track_docs"]), landing)
     found, _ = tracks.enrich_tracks(_pending(spark, tables_dir), t["track_catalog"])
     write_track_docs(catalog_documents(t["track_catalog"], found, SNAPSHOT_TIME), landing)
-    docs = read_landed_docs(spark, landing).withColumn("doc", F.from_json("body", TRACK_DOC))
-    return (docs.select("requested_id", "fetched_at", F.col("doc.id").alias("track_id"),
-                    F.col("doc.name").alias("name"), F.col("doc.popularity").alias("popularity"),
-                    F.col("doc.album.release_date").alias("album_release_date")))
+    return document_details(read_landed_docs(spark, landing))

@@ -12,40 +12,63 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playlog.operators import loads
 from playlog.operators.flatten import flatten_plays, flatten_tracks
+from playlog.operators.timeline import CURRENT, HISTORICAL
 from playlog.plans.common import SNAPSHOT_TIME, raw_inputs, spill
 from playlog.schemas import ALL_TRACKS, HISTORICAL_PLAYS, RECENT_PLAYS
 from playlog.session import scratch_dir
 from playlog.sinks import append_rows, replace_table, write_clustered
-from playlog.sources import read_history_export, read_play_batches, read_track_docs
+from playlog.sources import read_history_export, read_object_files, read_play_batches, read_track_docs
 
 
-def load_recent_plays_job(objects: DataFrame, target: str, quarantine: str) -> None:
+def load_recent_plays_job(objects: DataFrame, target: str, quarantine: str,
+                          schema: T.StructType = RECENT_PLAYS) -> None:
     """Rebuild the recent-plays table from all landed batch objects, clustered by ``played_at``."""
     classified = spill(loads.classify_recent_plays(objects))
     try:
         rejects = classified.where(F.col("reason").isNotNull()).select("object_key", "pos", "reason")
         replace_table(rejects, quarantine, rejects.schema)
-        write_clustered(classified.where(F.col("reason").isNull()), target, ["played_at"],
-                        RECENT_PLAYS)
+        write_clustered(classified.where(F.col("reason").isNull()), target, ["played_at"], schema)
     finally:
         classified.unpersist()
 
 
-def load_history_job(files: DataFrame, target: str, quarantine: str) -> None:
+def load_history_job(files: DataFrame, target: str, quarantine: str,
+                     schema: T.StructType = HISTORICAL_PLAYS) -> None:
     """Rebuild the historical-plays table from export files, clustered by ``played_at``."""
     classified = spill(loads.classify_history(files))
     try:
         rejects = classified.where(F.col("reason").isNotNull()).select("file_name", "pos", "reason")
         replace_table(rejects, quarantine, rejects.schema)
-        write_clustered(classified.where(F.col("reason").isNull()), target, ["played_at"],
-                        HISTORICAL_PLAYS)
+        write_clustered(classified.where(F.col("reason").isNull()), target, ["played_at"], schema)
     finally:
         classified.unpersist()
 
 
+def load_from_folder(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Load the batch files under ``plays/`` and the export files under ``history/`` of a folder or bucket.
+
+    A file belongs to the listener of its ``l<listener_id>`` folder.  Both play
+    tables (with the name of each row's file) and their quarantines are replaced
+    under ``target``.  Returns one row per loaded play, with its source and file.
+    """
+    owner = F.regexp_extract("object_key", r"(?:^|/)l([0-9]+)/", 1).try_cast("bigint").alias("listener_id")
+    batches = read_object_files(spark, folder, below="plays").select("*", owner)
+    exports = read_object_files(spark, folder, below="history").select("*", owner).withColumnRenamed("object_key", "file_name")
+    load_recent_plays_job(batches, f"{target}/recent_plays", f"{target}/rejected_plays",
+                          T.StructType(RECENT_PLAYS.fields + [T.StructField("object_key", T.StringType())]))
+    load_history_job(exports, f"{target}/historical_plays", f"{target}/rejected_history",
+                     T.StructType(HISTORICAL_PLAYS.fields + [T.StructField("file_name", T.StringType())]))
+    recent = spark.read.parquet(f"{target}/recent_plays").withColumnRenamed("object_key", "file_name")
+    history = spark.read.parquet(f"{target}/historical_plays")
+    columns = ["source", "file_name", *loads.HISTORY_COLUMNS]
+    return (recent.withColumns({"source": F.lit(CURRENT), "skipped": F.lit(None).cast("boolean")}).select(columns)
+            .unionByName(history.withColumn("source", F.lit(HISTORICAL)).select(columns)))
+
+
 def load_tracks_job(docs: DataFrame, target: str, quarantine: str, at: datetime) -> None:
     """Rebuild the track dimension from landed documents, clustered by ``track_id``."""
     rejects = loads.reject_track_docs(docs)
@@ -81,6 +104,10 @@ def run_load_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/table")
 
 
+def run_track_dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loads.track_dimension_history(raw_inputs(spark, tables_dir)["track_docs"])
+
+
 def run_reject_play_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.reject_play_items(raw_inputs(spark, tables_dir)["play_batches"])
 

@@ -306,11 +306,42 @@ RUN_ENRICHMENT_SQL = f"WITH {_PENDING_CTE} {_lookup_plan('pending')}"
 
 RUN_ENRICHMENT_RESTART_SQL = f"WITH {_PENDING_CTE} {_lookup_plan('counts')}"
 
-WRITE_TRACK_DOCS_SQL = f"""WITH {_PENDING_CTE}
-SELECT id AS requested_id, TIMESTAMP '2025-01-17 20:00:00' AS fetched_at, id AS track_id, name,
-       popularity, album.release_date AS album_release_date
+WRITE_TRACK_DOCS_SQL = f"""WITH {_PENDING_CTE},{TRACK_DOCS_CTE}
+SELECT requested_id, fetched_at,
+       CASE WHEN reason IS DISTINCT FROM 'document' THEN json_extract_string(body, '$.id') END AS track_id,
+       CASE WHEN reason IS DISTINCT FROM 'document' THEN json_extract_string(body, '$.name') END AS name,
+       CASE WHEN reason IS DISTINCT FROM 'document' THEN TRY_CAST(json_extract(body, '$.popularity') AS INTEGER) END AS popularity,
+       CASE WHEN reason IS DISTINCT FROM 'document' THEN json_extract_string(body, '$.album.release_date') END AS album_release_date
+FROM docs
+UNION ALL
+SELECT id, TIMESTAMP '2025-01-17 20:00:00', id, name, popularity, album.release_date
 FROM track_catalog WHERE id IN (SELECT track_id FROM pending)"""
 
+TRACK_DIMENSION_HISTORY_SQL = f"""WITH {TRACK_DOCS_CTE}
+SELECT object_key, track_id,
+       CAST(row_number() OVER (PARTITION BY track_id, CASE WHEN track_id IS NULL THEN object_key END
+                               ORDER BY fetched_at NULLS LAST, object_key) AS INTEGER) AS version,
+       fetched_at, name, popularity
+FROM docs JOIN doc_rows r USING (object_key) WHERE r.reason IS NULL"""
+
+_WITHOUT_DOUBLES_CTE = f"""{TIMELINE_CTE},
+single AS (
+  SELECT {_TIMELINE_COLS} FROM timeline
+  QUALIFY row_number() OVER (PARTITION BY listener_id, date_trunc('second', played_at), track_name, artist_name
+                             ORDER BY source = 'current', played_at) = 1
+)"""
+
+PLAYS_WITHOUT_DOUBLES_SQL = f"WITH {_WITHOUT_DOUBLES_CTE} SELECT * FROM single"
+
+YEARLY_ARTIST_CHART_SQL = f"""WITH {_WITHOUT_DOUBLES_CTE},
+chart AS (
+  SELECT listener_id, CAST(year(played_at) AS INTEGER) AS year, artist_name, count(*) AS plays,
+         CAST(row_number() OVER (PARTITION BY listener_id, year(played_at) ORDER BY count(*) DESC, artist_name) AS INTEGER) AS rank
+  FROM single WHERE artist_name IS NOT NULL GROUP BY listener_id, year(played_at), artist_name
+)
+SELECT c.*, p.rank AS previous_rank
+FROM chart c LEFT JOIN chart p ON p.listener_id = c.listener_id AND p.artist_name = c.artist_name AND p.year = c.year - 1"""
+
 TIMELINE_WITH_TRACKS_SQL = f"""WITH {TIMELINE_CTE},{TRACK_DOCS_CTE},
 dim AS {_first_docs('true')}
 SELECT t.listener_id, t.played_at, t.track_name, t.artist_name, t.album_name, t.track_id,

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from playlog.functions import encode_json, from_epoch_ms, play_batch_key
 from playlog.operators.cursor import (
-    MAX_BATCH_BYTES, PAGE_SIZE, epoch_ms, feed_item, sync_since, take_within_budget, visible_feed,
+    MAX_BATCH_BYTES, PAGE_SIZE, epoch_ms, feed_in_range, feed_item, sync_since, take_within_budget, visible_feed,
 )
 from playlog.operators.loads import load_recent_plays
 from playlog.plans.common import SNAPSHOT_TIME, raw_inputs, spill
@@ -41,14 +41,17 @@ BATCH_OBJECTS = T.StructType(OBJECTS.fields + [
     T.StructField("newest_ms", T.LongType()),
 ])
 
-#: Saved sync state per listener.  ``drain_until_ms`` and ``pending_cursor_ms``
-#: are set while a range cut short by the byte cap is still being drained.
+#: Saved sync state per listener.  ``drain_until_ms``, ``drain_skip`` and
+#: ``pending_cursor_ms`` are set while a range cut short by the byte cap is still
+#: being drained: the oldest taken instant, how many of its plays were taken, and
+#: the cursor to save once nothing older is left.
 CURSORS = T.StructType([
     T.StructField("listener_id", T.LongType()),
     T.StructField("start_ms", T.LongType()),
     T.StructField("cursor_ms", T.LongType()),
     T.StructField("updated_at", T.TimestampType()),
     T.StructField("drain_until_ms", T.LongType()),
+    T.StructField("drain_skip", T.LongType()),
     T.StructField("pending_cursor_ms", T.LongType()),
 ])
 
@@ -67,87 +70,97 @@ def with_state_columns(cursors: DataFrame) -> DataFrame:
 def batch_range(feed: DataFrame, state: DataFrame, now: datetime, restart: bool) -> DataFrame:
     """Visible feed rows of each listener with ``since < played_ms < until``.
 
-    ``until`` is ``now``, or the end of a range still being drained.
+    ``until`` is ``now``.  While a cut range is being drained it is the oldest
+    taken instant, whose rows are included, and ``skip_rows`` says how many of
+    them were taken already.  A restart ignores a drain in progress.
     """
-    now_ms = epoch_ms(now)
+    now_ms = F.lit(epoch_ms(now)).cast("long")
+    nothing = F.lit(None).cast("long")
     bounds = state.select(
         "listener_id", sync_since(state, restart).alias("since_ms"),
-        (F.lit(now_ms) if restart else F.coalesce(F.col("drain_until_ms"), F.lit(now_ms)))
-        .cast("long").alias("until_ms"))
-    return (visible_feed(feed, now).where(F.col("played_ms") < F.lit(now_ms))
+        (now_ms if restart else F.coalesce(F.col("drain_until_ms"), now_ms)).alias("until_ms"),
+        (nothing if restart else F.col("drain_skip")).alias("skip_rows"))
+    return (visible_feed(feed, now).where(F.col("played_ms") < now_ms)
             .join(bounds, "listener_id")
-            .where((F.col("played_ms") > F.col("since_ms")) & (F.col("played_ms") < F.col("until_ms"))))
+            .where((F.col("played_ms") > F.col("since_ms"))
+                   & ((F.col("played_ms") < F.col("until_ms"))
+                      | (F.col("skip_rows").isNotNull() & (F.col("played_ms") == F.col("until_ms"))))))
 
 
 def envelope(item_json: Column, order: Column) -> Column:
-    """``{"items": [...]}`` from collected items, ordered by ``order`` descending."""
+    """``{"items": [...]}`` from collected items, ordered by ``order`` descending, then by the item."""
     items = F.sort_array(F.collect_list(F.struct(order.alias("k"), item_json.alias("j"))), asc=False)
     return F.concat(F.lit('{"items": ['), F.array_join(F.transform(items, lambda x: x["j"]), ", "),
                     F.lit("]}"))
 
 
-def batch_objects(taken: DataFrame, now: datetime, run_id: str, key_suffix: Column | None = None) -> DataFrame:
+def batch_objects(taken: DataFrame, now: datetime, run_id: str, *more: Column) -> DataFrame:
     """One landed object per listener from its taken items, items newest first.
 
-    The object is bounded by the batch byte cap, so it fits in one task.
+    The object is bounded by the batch byte cap, so it fits in one task.  The
+    name of an object that continues a cut range also tells where it continues,
+    so that no two of them share a name.  ``more`` aggregates are added as columns.
     """
-    order = F.struct(F.col("played_ms"), F.col("item_json"))
+    skip = F.first("skip_rows") if "skip_rows" in taken.columns else F.lit(None)
     grouped = taken.groupBy("listener_id").agg(
         F.first("since_ms").alias("since_ms"), F.first("until_ms").alias("until_ms"),
+        skip.cast("long").alias("_skip"),
         F.count(F.lit(1)).alias("n_items"), F.min("played_ms").alias("oldest_ms"),
-        F.max("played_ms").alias("newest_ms"), envelope(F.col("item_json"), order).alias("body"))
+        F.max("played_ms").alias("newest_ms"), envelope(F.col("item_json"), F.col("played_ms")).alias("body"),
+        *more)
     key = play_batch_key(F.col("listener_id"), from_epoch_ms(F.col("since_ms")),
                          from_epoch_ms(F.col("until_ms")))
-    if key_suffix is not None:
-        key = F.regexp_replace(key, r"\.json$", F.concat(key_suffix, F.lit(".json")))
-    return grouped.select(
-        key.alias("object_key"), "listener_id", F.lit(now).cast("timestamp").alias("last_modified"),
-        "body", F.lit(run_id).alias("run_id"), "since_ms", "until_ms", "n_items", "oldest_ms",
-        "newest_ms")
+    continued = F.concat(F.regexp_replace(key, r"\.json$", ""), F.lit("_from_"), F.col("until_ms").cast("string"),
+                         F.lit("_"), F.col("_skip").cast("string"), F.lit(".json"))
+    return grouped.withColumns({
+        "object_key": F.coalesce(continued, key), "last_modified": F.lit(now).cast("timestamp"),
+        "run_id": F.lit(run_id)}).drop("_skip")
 
 
 def sync_run(feed: DataFrame, state: DataFrame, landing: str, now: datetime, restart: bool = False,
              max_bytes: int = MAX_BATCH_BYTES, page_size: int = PAGE_SIZE,
-             land: Lander = land_objects, key_suffix: Column | None = None) -> DataFrame:
+             land: Lander = land_objects) -> DataFrame:
     """Land one capped batch per listener; return what landed, with ``cut`` per listener.
 
-    ``cut`` is true when the cap left older rows of the range untaken.  The
-    run's objects are spilled to executor disk while they are landed and
-    summarised, so the summary (one row per landed object) describes exactly
-    what landed without listing the whole landing zone again.
+    ``cut`` is true when the cap left older rows of the range untaken, and
+    ``tied`` counts the taken rows of the oldest taken instant.  The run's
+    objects are spilled to executor disk while they are landed and summarised,
+    so the summary (one row per landed object) describes exactly what landed
+    and the feed is scanned once.
     """
-    in_range = batch_range(feed, state, now, restart)
-    taken = take_within_budget(in_range, max_bytes, page_size)
-    objects = spill(batch_objects(taken, now, uuid.uuid4().hex, key_suffix))
+    taken = take_within_budget(batch_range(feed, state, now, restart), max_bytes, page_size)
+    objects = spill(batch_objects(taken, now, uuid.uuid4().hex, (~F.bool_or("is_last")).alias("cut"),
+                                  F.max_by("tie_position", "position").cast("long").alias("tied")))
     try:
         land(objects.select(*[f.name for f in BATCH_OBJECTS.fields]), landing)
-        available = in_range.groupBy("listener_id").agg(F.count(F.lit(1)).alias("_available"))
-        summary = spill(objects.drop("body").join(available, "listener_id", "left")
-                        .withColumn("cut", F.col("n_items") < F.col("_available"))
-                        .drop("_available"))
+        summary = spill(objects.drop("body"))
         summary.count()
     finally:
         objects.unpersist()
     return summary
 
 
-def advance_state(state: DataFrame, landed: DataFrame, now: datetime) -> DataFrame:
-    """Saved state after a run: a finished range moves the cursor to its newest play; a
-    cut range remembers the gap below its oldest play and waits to move the cursor."""
-    run = landed.select("listener_id", "cut", "oldest_ms", "newest_ms")
+def advance_state(state: DataFrame, landed: DataFrame, now: datetime, restart: bool = False) -> DataFrame:
+    """Saved state after a run.
+
+    A finished range moves the cursor to its newest play.  A cut range remembers
+    where it stopped and waits to move the cursor; after a restart it goes on
+    down to the fixed start.  A drain that finds no more rows is finished too.
+    """
+    run = landed.select("listener_id", "cut", "oldest_ms", "newest_ms", "tied")
     j = state.join(run, "listener_id", "left")
     synced = F.col("newest_ms").isNotNull()
-    target = F.coalesce(F.col("pending_cursor_ms"), F.col("newest_ms"))
+    cut = synced & F.col("cut")
+    pending = F.lit(None).cast("long") if restart else F.col("pending_cursor_ms")
+    target = F.coalesce(pending, F.col("newest_ms"), F.col("cursor_ms"))
+    while_cut = F.lit(None).cast("long") if restart else F.col("cursor_ms")
     return j.select(
         "listener_id", "start_ms",
-        F.when(synced & ~F.col("cut"), target).otherwise(F.col("cursor_ms")).alias("cursor_ms"),
+        F.when(cut, while_cut).otherwise(target).alias("cursor_ms"),
         F.when(synced, F.lit(now).cast("timestamp")).otherwise(F.col("updated_at")).alias("updated_at"),
-        F.when(synced & F.col("cut"), F.col("oldest_ms"))
-         .when(synced, F.lit(None)).otherwise(F.col("drain_until_ms")).cast("long")
-         .alias("drain_until_ms"),
-        F.when(synced & F.col("cut"), target)
-         .when(synced, F.lit(None)).otherwise(F.col("pending_cursor_ms")).cast("long")
-         .alias("pending_cursor_ms"),
+        F.when(cut, F.col("oldest_ms")).alias("drain_until_ms"),
+        F.when(cut, F.col("tied")).alias("drain_skip"),
+        F.when(cut, target).alias("pending_cursor_ms"),
     )
 
 
@@ -178,7 +191,7 @@ def sync_recent_plays(feed: DataFrame, cursors: DataFrame, landing: str, state_d
     """
     state = with_state_columns(cursors)
     landed = sync_run(feed, state, landing, now, restart, max_bytes, page_size, land)
-    new_state = save_state(advance_state(state, landed, now), f"{state_dir}/{uuid.uuid4().hex}")
+    new_state = save_state(advance_state(state, landed, now, restart), f"{state_dir}/{uuid.uuid4().hex}")
     summary = landed.select("listener_id", "since_ms", "n_items", "oldest_ms",
                             F.col("newest_ms").alias("cursor_ms"),
                             F.col("object_key").alias("batch_key"))
@@ -198,15 +211,18 @@ def sync_until_caught_up(feed: DataFrame, cursors: DataFrame, landing: str, stat
     spark = feed.sparkSession
     state = save_state(with_state_columns(cursors), f"{state_dir}/0")
     log = f"{state_dir}/runs"
+    # Every run takes from the same rows, so the feed is scanned once.
+    backlog = spill(feed_in_range(feed, state, now).select(*feed.columns))
     for run in itertools.count(1):
-        landed = sync_run(feed, state, landing, now, False, max_bytes, page_size,
-                          key_suffix=F.lit(f"_run{run:05d}"))
-        if landed.isEmpty():
-            landed.unpersist()
-            break
-        landed.select("listener_id", "object_key", "n_items").write.mode("append").parquet(log)
-        state = save_state(advance_state(state, landed, now), f"{state_dir}/{run}")
+        landed = sync_run(backlog, state, landing, now, False, max_bytes, page_size)
+        idle = landed.isEmpty() and state.where(F.col("drain_until_ms").isNotNull()).isEmpty()
+        if not idle:
+            landed.select("listener_id", "object_key", "n_items").write.mode("append").parquet(log)
+            state = save_state(advance_state(state, landed, now), f"{state_dir}/{run}")
         landed.unpersist()
+        if idle:
+            break
+    backlog.unpersist()
     try:
         landed_all = spark.read.parquet(log)
     except Exception as exc:

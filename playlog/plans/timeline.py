@@ -102,6 +102,14 @@ def run_listening_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.listening_sessions(_timeline(spark, tables_dir))
 
 
+def run_plays_without_doubles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeline.plays_without_doubles(_timeline(spark, tables_dir))
+
+
+def run_yearly_artist_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.yearly_artist_chart(run_plays_without_doubles(spark, tables_dir))
+
+
 def run_approx_top_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_top_tracks(_timeline(spark, tables_dir))
 

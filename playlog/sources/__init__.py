@@ -2,8 +2,7 @@
 
 An object listing is a DataFrame with one row per object: its key, owner,
 upload time and body text, which is what an object store listing with bodies
-gives (``spark.read.text(..., wholetext=True)`` over a bucket gives the same
-shape).  Readers select objects by name, parse bodies with declared schemas
+gives.  Readers select objects by name, parse bodies with declared schemas
 and keep broken objects visible instead of failing the job.
 """
 
@@ -12,13 +11,13 @@ from playlog.sources.history_export import (
     history_export_files, parse_history_files, read_history_export,
 )
 from playlog.sources.track_docs import (
-    list_landed_ids, read_track_docs, track_doc_objects,
+    document_details, list_landed_ids, named_documents, read_track_docs, track_doc_objects,
 )
 from playlog.sources.tables import read_table, read_tables
 from playlog.sources.files import read_object_files
 
 __all__ = [
-    "history_export_files", "list_landed_ids", "parse_history_files", "play_batch_objects",
+    "document_details", "history_export_files", "list_landed_ids", "named_documents", "parse_history_files", "play_batch_objects",
     "read_history_export", "read_object_files", "read_play_batches", "read_table", "read_tables",
     "read_track_docs", "track_doc_objects",
 ]

@@ -2,32 +2,59 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from fnmatch import fnmatchcase
+
+import pandas as pd
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+_ENTRIES = "object_key string, is_folder boolean, last_modified timestamp"
+_OBJECTS = "object_key string, last_modified timestamp, body string"
+
+
+def _open(root: str) -> tuple[FileSystem, str]:
+    root = re.sub(r"^file:/+", "/", root)
+    files, base = FileSystem.from_uri(root) if "://" in root else (LocalFileSystem(), root)
+    return files, base.rstrip("/")
 
-def qualified_path(spark: SparkSession, path: str) -> str:
-    """``path`` as the file system names it (scheme and authority included)."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.makeQualified(jpath).toString().rstrip("/")
 
+def _expand_folders(root: str, recursive: bool):
+    """Replace each folder row by what it holds; file rows stay."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        files, base = _open(root)
+        for batch in batches:
+            yield batch[~batch["is_folder"]]
+            for folder in batch.loc[batch["is_folder"], "object_key"]:
+                inside = files.get_file_info(FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True, recursive=recursive))
+                found = [(i.path[len(base) + 1:], i.type == FileType.Directory, i.mtime) for i in inside
+                         if i.type == FileType.File or not recursive]
+                yield pd.DataFrame(found, columns=batch.columns).astype({"last_modified": "datetime64[us, UTC]"})
+    return run
 
-def read_object_files(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:
-    """One row per file under ``root``: ``object_key`` (path relative to ``root``),
-    ``last_modified`` and ``body`` (the whole file as text).
 
-    Files are found recursively; ``pattern`` (a glob on the base name) narrows
-    them at listing time, before any body is read.  Each file is read whole by
-    one task, and the files of a folder are read in parallel.
+def read_object_files(spark: SparkSession, root: str, pattern: str | None = None, below: str = "") -> DataFrame:
+    """One row per file under ``root``: ``object_key`` (path below ``root``, exactly as
+    written), ``last_modified`` and ``body`` (the whole file as UTF-8 text).
+
+    Spark's own file sources leave out names that start with ``_`` or ``.``, which
+    are objects like any other here, so tasks list and read the files themselves,
+    two folder levels (kind and owner) spread over all tasks.  ``pattern`` (a glob on
+    the base name) and ``below`` (a folder under ``root``) narrow the files before any
+    body is read.  A missing folder holds no files.
     """
-    reader = spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    base = qualified_path(spark, root) + "/"
-    path = F.col("_metadata.file_path")
-    return reader.text(root).select(
-        F.when(path.startswith(base), F.expr(f"substring(_metadata.file_path, {len(base) + 1})"))
-         .otherwise(path).alias("object_key"),
-        F.col("_metadata.file_modification_time").alias("last_modified"),
-        F.col("value").alias("body"))
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        files, base = _open(root)
+        for batch in batches:
+            for key, _, modified in batch.itertuples(index=False):
+                if pattern is None or fnmatchcase(key.rsplit("/", 1)[-1], pattern):
+                    with files.open_input_stream(f"{base}/{key}", compression=None) as stream:
+                        body = stream.read().decode("utf-8", "replace")
+                    yield pd.DataFrame({"object_key": [key], "last_modified": [modified], "body": [body]})
+
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    entries = spark.createDataFrame([(below.strip("/"), True, None)], _ENTRIES)
+    for recursive in (False, False, True):
+        entries = entries.mapInPandas(_expand_folders(root, recursive), _ENTRIES).repartition(tasks, "object_key")
+    return entries.mapInPandas(read, _OBJECTS)

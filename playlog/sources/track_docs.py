@@ -54,6 +54,24 @@ def read_track_docs(docs: DataFrame) -> DataFrame:
     return out
 
 
+def named_documents(docs: DataFrame) -> DataFrame:
+    """``track_*`` objects with the requested id and fetch time that their names tell."""
+    key = F.col("object_key")
+    return track_doc_objects(docs).select(
+        key, id_from_object_name(key).alias("requested_id"),
+        parse_utc_stamp(F.regexp_extract(key, _STAMP_AFTER_ID, 1)).alias("fetched_at"), "last_modified", "body")
+
+
+def document_details(docs: DataFrame) -> DataFrame:
+    """What landed documents say of their tracks; NULLs where a body is not a JSON object."""
+    body = F.col("body")
+    parsed = docs.withColumn("doc", F.from_json(body, _DOC_WITH_CORRUPT, {"columnNameOfCorruptRecord": _CORRUPT}))
+    unreadable = F.coalesce(_doc_reason(body, F.col("doc")) == "document", F.lit(False))
+    doc = F.when(~unreadable, F.col("doc"))
+    return parsed.select("requested_id", "fetched_at", doc["id"].alias("track_id"), doc["name"].alias("name"),
+                         doc["popularity"].alias("popularity"), doc["album"]["release_date"].alias("album_release_date"))
+
+
 def list_landed_ids(docs: DataFrame) -> DataFrame:
     """Distinct track ids already fetched, from object names alone.
 

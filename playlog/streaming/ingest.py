@@ -6,6 +6,8 @@ appended to the target and rejects to the quarantine, each under a folder of
 the micro-batch id.  A micro-batch that is retried after a failure rewrites
 its own folder, and the checkpoint records which objects were handled, so
 every object reaches the target exactly once, late backfill objects included.
+An object landed again under the same key, as a repeated sync does, is known by
+its key and skipped; the handled keys are kept beside the checkpoint.
 Nothing is deduplicated here; the timeline absorbs repeats.
 """
 
@@ -22,11 +24,17 @@ from playlog.schemas import OBJECTS, RECENT_PLAYS
 BATCH = "micro_batch"
 
 
-def _write_micro_batch(target: str, quarantine: str):
+def _write_micro_batch(target: str, quarantine: str, handled: str):
+    keys = T.StructType([T.StructField("object_key", T.StringType()), T.StructField(BATCH, T.LongType())])
+
     def write(objects: DataFrame, batch_id: int) -> None:
-        classified = classify_recent_plays(objects).persist(StorageLevel.DISK_ONLY)
+        part = f"{BATCH}={batch_id}"
+        # This micro-batch's own keys are there already if a first attempt failed half-way.
+        objects.select("object_key").write.mode("overwrite").parquet(f"{handled}/{part}")
+        earlier = objects.sparkSession.read.schema(keys).parquet(handled).where(F.col(BATCH) < batch_id)
+        new = objects.join(earlier.select("object_key"), "object_key", "left_anti")
+        classified = classify_recent_plays(new).persist(StorageLevel.DISK_ONLY)
         try:
-            part = f"{BATCH}={batch_id}"
             (classified.where(F.col("reason").isNull()).select(*RECENT_COLUMNS)
                        .write.mode("overwrite").parquet(f"{target}/{part}"))
             (classified.where(F.col("reason").isNotNull()).select("object_key", "pos", "reason")
@@ -51,7 +59,7 @@ def ingest_plays_stream(spark: SparkSession, landing: str, target: str, quaranti
               .option("maxFileAge", "36500d")  # files copied in late with old times count too
               .option("maxFilesPerTrigger", objects_per_batch).parquet(landing))
     writer = (stream.select(*[f.name for f in OBJECTS.fields]).writeStream
-              .foreachBatch(_write_micro_batch(target, quarantine))
+              .foreachBatch(_write_micro_batch(target, quarantine, f"{checkpoint}-handled"))
               .option("checkpointLocation", checkpoint))
     if every:
         return writer.trigger(processingTime=every).start()

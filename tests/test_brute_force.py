@@ -64,7 +64,7 @@ def test_take_within_budget_matches_a_page_by_page_walk(spark):
     expected = Counter()
     cap = sync.CATCH_UP_BYTES
     for listener, items in per_listener.items():
-        items.sort(key=lambda x: -x[0])
+        items.sort(key=lambda x: (-x[0], x[2] is None, x[2]))
         pages = [items[i:i + 50] for i in range(0, len(items), 50)]
         before, kept = 0, []
         for page in pages:
@@ -72,9 +72,6 @@ def test_take_within_budget_matches_a_page_by_page_walk(spark):
                 break
             kept.extend(page)
             before += sum(i[1] for i in page)
-        if len(kept) < len(items):
-            cut = min(i[0] for i in kept)
-            kept = [i for i in items if i[0] >= cut]
         expected.update((listener, i[0], i[2]) for i in kept)
     got = Counter((r.listener_id, _utc_ms(r.played_at), r.track_id)
                   for r in feed.run_take_within_budget(spark, folder).collect())

@@ -1,7 +1,11 @@
 import json
+from collections import Counter
 from datetime import datetime, timezone
 
 from playlog.operators import cursor
+from playlog.operators.loads import load_recent_plays
+from playlog.plans import sync
+from playlog.sinks import read_landed_objects
 
 NOW = datetime(2025, 1, 17, 20, tzinfo=timezone.utc)
 FEED = ("listener_id bigint, played_at string, available_at timestamp, "
@@ -72,18 +76,34 @@ def test_take_within_budget_keeps_whole_pages(spark):
         assert got == newest, (cap, pages)
 
 
-def test_parallel_paging_equals_window_paging(spark, monkeypatch):
+def test_capped_syncs_drain_tied_plays_page_by_page(spark, tmp_path):
     early = datetime(2024, 1, 1)
-    rows = [(1, f"2024-03-01T10:{i // 60:02d}:{i % 60:02d}Z", early, f"t{i % 7}") for i in range(300)]
-    rows += [(1, "2024-03-01T10:04:00Z", early, "tie")] * 5 + [(2, "2024-03-01T11:00:00Z", early, "x")] * 120
-    items = cursor.feed_in_range(feed_rows(spark, rows),
-                                 cursors(spark, [(1, 0, None, None), (2, 0, None, None)]), NOW)
-
-    def taken():
-        got = cursor.take_within_budget(items, 3000, page_size=10).collect()
-        return sorted((r.listener_id, r.played_ms, r.track.id, r.page, r.bytes_before) for r in got)
-
-    by_window = taken()
-    monkeypatch.setattr(cursor, "WINDOW_PAGING_ROWS", 0)
-    assert taken() == by_window
-    assert len(by_window) < len(rows)
+    rows = [(1, f"2024-03-01T10:00:{i:02d}Z", early, f"t{i}") for i in range(12)]
+    rows += [(1, "2024-03-01T10:00:05Z", early, "tie")] * 35 + [(2, "2024-03-01T11:00:00Z", early, "x")] * 25
+    feed, state = feed_rows(spark, rows), cursors(spark, [(1, 0, None, None), (2, 0, None, None)])
+    landed = []
+    while True:
+        summary, state = sync.sync_recent_plays(feed, state, str(tmp_path / "landing"), str(tmp_path / "state"), NOW, max_bytes=1, page_size=10)
+        sizes = [r.n_items for r in summary.collect()]
+        if not sizes:
+            break
+        assert max(sizes) <= 10
+        landed += sizes
+    assert sum(landed) == len(rows)
+    zone = load_recent_plays(read_landed_objects(spark, str(tmp_path / "landing")))
+    assert Counter(r.track_id for r in zone.collect()) == Counter(r[3] for r in rows)
+    assert {r.listener_id: r.cursor_ms for r in state.collect()} == {1: ms("2024-03-01T10:00:11Z"), 2: ms("2024-03-01T11:00:00Z")}
+
+
+def test_restart_and_vanished_rows_end_a_drain(spark, tmp_path):
+    early = datetime(2024, 1, 1)
+    feed = feed_rows(spark, [(1, f"2024-03-01T10:00:{i:02d}Z", early, f"t{i}") for i in range(30)])
+    start = cursors(spark, [(1, 0, None, None)])
+    _, cut = sync.sync_recent_plays(feed, start, str(tmp_path / "a"), str(tmp_path / "s"), NOW, max_bytes=1, page_size=10)
+    assert cut.first().pending_cursor_ms == ms("2024-03-01T10:00:29Z") and cut.first().cursor_ms is None
+    newer = feed.unionByName(feed_rows(spark, [(1, "2024-03-02T10:00:00Z", early, "new")]))
+    summary, again = sync.sync_recent_plays(newer, cut, str(tmp_path / "b"), str(tmp_path / "s"), NOW, restart=True)
+    assert summary.first().n_items == 31
+    assert (again.first().cursor_ms, again.first().drain_until_ms) == (ms("2024-03-02T10:00:00Z"), None)
+    _, ended = sync.sync_recent_plays(feed.limit(0), cut, str(tmp_path / "c"), str(tmp_path / "s"), NOW)
+    assert (ended.first().cursor_ms, ended.first().drain_until_ms) == (ms("2024-03-01T10:00:29Z"), None)

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 
 import oracle
 from playlog.operators import loads, timeline
-from playlog.plans import enrichment, sync
+from playlog.operators.flatten import flatten_plays
+from playlog.plans import enrichment, refresh, sync
 from playlog.plans import timeline as timeline_plan
 from playlog.plans.common import SNAPSHOT_TIME, raw_inputs
 from playlog.schemas import OBJECTS
 from playlog.sinks import land_objects, read_landed_objects
+from playlog.streaming.feed import stream_feed_to_batches
 from playlog.streaming.ingest import ingest_plays_stream, read_ingested
 
 
@@ -114,10 +116,40 @@ def test_stream_ingest_handles_each_object_once(spark, tables, scratch):
     land_objects(objects.where(F.col("last_modified") >= split), zone)
     ingest_plays_stream(spark, zone, paths["target"], paths["quarantine"], paths["checkpoint"], 5)
     assert rows(read_ingested(spark, paths["target"])) == rows(loads.load_recent_plays(objects))
+    land_objects(objects, zone)  # the same objects under the same keys
+    ingest_plays_stream(spark, zone, paths["target"], paths["quarantine"], paths["checkpoint"], 5)
+    assert rows(read_ingested(spark, paths["target"])) == rows(loads.load_recent_plays(objects))
     rejected = spark.read.parquet(paths["quarantine"]).count()
     assert rejected == loads.reject_play_items(objects).count()
 
 
+def test_feed_stream_lands_every_arrival_once(spark, tables, scratch):
+    feed = tables["feed_items"]
+    source, landing = os.path.join(scratch, "source"), os.path.join(scratch, "landing")
+    split = F.lit("2024-07-01 00:00:00").cast("timestamp")
+    arrivals = [feed.where(F.col("available_at") < split), feed.where(F.col("available_at") >= split)]
+    for arrived in arrivals:
+        arrived.write.mode("append").parquet(source)
+        for _ in range(2):
+            stream_feed_to_batches(spark, source, feed.schema, landing, os.path.join(scratch, "checkpoint"))
+    once = loads.load_recent_plays(read_landed_objects(spark, landing)).count()
+    assert once == flatten_plays(feed).where("played_at IS NOT NULL AND artist_name IS NOT NULL").count()
+    stream_feed_to_batches(spark, source, feed.schema, landing, os.path.join(scratch, "new"))
+    assert loads.load_recent_plays(read_landed_objects(spark, landing)).count() == 2 * once
+
+
+def test_refresh_again_lands_nothing_and_gives_the_same_rows(spark, tables, scratch):
+    first = refresh.refresh_all_tables(tables, tables["sync_cursors"], scratch, SNAPSHOT_TIME)
+    before, missed = rows(first.plays), rows(first.missed)
+    objects = read_landed_objects(spark, os.path.join(scratch, "play_batches")).count()
+    docs = enrichment.read_landed_docs(spark, os.path.join(scratch, "track_docs")).count()
+    assert objects > 0 and docs > 0
+    again = refresh.refresh_all_tables(tables, first.cursors, scratch, SNAPSHOT_TIME)
+    assert rows(again.plays) == before and rows(again.missed) == missed
+    assert read_landed_objects(spark, os.path.join(scratch, "play_batches")).count() == objects
+    assert enrichment.read_landed_docs(spark, os.path.join(scratch, "track_docs")).count() == docs
+
+
 def test_enrichment_through_a_lookup_function(spark, tables, scratch):
     plays = timeline.build_timeline(loads.load_history(tables["export_files"]),
                                     loads.load_recent_plays(tables["play_batches"]))

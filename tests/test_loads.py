@@ -3,6 +3,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from playlog.plans.loads import load_from_folder
 from playlog.operators import loads
 from playlog.sources import list_landed_ids, read_history_export, read_play_batches
 from rawdata import batch_objects, envelope, export_files, item, track_doc, track_docs
@@ -152,6 +153,20 @@ def test_object_files_round_trip(spark, tmp_path):
     assert only_json == 1
 
 
+def test_load_from_folder_reads_every_name_as_written(spark, tmp_path):
+    names = ["plays/l7/_plays_1.json", "plays/l7/plays 2%20.json", "plays/l8/\u97f3\u697d.json", "plays/l8/plays.JSON"]
+    for n, name in enumerate(names):
+        path = tmp_path / "in" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(envelope(item("2024-03-01T10:00:00Z", tid=f"t{n}")))
+    (tmp_path / "in" / "history" / "l9").mkdir(parents=True)
+    (tmp_path / "in" / "history" / "l9" / "export.json").write_text('\n[{"ts": "2024-03-01T10:00:00Z", "skipped": true}]')
+    got = load_from_folder(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
+    assert sorted((r.source, r.file_name, r.listener_id, r.track_id or "", r.skipped) for r in got) == [
+        ("current", names[0], 7, "t0", None), ("current", names[1], 7, "t1", None), ("current", names[2], 8, "t2", None),
+        ("historical", "history/l9/export.json", 9, "", True)]
+
+
 def test_lookup_with_a_callable_keeps_misses_and_errors_pending(spark):
     from playlog.operators.tracks import lookup_with, split_lookups
 

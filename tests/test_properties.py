@@ -37,10 +37,8 @@ def test_timeline_is_one_row_per_instant_and_order_free(spark, hist, rec):
 
 
 @settings(max_examples=6, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 20)), min_size=1, max_size=60))
-def test_row_numbers_are_a_permutation_per_group(spark, rows):
-    df = spark.createDataFrame([(g, v, i) for i, (g, v) in enumerate(rows)], "g int, v int, i int")
-    got = row_numbers(df, "rn", by=["g"], order=[F.col("v"), F.col("i")], partitions=3).collect()
-    for g in {g for g, _ in rows}:
-        ranked = sorted((r.v, r.i, r.rn) for r in got if r.g == g)
-        assert [rn for _, _, rn in ranked] == list(range(1, len(ranked) + 1))
+@given(st.lists(st.integers(0, 20), min_size=1, max_size=60))
+def test_row_numbers_are_a_permutation(spark, values):
+    df = spark.createDataFrame(list(enumerate(values)), "i int, v int")
+    got = row_numbers(df, "rn", [F.col("v"), F.col("i")], partitions=3).collect()
+    assert [r.rn for r in sorted(got, key=lambda r: (r.v, r.i))] == list(range(1, len(values) + 1))

@@ -1,28 +1,14 @@
 import random
 
-import pandas as pd
 from pyspark.sql import functions as F
 
-from playlog.operators.ranking import row_numbers, running_sum
+from playlog.operators.ranking import row_numbers
 
 
-def test_row_numbers_match_brute_force_with_a_hot_group(spark):
+def test_row_numbers_match_brute_force_with_a_frequent_value(spark):
     rnd = random.Random(7)
-    rows = [(0 if rnd.random() < 0.4 else rnd.randint(1, 30), rnd.randint(0, 50), i) for i in range(3000)]
-    df = spark.createDataFrame(rows, "g int, v int, id int").repartition(5)
-    got = row_numbers(df, "rn", by=["g"], order=[F.col("v").desc(), F.col("id")], partitions=6)
-    pdf = pd.DataFrame(rows, columns=["g", "v", "id"]).sort_values(["g", "v", "id"], ascending=[True, False, True])
-    pdf["rn"] = pdf.groupby("g").cumcount() + 1
-    expected = {(r.g, r.id): r.rn for r in pdf.itertuples()}
-    assert {(r.g, r.id): r.rn for r in got.collect()} == expected
-
-
-def test_global_running_sum(spark):
-    rows = [(i, (i * 37) % 11) for i in range(500)]
-    df = spark.createDataFrame(rows, "id int, v int")
-    got = running_sum(df, "v", "total", order=[F.col("id")], partitions=4)
-    expected, acc = {}, 0
-    for i, v in rows:
-        acc += v
-        expected[i] = acc
-    assert {r.id: r.total for r in got.collect()} == expected
+    rows = [(0 if rnd.random() < 0.4 else rnd.randint(1, 30), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "v int, id int").repartition(5)
+    got = row_numbers(df, "rn", [F.col("v").desc(), F.col("id")], partitions=6)
+    expected = {row: n for n, row in enumerate(sorted(rows, key=lambda r: (-r[0], r[1])), 1)}
+    assert {(r.v, r.id): r.rn for r in got.collect()} == expected

@@ -19,6 +19,9 @@ CASES = {
     "lookup_priority": (timeline.run_lookup_priority, R.LOOKUP_PRIORITY_SQL),
     "daily_play_counts": (timeline.run_daily_play_counts, R.DAILY_PLAY_COUNTS_SQL),
     "listening_sessions": (timeline.run_listening_sessions, R.LISTENING_SESSIONS_SQL),
+    "track_dimension_history": (loads.run_track_dimension_history, R.TRACK_DIMENSION_HISTORY_SQL),
+    "plays_without_doubles": (timeline.run_plays_without_doubles, R.PLAYS_WITHOUT_DOUBLES_SQL),
+    "yearly_artist_chart": (timeline.run_yearly_artist_chart, R.YEARLY_ARTIST_CHART_SQL),
     "timeline_with_tracks": (timeline.run_timeline_with_tracks, R.TIMELINE_WITH_TRACKS_SQL),
     "load_recent_plays": (loads.run_load_recent_plays, R.LOAD_RECENT_PLAYS_SQL),
     "load_history": (loads.run_load_history, R.LOAD_HISTORY_SQL),
