@@ -17,6 +17,7 @@ for documents that it cannot tell apart.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -172,16 +173,25 @@ def tree_links(tokens: list[np.ndarray], sizes: list[int], beyond: list[int], la
     return links
 
 
-def _open_cells(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """Members of groups that hold documents not known to be joined: cell, doc_id, label."""
+def _open_cells(shared: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """Members of groups that hold documents not known to be joined: cell, doc_id, label.
+
+    The pivot of a group has been compared with every member, so it stays out.  Others
+    only meet where their set sizes allow a link: in a size class or the one next to it.
+    """
     labels = links.groupBy("a").agg(F.min("b").alias("label"))
-    members = stored(shared.filter("members > 2").join(labels, F.col("doc_id") == F.col("a"), "left").select(
-        "key", "doc_id", "members", F.coalesce("label", "doc_id").alias("label")), "similar-members")
+    others = stored(shared.filter("members > 2 AND doc_id <> pivot.doc_id").join(labels, F.col("doc_id") == F.col("a"), "left").select(
+        "key", "doc_id", "n", F.coalesce("label", "doc_id").alias("label")), "similar-members")
+    # A little wider than the greatest ratio of linked sizes, so that rounding parts no pair.
+    width = -math.log(percent / 100) * (1 + 1e-9) or 1.0
+    size_class = F.floor(F.log("n") / width)
+    members = (others.select("key", "doc_id", "label", F.explode(F.array(size_class, size_class + 1)).alias("size_class"))
+               .select(F.xxhash64("key", "size_class").alias("key"), "doc_id", "label"))
     open_groups = members.groupBy("key").agg(
-        F.min("label").alias("low"), F.max("label").alias("high"), F.first("members").alias("members"),
+        F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("members"),
         F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who")).filter("low < high")
     # Groups of the same documents need one join only.
-    one_each = stored(open_groups.groupBy("members", "who").agg(F.min("key").alias("key")).select("key"), "similar-groups")
+    one_each = stored(open_groups.groupBy("members", "who").agg(F.min("key").alias("key")).select("key", "members"), "similar-groups")
     return _blocks(members.join(one_each, "key"))
 
 
@@ -236,7 +246,7 @@ def similar_links(docs: DataFrame, keys: DataFrame, words: int, percent: int) ->
 
     # Only keys that some other document has can be common.  One row per cell lets Python take many cells at a time.
     profiles = stored(shared.groupBy("doc_id").agg(F.first("n").alias("n"), F.collect_list("key").alias("keys")), "similar-profiles")
-    cells = _open_cells(shared, links).join(profiles, "doc_id").groupBy("cell").agg(*[F.collect_list(c).alias(c) for c in ("doc_id", "label", "n", "keys")])
+    cells = _open_cells(shared, links, percent).join(profiles, "doc_id").groupBy("cell").agg(*[F.collect_list(c).alias(c) for c in ("doc_id", "label", "n", "keys")])
     left = stored(cells.mapInPandas(unclear, "doc_id bigint, with bigint, label bigint").distinct(), "similar-unclear")
     # Documents that may be similar come together once, whatever number of cells they met in.
     clusters = stored(connect(left.select(F.col("doc_id").alias("a"), F.col("with").alias("b"))), "similar-clusters")
