@@ -19,8 +19,14 @@ from playlog.llm.mixing import mix_sources
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without text in a language, such as numbers or symbols alone; correct ``lang``."""
-    found = identify_language(docs, *learn_languages(docs.select("doc_id", "text", "lang")))
+    """Drop documents without letters, such as numbers or symbols alone; correct ``lang``.
+
+    Without a single labelled document there is nothing to learn from, and ``lang`` stays as it is.
+    """
+    languages, log_probabilities = learn_languages(docs.select("doc_id", "text", "lang").filter(F.col("lang") != UNKNOWN))
+    if not languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, languages, log_probabilities)
     return found.filter(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from playlog.llm import bpe, jaccard, language, licenses, line_dedup, mixing, personal_data, quality, substring_dedup, top_products
 
 SPACE = r"[^\x20\x09-\x0D]+"
@@ -153,3 +154,10 @@ def test_language_of_unseen_documents(spark, odd_docs):
     assert language.identify_language(df.filter("doc_id >= 50"), *model).filter("lang = lang_pred").count() == 50
     nothing = language.identify_language(odd_docs.filter(F.col("doc_id") < 4), *model).collect()
     assert {(r["lang_pred"], r["score"]) for r in nothing} == {("und", 0.0)}
+
+
+def test_unlabelled_documents_stay(odd_docs):
+    for label in (None, "und"):
+        docs = odd_docs.withColumn("lang", F.lit(label).cast("string"))
+        kept = by_id(corpus_pipeline.keep_known_languages(docs.sparkSession, docs, ""))
+        assert sorted(kept) == list(range(4, 13)) and {r["lang"] for r in kept.values()} == {label}
