@@ -4,6 +4,7 @@ Texts are cut into chunks where a gear rolling hash of the last bytes hits a
 pattern.  Cuts depend on the bytes around them alone, so a passage is cut the same
 way wherever it stands and whatever was inserted before it.  Each pair of
 neighbouring chunks is compared by digest; runs of repeated pairs make a passage.
+A text that is never cut is compared as a whole, so that exact copies always meet.
 """
 
 from __future__ import annotations
@@ -49,19 +50,21 @@ def cut_points(data: bytes) -> np.ndarray:
     return found if len(found) and found[-1] == len(data) else np.append(found, len(data))
 
 
-def _chunk_pairs(data: bytes) -> tuple[list[int], list[int], np.ndarray]:
-    """Starts, ends and digests of all pairs of neighbouring chunks; data of one chunk has none."""
+def _chunk_pairs(data: bytes, min_passage: int) -> tuple[list[int], list[int], np.ndarray]:
+    """Starts, ends and digests of all pairs of neighbouring chunks; a single chunk counts as a pair if long enough."""
     cuts = [0, *cut_points(data).tolist()]
     starts, ends = cuts[:-2], cuts[2:]
+    if not starts and len(data) >= max(min_passage, 1):
+        starts, ends = [0], [len(data)]
     digests = np.fromiter((xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts, ends)), np.uint64, len(starts))
     return starts, ends, digests.view(np.int64)
 
 
-def chunk_pairs(docs: DataFrame) -> DataFrame:
+def chunk_pairs(docs: DataFrame, min_passage: int = MIN_PASSAGE) -> DataFrame:
     """Rows of (digest, doc_id, start, end), in bytes of the UTF-8 text."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [_chunk_pairs((text or "").encode("utf-8", "surrogatepass")) for text in batch["text"]]
+            found = [_chunk_pairs((text or "").encode("utf-8", "surrogatepass"), min_passage) for text in batch["text"]]
             yield pd.DataFrame({
                 "digest": np.concatenate([d for _, _, d in found]), "doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(s) for s, _, _ in found]),
                 "start": [x for s, _, _ in found for x in s], "end": [x for _, e, _ in found for x in e]})
@@ -103,7 +106,7 @@ def dedup_passages(docs: DataFrame, min_passage: int = MIN_PASSAGE) -> DataFrame
     rows with a null doc_id.  Rows that repeat a doc_id count as one document read twice.
     """
     docs = docs.select("doc_id", "text")
-    pairs = chunk_pairs(docs)
+    pairs = chunk_pairs(docs, min_passage)
     repeated = stored(pairs.groupBy("digest").agg(F.count("*").alias("n"), F.min("doc_id").alias("owner")).filter("n > 1").select("digest", "owner"), "repeated-chunks")
     spans = (pairs.join(repeated, "digest").groupBy("doc_id")
              .agg(F.collect_set(F.struct("start", "end", "digest", (F.col("doc_id") == F.col("owner")).alias("owned"))).alias("spans")))

@@ -131,6 +131,16 @@ def test_shared_passages_are_found_and_cut_once(spark):
     assert got[0]["removed_bytes"] == 0 and min(got[1]["removed_bytes"], got[2]["removed_bytes"]) > len(passage) / 2
 
 
+def test_exact_copies_of_uncut_texts_meet(spark):
+    draw = random.Random(8)
+    drawn = ["".join(draw.choices("abcdefgh ", k=90)) for _ in range(400)]
+    uncut = [text for text in [*drawn, "ab" * 500] if len(substring_dedup.cut_points(text.encode())) == 1]
+    assert len(uncut) > 5
+    rows = list(enumerate([*uncut, *uncut, "short", "short", "", ""]))
+    got = by_id(substring_dedup.dedup_passages(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: r["text"] for i, r in got.items()} == {i: uncut[i] if i < len(uncut) else "" for i in range(2 * len(uncut))}
+
+
 def test_license_statements(odd_docs):
     assert [(r["doc_id"], r["license"]) for r in licenses.scan_licenses(odd_docs).collect()] == [(12, "MIT")]
 
