@@ -164,12 +164,43 @@ def learn_spans(spark: SparkSession) -> tuple[GBTClassificationModel, dict[str,
     return model, thresholds
 
 
+def best_apart(spans: Column) -> Column:
+    """Added spans that stay, from spans of (start, kind_no, end, score) sorted by start; plain ones have a score above 1.
+
+    The best come first, ties by kind and start, and each stays unless it overlaps one that did.
+    """
+    span_type = "array<struct<start:int,kind_no:int,end:int,score:double>>"
+    none, no_blocks = F.array().cast(span_type), F.array().cast(f"array<{span_type}>")
+
+    def settle(group: Column) -> Column:
+        ranked = F.array_sort(F.transform(group, lambda s: F.struct((-s["score"]).alias("rank"), s["kind_no"].alias("kind_no"), s["start"].alias("start"), s.alias("span"))))
+        free = lambda kept, s: (s["score"] > 1) | ~F.exists(kept, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
+        kept = F.aggregate(F.transform(ranked, lambda r: r["span"]), none, lambda kept, s: F.when(free(kept, s), F.concat(kept, F.array(s))).otherwise(kept))
+        return F.sort_array(F.filter(kept, lambda s: s["score"] <= 1))
+
+    def step(state: Column, s: Column) -> Column:
+        joins = s["start"] < state["end"]
+        return F.struct(F.when(joins, F.greatest(state["end"], s["end"])).otherwise(s["end"]).alias("end"),
+                        F.when(joins, F.concat(state["group"], F.array(s))).otherwise(F.array(s)).alias("group"),
+                        F.when(joins, state["kept"]).otherwise(F.concat(state["kept"], settle(state["group"]))).alias("kept"))
+
+    def step_block(state: Column, block: Column) -> Column:
+        done = F.aggregate(block, F.struct(state["end"].alias("end"), state["group"].alias("group"), none.alias("kept")), step)
+        return bind(done, lambda d: F.struct(d["end"].alias("end"), d["group"].alias("group"), F.concat(state["blocks"], F.array(d["kept"])).alias("blocks")))
+
+    # Only spans of one group, a chain of overlaps, can drop each other.
+    blocks = bind(spans, lambda spans: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(spans) / BLOCK_MATCHES).cast("int")), lambda b: F.slice(spans, b * BLOCK_MATCHES + 1, BLOCK_MATCHES)))
+    return F.aggregate(blocks, F.struct(F.lit(0).alias("end"), none.alias("group"), no_blocks.alias("blocks")), step_block,
+                       lambda s: F.concat(F.flatten(s["blocks"]), settle(s["group"])))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Spans of personal data in each whole text: doc_id, ``plain`` and ``added``.
 
     Both are arrays of (start, kind_no, end), in characters with the end exclusive, sorted,
     and ``kind_no`` counts :data:`KINDS` from 0.  An added span that overlaps a plain one,
-    or a better added neighbour, is dropped.  A null text has no spans.  Repeated rows are
+    or a better added one that stays, is dropped.  A null text has no spans.  Repeated rows are
     alike; rows with a null doc_id get plain spans only.
     """
     text = empty_if_null(F.col("text"))
@@ -193,12 +224,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     accepted = (scored.withColumn("score", vector_to_array("probability")[1]).filter(F.col("score") >= limit).groupBy("doc_id")
                 .agg(F.collect_set(F.struct("start", kind_no.alias("kind_no"), "end", "score")).alias("accepted")))
 
-    def best(spans: Column) -> Column:
-        clash = lambda x, y: F.coalesce((x["start"] < y["end"]) & (y["start"] < x["end"]) & (x["score"] <= y["score"]), F.lit(False))
-        return F.filter(spans, lambda x, i: (x["score"] <= 1) & ~clash(x, F.get(spans, i - 1)) & ~clash(x, F.get(spans, i + 1)))
-
     sure = F.transform("plain", lambda s: F.struct(s["start"].alias("start"), s["kind_no"].alias("kind_no"), s["end"].alias("end"), F.lit(2.0).alias("score")))
-    added = F.transform(bind(F.sort_array(F.concat(sure, "accepted")), best), lambda s: F.struct(s["start"].alias("start"), s["kind_no"].alias("kind_no"), s["end"].alias("end")))
+    added = F.transform(best_apart(F.sort_array(F.concat(sure, "accepted"))), lambda s: F.struct(s["start"].alias("start"), s["kind_no"].alias("kind_no"), s["end"].alias("end")))
     return found.join(accepted, "doc_id", "left").select("doc_id", "plain", F.coalesce(added, none).alias("added"))
 
 

@@ -121,6 +121,22 @@ def test_plain_spans_equal_a_plain_search(spark):
         assert [tuple(s) for s in got[i]["plain"]] == sorted(expected), text
 
 
+def test_one_of_overlapping_spans_stays(spark):
+    draw = random.Random(9)
+    rows = {0: [(0, 2, 19, 0.9), (0, 3, 19, 0.9)], 1: [(0, 0, 5, 0.7), (4, 1, 9, 0.8), (8, 2, 12, 0.9)], 2: [(0, 3, 9, 2.0), (3, 2, 12, 0.9), (10, 1, 14, 0.6)], 3: None, 4: []}
+    for i in range(5, 60):
+        starts = [draw.randrange(2000 if i % 2 else 60) for _ in range(draw.choice([5, 40, 300]) if i % 2 else 12)]
+        rows[i] = sorted({(a, draw.randrange(4), a + draw.randint(1, 12), draw.choice([0.6, 0.8, 0.9, 2.0])) for a in starts})
+    df = spark.createDataFrame(list(rows.items()), "doc_id long, spans array<struct<start:int,kind_no:int,end:int,score:double>>")
+    got = by_id(df.select("doc_id", personal_data.best_apart(F.col("spans")).alias("kept")))
+    for i, spans in rows.items():
+        kept = []
+        for s in sorted(spans or [], key=lambda s: (-s[3], s[1], s[0])):
+            if s[3] > 1 or not any(k[0] < s[2] and s[0] < k[2] for k in kept):
+                kept.append(s)
+        assert [tuple(s) for s in got[i]["kept"] or []] == sorted(s for s in kept if s[3] <= 1)
+
+
 def test_shared_passages_are_found_and_cut_once(spark):
     draw = random.Random(3)
     words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(2, 9))) for _ in range(20000)]
