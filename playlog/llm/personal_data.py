@@ -29,13 +29,16 @@ PLAIN = {
 #: Forms that may be personal data: spelled-out mail addresses, IPv6, dotted cards, national phone numbers.
 PROPOSED = {
     "email": r"[A-Za-z0-9._%+-](?<![A-Za-z0-9._%+-]{2})[A-Za-z0-9._%+-]{0,63}+\x20?[\[(]at[\])]\x20?[A-Za-z0-9-]++(?:(?:\.|\x20?[\[(]dot[\])]\x20?)[A-Za-z0-9-]++)++",
-    "ip": r"[0-9A-Fa-f](?<![0-9A-Za-z:]{2})[0-9A-Fa-f]{0,3}+(?::[0-9A-Fa-f]{1,4}){3,7}(?![0-9A-Za-z:])",
+    "ip": (r"(?:[0-9A-Fa-f](?<![0-9A-Za-z:]{2})[0-9A-Fa-f]{0,3}+(?:(?::[0-9A-Fa-f]{1,4}){3,7}"
+           # One :: stands for the groups left out, so at most seven others are written.
+           r"|(?!(?:::?[0-9A-Fa-f]++){7})(?::[0-9A-Fa-f]{1,4}){0,6}::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?)"
+           r"|:(?<![0-9A-Za-z:]{2}):[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})(?![0-9A-Za-z:])"),
     "card": r"[0-9](?<![0-9./_][0-9])[0-9]{3}(?:[./_][0-9]{4,6}){2,3}(?![0-9./_])",
     "phone": r"(?:\([0-9]{2,4}\)|[0-9](?<![0-9+(][0-9])[0-9]{1,3})(?:[\x20./-][0-9]{2,5}){2,4}(?![0-9])",
 }
 #: A quick look that tells whether a kind can occur at all.
 HINTS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": r"\+"}
-PROPOSED_HINTS = {"email": r"[\[(]at[\])]", "ip": "[0-9A-Fa-f]:[0-9A-Fa-f]", "card": "[0-9]", "phone": "[0-9]"}
+PROPOSED_HINTS = {"email": r"[\[(]at[\])]", "ip": "[0-9A-Fa-f]:[0-9A-Fa-f]|::", "card": "[0-9]", "phone": "[0-9]"}
 
 #: Matches that are placed in the text at a time.
 BLOCK_MATCHES = 128
@@ -45,14 +48,14 @@ EXAMPLES = 3000
 #: Formats of personal data, by kind.
 TRUE_FORMATS = {
     "email": ["????? [at] ????? [dot] com", "???.????(at)?????.org", "?????[at]????.net"],
-    "ip": ["20##:db8:#:#:#:#:#:#", "fe80:#:#:#:##:###:##:#"],
+    "ip": ["20##:db8:#:#:#:#:#:#", "fe80:#:#:#:##:###:##:#", "20##:db8::#", "fe80::#ff:fe##:####:###a", "2a##:####:####:##b::###e", "::#", "20##:db8:#::"],
     "card": ["4###.####.####.####", "5###_####_####_####", "4###/####/####/####"],
     "phone": ["(###) ###-####", "### ### ####", "0## ### ## ##", "###-###-####", "00## ### #######"],
 }
 #: Formats of other things that the loose patterns match too.
 FALSE_FORMATS = {
     "email": ["? (at) ?.?"],
-    "ip": ["##:##:##:##", "1:2:3:4"],
+    "ip": ["##:##:##:##", "1:2:3:4", "a::b", "##::##"],
     "card": ["20##.####.####", "####/####/####"],
     "phone": ["20##-##-##", "##.##.20##", "## ## ##", "### ### ### ###", "##/##/####", "1.#.##.#", "#### #### ####"],
 }

@@ -121,6 +121,14 @@ def test_plain_spans_equal_a_plain_search(spark):
         assert [tuple(s) for s in got[i]["plain"]] == sorted(expected), text
 
 
+def test_shortened_ipv6_addresses(spark):
+    # Made-up texts.
+    found = ["2001:db8::1", "fe80::1ff:fe23:4567:890a", "::1", "2001:db8:1:2:3:4:5:6"]
+    texts = [f"host {x} up" for x in found] + ["std::cout << a::b", "1:2:3:4:5:6:7::8:9", "at 12::30 then"]
+    got = by_id(personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [[texts[i][s["start"]:s["end"]] for s in got[i]["added"]] for i in range(len(texts))] == [*([x] for x in found), [], [], []]
+
+
 def test_one_of_overlapping_spans_stays(spark):
     draw = random.Random(9)
     rows = {0: [(0, 2, 19, 0.9), (0, 3, 19, 0.9)], 1: [(0, 0, 5, 0.7), (4, 1, 9, 0.8), (8, 2, 12, 0.9)], 2: [(0, 3, 9, 2.0), (3, 2, 12, 0.9), (10, 1, 14, 0.6)], 3: None, 4: []}
