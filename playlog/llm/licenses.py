@@ -1,7 +1,8 @@
 """Find license statements in texts.
 
 MinHash bands over short overlapping windows of words retrieve license templates; a
-match then needs nearly all word shingles of the template close to the window.  Every
+match then needs nearly all word shingles of the template close to the window, and
+all of them if the template names a version, which may differ in its last word alone.  Every
 band is one minimum, so a window of eight words that holds a five-word statement
 (half of its shingles) finds it with a probability of 1 - 0.5**8, above 99.6 %, and
 longer statements fill windows of their own.
@@ -33,12 +34,64 @@ TEMPLATES = [
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
     ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0"),
     ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0"),
+    ("MIT", "Distributed under the MIT License"),
+    ("MIT", "under the terms of the MIT License"),
+    ("MIT", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software"),
+    ("Apache-2.0", "under the terms of the Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products"),
+    ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("MPL-1.1", "subject to the Mozilla Public License Version 1.1"),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
+    ("CC0-1.0", "Creative Commons CC0 1.0 Universal"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    ("CC0-1.0", "CC0 1.0 Universal (CC0 1.0) Public Domain Dedication"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
 ]
+
+#: GNU licenses: identifier, name, version and the date in the title of the license text.
+GNU_LICENSES = [
+    ("GPL-1.0", "GNU General Public License", "1", "February 1989"),
+    ("GPL-2.0", "GNU General Public License", "2", "June 1991"),
+    ("GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL-2.0", "GNU Library General Public License", "2", "June 1991"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
+]
+#: Their usual notices, and the title that opens the license text.
+GNU_NOTICES = [
+    "{name} as published by the Free Software Foundation, either version {version}",
+    "{name} as published by the Free Software Foundation, version {version}",
+    "{name} version {version} as published by the Free Software Foundation",
+    "under the terms of the {name}, version {version}",
+    "under the terms of version {version} of the {name}",
+    "licensed under the {name}, version {version}",
+    "licensed under the {name} v{version}",
+    "{name} Version {version}, {date}",
+]
+TEMPLATES += [(license, notice.format(name=name, version=version, date=date)) for license, name, version, date in GNU_LICENSES for notice in GNU_NOTICES]
+
+#: Creative Commons licenses, with the spellings of their names over the versions.
+CC_NAMES = {
+    "BY": ["Attribution"],
+    "BY-SA": ["Attribution-ShareAlike", "Attribution-Share Alike"],
+    "BY-NC": ["Attribution-NonCommercial", "Attribution-Non-Commercial"],
+    "BY-ND": ["Attribution-NoDerivatives", "Attribution-NoDerivs", "Attribution-No Derivative Works"],
+    "BY-NC-SA": ["Attribution-NonCommercial-ShareAlike", "Attribution-NonCommercial-Share Alike"],
+    "BY-NC-ND": ["Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs", "Attribution-NonCommercial-No Derivative Works"],
+}
+CC_VERSIONS = ["1.0", "2.0", "2.5", "3.0", "4.0"]
+TEMPLATES += [(f"CC-{code}-{version}", text) for code, names in CC_NAMES.items() for version in CC_VERSIONS
+              for text in [f"Licensed under CC {code} {version}", *(f"Creative Commons {name} {version}" for name in names),
+                           *(f"Creative Commons {name} License {version}" for name in names)]]
+TEMPLATES = list(dict.fromkeys(TEMPLATES))
 #: Words in a shingle, shingles in a window, and shingles from one window to the next.
 SHINGLE_WORDS, WINDOW, STEP = 3, 6, 4
 #: Masks of the bands: xor with each gives the shingle digests another order.
 BANDS = [k << 61 for k in range(-4, 4)]
-#: Share of a template's shingles that a match must hold.
+#: Share of a template's shingles that a match must hold; one that names a version must match whole.
 MIN_CONTAINMENT = 0.9
 
 
@@ -87,8 +140,9 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES)
     found = docs.select("doc_id", F.inline(bind(_shingles(empty_if_null(F.col("text"))), hits)))
     # The templates are a short constant list, so sending them to every task is safe.
     pairs = found.join(F.broadcast(table), F.arrays_overlap(found["minima"], table["minima"]))
+    least = F.when(F.col("text").rlike("[0-9]"), 1.0).otherwise(MIN_CONTAINMENT)
     share = F.size(F.array_intersect("near", "template")) / F.size(F.array_distinct("template"))
-    return (pairs.select("doc_id", "license", "word", share.alias("containment")).filter(F.col("containment") >= MIN_CONTAINMENT)
+    return (pairs.select("doc_id", "license", "word", share.alias("containment"), least.alias("least")).filter("containment >= least")
             .groupBy("doc_id", "license").agg(F.max(F.struct("containment", (-F.col("word")).alias("before"))).alias("best"))
             .select("doc_id", "license", (-F.col("best.before")).alias("word"), "best.containment"))
 

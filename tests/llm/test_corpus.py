@@ -169,6 +169,17 @@ def test_license_statements(odd_docs):
     assert [(r["doc_id"], r["license"]) for r in licenses.scan_licenses(odd_docs).collect()] == [(12, "MIT")]
 
 
+def test_standard_license_notices(spark):
+    gnu = "it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or later"
+    texts = [("GPL-3.0", gnu.format("", "3")), ("GPL-2.0", gnu.format("", "2")), ("LGPL-2.1", gnu.format("Lesser ", "2.1")), ("LGPL-3.0", gnu.format("Lesser ", "3")),
+             ("AGPL-3.0", gnu.format("Affero ", "3")), ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+             ("CC-BY-SA-3.0", "licensed under the Creative Commons Attribution-ShareAlike 3.0 Unported License"), ("CC-BY-NC-2.5", "Licensed under CC BY-NC 2.5."),
+             ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE\n Version 2, June 1991\n Copyright (C)"), (None, "the general public has a license to publish software")]
+    rows = [(i, f"some words before it stand here {text} and more words follow") for i, (_, text) in enumerate(texts)]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r["doc_id"], r["license"]) for r in got.collect()) == [(i, name) for i, (name, _) in enumerate(texts) if name]
+
+
 def test_top_products_equal_all_products(spark):
     draw = random.Random(1)
     vectors = {i: [draw.randint(-9, 9) * (1 + i % 3) for _ in range(6)] for i in range(300)}
