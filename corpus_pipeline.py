@@ -37,9 +37,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near copies."""
+    """Keep one document, the one with the smallest id, of each group of near copies.
+
+    Rows with a null doc_id belong to no group and stay.  Of rows that repeat both doc_id and text one stays.
+    """
     firsts = stored(group_similar(docs).filter("doc_id = component_id").select("doc_id").distinct(), "firsts")
-    return docs.join(firsts, "doc_id", "left_semi").select(*docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    kept = docs.join(firsts, "doc_id", "left_semi").groupBy("doc_id", "text").agg(F.min(F.struct(*others)).alias("others"))
+    return kept.select("doc_id", "text", "others.*").select(*docs.columns).unionByName(docs.filter("doc_id IS NULL"))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

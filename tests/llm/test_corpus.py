@@ -206,3 +206,10 @@ def test_unlabelled_documents_stay(odd_docs):
         docs = odd_docs.withColumn("lang", F.lit(label).cast("string"))
         kept = by_id(corpus_pipeline.keep_known_languages(docs.sparkSession, docs, ""))
         assert sorted(kept) == list(range(4, 13)) and {r["lang"] for r in kept.values()} == {label}
+
+
+def test_near_copies_keep_rows_without_id_and_one_of_repeated_rows(odd_docs):
+    rows = odd_docs.filter("doc_id IN (0, 4, 5, 11)")
+    docs = rows.union(rows).union(rows.withColumn("doc_id", F.lit(None).cast("long")))
+    kept = corpus_pipeline.keep_one_of_similar(docs.sparkSession, docs, "").collect()
+    assert sorted(-1 if r["doc_id"] is None else r["doc_id"] for r in kept) == [-1, -1, -1, -1, 0, 4, 11]
