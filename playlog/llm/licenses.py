@@ -89,8 +89,8 @@ TEMPLATES += [(f"CC-{code}-{version}", text) for code, names in CC_NAMES.items()
 TEMPLATES = list(dict.fromkeys(TEMPLATES))
 #: Words in a shingle, shingles in a window, and shingles from one window to the next.
 SHINGLE_WORDS, WINDOW, STEP = 3, 6, 4
-#: Masks of the bands: xor with each gives the shingle digests another order.
-BANDS = [k << 61 for k in range(-4, 4)]
+#: Seeds of the bands: hashing the shingle digests with each gives them an order of its own.
+BANDS = range(8)
 #: Share of a template's shingles that a match must hold; one that names a version must match whole.
 MIN_CONTAINMENT = 0.9
 
@@ -105,8 +105,8 @@ def _shingles(text: Column) -> Column:
 
 def _minima(window: Column) -> Column:
     """The least digest of a window in the order of each band."""
-    def least(mask: int) -> Column:
-        return F.array_min(F.transform(window, lambda x: x.bitwiseXOR(F.lit(mask))))
+    def least(seed: int) -> Column:
+        return F.array_min(F.transform(window, lambda x: F.xxhash64(x, F.lit(seed))))
     return F.array(*map(least, BANDS))
 
 

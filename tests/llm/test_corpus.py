@@ -169,6 +169,12 @@ def test_license_statements(odd_docs):
     assert [(r["doc_id"], r["license"]) for r in licenses.scan_licenses(odd_docs).collect()] == [(12, "MIT")]
 
 
+def test_bands_find_half_a_window_as_often_as_independent_ones(spark):
+    window = F.array(*[F.xxhash64("id", F.lit(k)) for k in range(6)])
+    missed = spark.range(40000).select(window.alias("w")).filter(~F.arrays_overlap(licenses._minima(F.col("w")), licenses._minima(F.slice("w", 1, 3))))
+    assert missed.count() < 40000 * (0.5 ** 8 + 0.001)
+
+
 def test_standard_license_notices(spark):
     gnu = "it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or later"
     texts = [("GPL-3.0", gnu.format("", "3")), ("GPL-2.0", gnu.format("", "2")), ("LGPL-2.1", gnu.format("Lesser ", "2.1")), ("LGPL-3.0", gnu.format("Lesser ", "3")),
