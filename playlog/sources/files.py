@@ -14,8 +14,12 @@ _ENTRIES = "object_key string, is_folder boolean, last_modified timestamp"
 _OBJECTS = "object_key string, last_modified timestamp, body string"
 
 
-def _open(root: str) -> tuple[FileSystem, str]:
-    root = re.sub(r"^file:/+", "/", root)
+def open_folder(root: str) -> tuple[FileSystem, str]:
+    """The file system that tasks reach ``root`` through, and the path of ``root`` there.
+
+    Hadoop's names for S3 work too; credentials come from the environment of the executors.
+    """
+    root = re.sub(r"^s3[an]://", "s3://", re.sub(r"^file:/+", "/", root))
     files, base = FileSystem.from_uri(root) if "://" in root else (LocalFileSystem(), root)
     return files, base.rstrip("/")
 
@@ -23,7 +27,7 @@ def _open(root: str) -> tuple[FileSystem, str]:
 def _expand_folders(root: str, recursive: bool):
     """Replace each folder row by what it holds; file rows stay."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        files, base = _open(root)
+        files, base = open_folder(root)
         for batch in batches:
             yield batch[~batch["is_folder"]]
             for folder in batch.loc[batch["is_folder"], "object_key"]:
@@ -45,7 +49,7 @@ def read_object_files(spark: SparkSession, root: str, pattern: str | None = None
     body is read.  A missing folder holds no files.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        files, base = _open(root)
+        files, base = open_folder(root)
         for batch in batches:
             for key, _, modified in batch.itertuples(index=False):
                 if pattern is None or fnmatchcase(key.rsplit("/", 1)[-1], pattern):
