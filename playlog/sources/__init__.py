@@ -13,11 +13,11 @@ from playlog.sources.history_export import (
 from playlog.sources.track_docs import (
     document_details, list_landed_ids, named_documents, read_track_docs, track_doc_objects,
 )
-from playlog.sources.tables import read_table, read_tables
+from playlog.sources.tables import read_or_empty, read_table, read_tables
 from playlog.sources.files import read_object_files
 
 __all__ = [
     "document_details", "history_export_files", "list_landed_ids", "named_documents", "parse_history_files", "play_batch_objects",
-    "read_history_export", "read_object_files", "read_play_batches", "read_table", "read_tables",
+    "read_history_export", "read_object_files", "read_or_empty", "read_play_batches", "read_table", "read_tables",
     "read_track_docs", "track_doc_objects",
 ]

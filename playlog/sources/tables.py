@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 #: Raw input tables of the pipeline.
 RAW_TABLES = ("feed_items", "play_batches", "export_files", "track_docs",
@@ -13,6 +15,16 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str, **options) -> DataFrame:
+    """The Parquet files below ``path``, or no rows if nothing was ever written there."""
+    try:
+        return spark.read.schema(schema).options(**options).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_tables(spark: SparkSession, folder: str, names=RAW_TABLES) -> dict[str, DataFrame]:
     """``{name: DataFrame}`` for the ``<folder>/<name>.parquet`` tables."""
     base = folder.rstrip("/")

@@ -1,14 +1,16 @@
 """Resumable streaming ingest of landed play batch objects into the recent-plays table.
 
-The landing zone is read as a file stream, oldest objects first.  Each
+The landings of a zone are read as a file stream, oldest first.  Each
 micro-batch is classified exactly as the batch load does it; loaded rows are
 appended to the target and rejects to the quarantine, each under a folder of
 the micro-batch id.  A micro-batch that is retried after a failure rewrites
-its own folder, and the checkpoint records which objects were handled, so
+its own folder, and the checkpoint records which files were handled, so
 every object reaches the target exactly once, late backfill objects included.
 An object landed again under the same key, as a repeated sync does, is known by
-its key and skipped; the handled keys are kept beside the checkpoint.
-Nothing is deduplicated here; the timeline absorbs repeats.
+its key and skipped.  The keys are the stream's state, kept by Spark in the
+checkpoint, so a micro-batch only touches the keys that it brings.  Merging the
+zone's objects adds no landing, so it adds nothing here either.
+Nothing else is deduplicated here; the timeline absorbs repeats.
 """
 
 from __future__ import annotations
@@ -16,24 +18,18 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from playlog.operators.loads import RECENT_COLUMNS, classify_recent_plays
 from playlog.schemas import OBJECTS, RECENT_PLAYS
+from playlog.sinks.landing import KEY, landed_files
 
 BATCH = "micro_batch"
 
 
-def _write_micro_batch(target: str, quarantine: str, handled: str):
-    keys = T.StructType([T.StructField("object_key", T.StringType()), T.StructField(BATCH, T.LongType())])
-
+def _write_micro_batch(target: str, quarantine: str):
     def write(objects: DataFrame, batch_id: int) -> None:
         part = f"{BATCH}={batch_id}"
-        # This micro-batch's own keys are there already if a first attempt failed half-way.
-        objects.select("object_key").write.mode("overwrite").parquet(f"{handled}/{part}")
-        earlier = objects.sparkSession.read.schema(keys).parquet(handled).where(F.col(BATCH) < batch_id)
-        new = objects.join(earlier.select("object_key"), "object_key", "left_anti")
-        classified = classify_recent_plays(new).persist(StorageLevel.DISK_ONLY)
+        classified = classify_recent_plays(objects).persist(StorageLevel.DISK_ONLY)
         try:
             (classified.where(F.col("reason").isNull()).select(*RECENT_COLUMNS)
                        .write.mode("overwrite").parquet(f"{target}/{part}"))
@@ -45,9 +41,9 @@ def _write_micro_batch(target: str, quarantine: str, handled: str):
 
 
 def ingest_plays_stream(spark: SparkSession, landing: str, target: str, quarantine: str,
-                        checkpoint: str, objects_per_batch: int = 1000,
+                        checkpoint: str, files_per_batch: int = 100,
                         every: str | None = None):
-    """Handle every object landed in ``landing`` since the last run.
+    """Handle every object landed in the zone ``landing`` since the last run.
 
     By default the stream handles what is there and stops; run it again later
     (same ``checkpoint``) to pick up newer objects only, or use a new
@@ -55,11 +51,11 @@ def ingest_plays_stream(spark: SparkSession, landing: str, target: str, quaranti
     example ``"5 minutes"``) it keeps running with that trigger interval and
     the running query is returned instead.
     """
-    stream = (spark.readStream.schema(_zone_schema())
+    stream = (spark.readStream.schema(OBJECTS)
               .option("maxFileAge", "36500d")  # files copied in late with old times count too
-              .option("maxFilesPerTrigger", objects_per_batch).parquet(landing))
-    writer = (stream.select(*[f.name for f in OBJECTS.fields]).writeStream
-              .foreachBatch(_write_micro_batch(target, quarantine, f"{checkpoint}-handled"))
+              .option("maxFilesPerTrigger", files_per_batch).parquet(landed_files(landing)))
+    writer = (stream.select(*[f.name for f in OBJECTS.fields]).dropDuplicates([KEY]).writeStream
+              .foreachBatch(_write_micro_batch(target, quarantine))
               .option("checkpointLocation", checkpoint))
     if every:
         return writer.trigger(processingTime=every).start()
@@ -68,11 +64,6 @@ def ingest_plays_stream(spark: SparkSession, landing: str, target: str, quaranti
     return None
 
 
-def _zone_schema() -> T.StructType:
-    fields = [f for f in OBJECTS.fields if f.name != "object_key"]
-    return T.StructType(fields + [T.StructField("object_key", T.StringType())])
-
-
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     """The ingested recent-plays rows (an empty table before the first micro-batch)."""
     try:
