@@ -15,11 +15,10 @@ from pyspark.sql import types as T
 
 from playlog.functions import encode_json, track_doc_key
 from playlog.operators import tracks
-from playlog.operators.ranking import row_numbers
 from playlog.plans.common import SNAPSHOT_TIME, raw_inputs
 from playlog.plans.timeline import _timeline
 from playlog.session import scratch_dir
-from playlog.sources import document_details, list_landed_ids, named_documents
+from playlog.sources import document_details, list_landed_ids, named_documents, read_or_empty
 
 #: Landed track documents: the object and its requested id and fetch time.
 LANDED_DOCS = T.StructType([
@@ -48,16 +47,17 @@ def write_track_docs(docs: DataFrame, path: str, restart: bool = False) -> None:
 
 
 def read_landed_docs(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(LANDED_DOCS).parquet(path)
+    """The documents of the zone at ``path``; none before the first landing."""
+    return read_or_empty(spark, path, LANDED_DOCS)
 
 
-def run_enrichment(timeline: DataFrame, landed: DataFrame | None, catalog, landing: str,
+def run_enrichment(timeline: DataFrame, landed: DataFrame | None, catalog: DataFrame, landing: str,
                    fetched_at: datetime, restart: bool = False) -> DataFrame:
     """Rank played tracks, look up those not landed yet, land what the catalog has.
 
     ``landed`` is the listing of documents landed so far (ignored on restart).
-    ``catalog`` is a catalog table, or a function ``track_id -> document JSON
-    or None`` that calls a lookup service (see :func:`tracks.lookup_with`).
+    ``catalog`` is a catalog table; for a service that answers single calls see
+    :func:`playlog.plans.lookups.enrich_by_service`.
     Returns one row per pending id: ``track_id, found, priority``.
     """
     counts = tracks.track_play_counts(timeline)
@@ -65,30 +65,12 @@ def run_enrichment(timeline: DataFrame, landed: DataFrame | None, catalog, landi
         pending = counts
     else:
         pending = tracks.pending_tracks(counts, list_landed_ids(landed))
-    if callable(catalog):
-        return _enrich_with_service(pending, catalog, landing, fetched_at, restart)
     plan = tracks.lookup_plan(pending, catalog)
     found_ids = plan.where(F.col("found")).select("track_id")
     write_track_docs(catalog_documents(catalog, found_ids, fetched_at), landing, restart)
     return plan
 
 
-def _enrich_with_service(pending: DataFrame, fetch, landing: str, fetched_at: datetime,
-                         restart: bool) -> DataFrame:
-    """Enrichment through a per-id lookup function; each distinct id is looked up once."""
-    looked_up = tracks.lookup_with(pending, fetch)
-    known = looked_up.select("track_id", F.col("body").isNotNull().alias("found"))
-    ranked = row_numbers(tracks.pending_ids(pending).join(known, "track_id"), "priority",
-                         order=[F.col("play_count").desc(), F.col("track_id").asc()])
-    at = F.lit(fetched_at).cast("timestamp")
-    docs = looked_up.where(F.col("body").isNotNull()).select(
-        track_doc_key(F.col("track_id"), at).alias("object_key"),
-        F.col("track_id").alias("requested_id"), at.alias("fetched_at"),
-        at.alias("last_modified"), "body")
-    write_track_docs(docs, landing, restart)
-    return ranked.select("track_id", "found", F.col("priority").cast("int"))
-
-
 def landed_listing(spark: SparkSession, table: DataFrame, landing: str) -> DataFrame:
     """Names of all landed documents: the given listing plus the landing zone."""
     zone = read_landed_docs(spark, landing).select("object_key", "requested_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playlog.operators.reports import timeline_with_tracks
 from playlog.plans.common import SNAPSHOT_TIME, raw_inputs
-from playlog.plans.enrichment import LANDED_DOCS, landed_listing, read_landed_docs, run_enrichment, write_track_docs
+from playlog.plans.enrichment import landed_listing, read_landed_docs, run_enrichment
 from playlog.plans.loads import load_history_job, load_tracks_job
 from playlog.plans.sync import rebuild_recent_plays, sync_recent_plays
 from playlog.plans.timeline import store_timeline
@@ -45,7 +45,6 @@ def refresh_all_tables(raw: dict[str, DataFrame], cursors: DataFrame, folder: st
                             at("all_plays"), at("checks"))
     plays = spark.read.parquet(at("all_plays"))
 
-    write_track_docs(spark.createDataFrame([], LANDED_DOCS), at("track_docs"))  # the zone exists from here on
     lookups = run_enrichment(plays, landed_listing(spark, raw["track_docs"], at("track_docs")), raw["track_catalog"],
                              at("track_docs"), now)
     columns = ["object_key", "last_modified", "body"]

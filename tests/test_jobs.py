@@ -148,23 +148,3 @@ def test_refresh_again_lands_nothing_and_gives_the_same_rows(spark, tables, scra
     assert rows(again.plays) == before and rows(again.missed) == missed
     assert read_landed_objects(spark, os.path.join(scratch, "play_batches")).count() == objects
     assert enrichment.read_landed_docs(spark, os.path.join(scratch, "track_docs")).count() == docs
-
-
-def test_enrichment_through_a_lookup_function(spark, tables, scratch):
-    plays = timeline.build_timeline(loads.load_history(tables["export_files"]),
-                                    loads.load_recent_plays(tables["play_batches"]))
-    known = {r.id for r in tables["track_catalog"].select("id").collect()}
-    template = '{"id": "%s", "name": "n", "artists": [{"id": "a", "name": "A"}]}'
-
-    def fetch(track_id):  # a made-up lookup service for the test
-        if track_id not in known:
-            raise LookupError(track_id)
-        return template % track_id
-
-    by_function = enrichment.run_enrichment(plays, tables["track_docs"], fetch,
-                                            os.path.join(scratch, "a"), SNAPSHOT_TIME).collect()
-    by_table = enrichment.run_enrichment(plays, tables["track_docs"], tables["track_catalog"],
-                                         os.path.join(scratch, "b"), SNAPSHOT_TIME).collect()
-    assert sorted(by_function) == sorted(by_table)
-    landed = enrichment.read_landed_docs(spark, os.path.join(scratch, "a"))
-    assert sorted(r.requested_id for r in landed.collect()) == sorted(r.track_id for r in by_table if r.found)

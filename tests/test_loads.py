@@ -165,20 +165,3 @@ def test_load_from_folder_reads_every_name_as_written(spark, tmp_path):
     assert sorted((r.source, r.file_name, r.listener_id, r.track_id or "", r.skipped) for r in got) == [
         ("current", names[0], 7, "t0", None), ("current", names[1], 7, "t1", None), ("current", names[2], 8, "t2", None),
         ("historical", "history/l9/export.json", 9, "", True)]
-
-
-def test_lookup_with_a_callable_keeps_misses_and_errors_pending(spark):
-    from playlog.operators.tracks import lookup_with, split_lookups
-
-    doc = track_doc("{id}")
-
-    def fetch(track_id):  # a made-up lookup service for the test
-        if track_id == "t2":
-            raise RuntimeError("service error")
-        return None if track_id == "t3" else doc.replace("{id}", track_id)
-
-    pending = spark.createDataFrame([("t1", "One", 3), ("t1", "One (live)", 1), ("t2", "Two", 2),
-                                     ("t3", "Three", 1)], "track_id string, track_name string, play_count long")
-    found, missed = split_lookups(lookup_with(pending, fetch, concurrency=2))
-    assert [r.track_id for r in found.collect()] == ["t1"]
-    assert sorted(r.track_id for r in missed.collect()) == ["t2", "t3"]
