@@ -12,13 +12,14 @@ from playlog.session import scratch_dir
 #: A word is a run of characters other than the six ASCII white-space ones.
 WORD = r"[^\x20\x09-\x0D]+"
 
-#: Rows per batch handed to Python workers, so that a batch of long texts stays small.
-BATCH_ROWS = 500
+#: Rows and bytes per batch handed to Python workers, so that a batch of long texts or large groups stays small.
+BATCH_ROWS, BATCH_BYTES = 500, 4 << 20
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One Parquet table of a folder, with batches sized for long texts."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
