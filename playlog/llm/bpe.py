@@ -9,7 +9,6 @@ compatible is exactly the result of the merges.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import json
 import os
@@ -23,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.llm.common import read_table
+from playlog.llm.common import keep_in_worker, read_table
 
 #: Encoded words that a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 800_000
@@ -174,11 +173,6 @@ def _spell(ids: np.ndarray, table: np.ndarray, offsets: np.ndarray) -> bytes:
     return table[places].tobytes()[:-1]
 
 
-@functools.lru_cache(maxsize=2)
-def _load(definition: str) -> WordBpe:
-    return WordBpe(json.loads(definition))
-
-
 def encode_documents(docs: DataFrame, vocabulary: str, digests: bool = False) -> DataFrame:
     """Tokens of every whole text: doc_id, n_tokens and ``token_ids``.
 
@@ -194,7 +188,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, digests: bool = False) ->
     spark_types = "ids_sha256 string, decoded_sha256 string" if digests else "token_ids array<int>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _load(definition.value)
+        bpe = keep_in_worker(definition.value, lambda: WordBpe(json.loads(definition.value)))
         for batch in batches:
             columns: list[list] = [[] for _ in schema]
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

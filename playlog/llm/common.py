@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,3 +44,24 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def empty_if_null(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
+
+
+_kept: dict[Hashable, Any] = {}
+
+
+def keep_in_worker(key: Hashable, make: Callable[[], Any]) -> Any:
+    """An object that the Python worker keeps for its next tasks, made on first use.
+
+    Spark hands its workers on from one operator to the next, so each keeps one object
+    at a time: a new one takes the place of the last.
+    """
+    if key not in _kept:
+        free_worker()
+        _kept[key] = make()
+    return _kept[key]
+
+
+def free_worker() -> None:
+    """Give back what an earlier operator left in this Python worker."""
+    _kept.clear()
+    pa.default_memory_pool().release_unused()

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.llm.common import read_table, stored
+from playlog.llm.common import free_worker, read_table, stored
 from playlog.llm.components import connect
 
 #: Buckets in which tasks count shingles to find the common ones; they only decide the order.
@@ -55,6 +55,7 @@ def shingles(text: str | None, words: int) -> np.ndarray:
 def _summaries(docs: DataFrame, words: int) -> DataFrame:
     """Per document its set size and set digest; per task the buckets of shingles it found common."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_worker()
         counts = np.zeros(COUNT_BUCKETS, dtype=np.uint32)
         for batch in batches:
             sets = [shingles(t, words) for t in batch["text"]]

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.llm.common import read_table
+from playlog.llm.common import free_worker, read_table
 
 #: Hash buckets of the n-grams, a power of two.
 BUCKETS = 1 << 16
@@ -24,7 +24,7 @@ PIECE = 1 << 18
 #: Prediction for a text without letters.
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def _grams(text: str) -> Iterator[np.ndarray]:
@@ -99,6 +99,7 @@ def identify_language(docs: DataFrame, languages: list[str], log_probabilities:
         return known[best], float(1.0 / np.exp((total - total[best]) / n).sum()) if len(known) > 1 else 1.0
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         for batch in batches:
             found = [score(x.as_py()) for x in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
@@ -109,8 +110,8 @@ def identify_language(docs: DataFrame, languages: list[str], log_probabilities:
 
 
 def held_out(doc_id: Column) -> Column:
-    """A third of the documents, by checksum of the id, on which the classifier is tested and never fitted."""
-    return F.pmod(F.crc32(doc_id.cast("string")), F.lit(3)) == 1
+    """A third of the documents, by checksum of the id, on which the classifier is tested and never fitted.  False without an id."""
+    return F.coalesce(F.pmod(F.crc32(doc_id.cast("string")), F.lit(3)) == 1, F.lit(False))
 
 
 def run_identify_language(spark: SparkSession, tables_dir: str) -> DataFrame:
