@@ -222,7 +222,7 @@ def test_near_copies_keep_rows_without_id_and_one_of_repeated_rows(odd_docs):
 
 
 def test_texts_without_letters_have_no_language(spark):
-    languages, matrix = language.learn_languages(spark.createDataFrame([("aa bb", "x"), ("cc dd", "y")], "text string, lang string"))
+    languages, matrix = language.learn_languages(spark.createDataFrame([(1, "aa bb", "x"), (2, "cc dd", "y")], "doc_id long, text string, lang string"))
     docs = spark.createDataFrame([(1, "½ ² ① 12 _"), (None, "aa"), (3, "ª"), (4, None)], "doc_id long, text string")
     got = by_id(language.identify_language(docs.withColumn("held_out", language.held_out(F.col("doc_id"))), languages, matrix))
     assert {i: r["lang_pred"] == "und" for i, r in got.items()} == {1: True, None: False, 3: False, 4: True}
