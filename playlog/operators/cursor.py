@@ -42,6 +42,35 @@ def sync_since(cursors: DataFrame, restart: bool = False) -> Column:
     return F.coalesce(F.col("cursor_ms"), F.col("start_ms"))
 
 
+#: Listeners without a cursor that a feed scan names one by one.
+NAMED_LISTENERS = 1000
+
+
+def since_bound(cursors: DataFrame, restart: bool = False) -> Column:
+    """A filter on feed rows that every play after its listener's cursor passes, for the scan to skip old files.
+
+    Two small aggregates over the cursors give the oldest saved cursor and the listeners
+    without one.  Those are named in the filter, so that they do not open the whole
+    feed for everyone else; only when they are too many does the oldest start hold for all.
+    ``played_at`` is ISO text, whose first 19 characters sort by time.
+    """
+    oldest = F.min(sync_since(cursors, restart))
+    new = F.lit(True) if restart else F.col("cursor_ms").isNull()
+    groups = {r["new"]: r["since"] for r in cursors.groupBy(new.alias("new")).agg(oldest.alias("since")).collect()}
+    names = [r["listener_id"] for r in cursors.where(new).select("listener_id").distinct().limit(NAMED_LISTENERS + 1).collect()] if len(groups) > 1 else []
+
+    def from_time(ms: int | None) -> Column:
+        if ms is None:
+            return F.lit(False)  # no cursor and no start: no play is after it
+        return F.col("played_at") >= datetime.fromtimestamp(ms // 1000, timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")
+
+    if not groups:
+        return F.lit(False)
+    if len(groups) > 1 and len(names) <= NAMED_LISTENERS:
+        return from_time(groups[False]) | (F.col("listener_id").isin(names) & from_time(groups[True]))
+    return from_time(min((ms for ms in groups.values() if ms is not None), default=None))
+
+
 def feed_in_range(feed: DataFrame, cursors: DataFrame, now: datetime,
                   restart: bool = False) -> DataFrame:
     """Visible feed rows of listeners in ``cursors`` with ``since < played_ms < now``.
@@ -52,7 +81,7 @@ def feed_in_range(feed: DataFrame, cursors: DataFrame, now: datetime,
     """
     now_ms = epoch_ms(now)
     state = cursors.select("listener_id", sync_since(cursors, restart).alias("since_ms"))
-    return (visible_feed(feed, now)
+    return (visible_feed(feed.where(since_bound(cursors, restart)), now)
             .where(F.col("played_ms") < F.lit(now_ms))
             .join(state, "listener_id")
             .where(F.col("played_ms") > F.col("since_ms")))

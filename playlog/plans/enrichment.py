@@ -108,6 +108,7 @@ def run_enrich_tracks_missed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _run_enrichment(spark: SparkSession, tables_dir: str, restart: bool) -> DataFrame:
     t = raw_inputs(spark, tables_dir)
     landing = scratch_dir(spark, "track-docs")
+    write_track_docs(named_documents(t["track_docs"]), landing)  # a restart discards these
     plan = run_enrichment(_timeline(spark, tables_dir), t["track_docs"], t["track_catalog"],
                           landing, SNAPSHOT_TIME, restart)
     return plan

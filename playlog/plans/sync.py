@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from playlog.functions import encode_json, from_epoch_ms, play_batch_key
 from playlog.operators.cursor import (
-    MAX_BATCH_BYTES, PAGE_SIZE, epoch_ms, feed_in_range, feed_item, sync_since, take_within_budget, visible_feed,
+    MAX_BATCH_BYTES, PAGE_SIZE, epoch_ms, feed_in_range, feed_item, since_bound, sync_since, take_within_budget, visible_feed,
 )
 from playlog.operators.loads import load_recent_plays
 from playlog.plans.common import SNAPSHOT_TIME, raw_inputs, spill
@@ -80,7 +80,7 @@ def batch_range(feed: DataFrame, state: DataFrame, now: datetime, restart: bool)
         "listener_id", sync_since(state, restart).alias("since_ms"),
         (now_ms if restart else F.coalesce(F.col("drain_until_ms"), now_ms)).alias("until_ms"),
         (nothing if restart else F.col("drain_skip")).alias("skip_rows"))
-    return (visible_feed(feed, now).where(F.col("played_ms") < now_ms)
+    return (visible_feed(feed.where(since_bound(state, restart)), now).where(F.col("played_ms") < now_ms)
             .join(bounds, "listener_id")
             .where((F.col("played_ms") > F.col("since_ms"))
                    & ((F.col("played_ms") < F.col("until_ms"))
@@ -209,6 +209,7 @@ def sync_until_caught_up(feed: DataFrame, cursors: DataFrame, landing: str, stat
     cursor versions; the totals come from that log.
     """
     spark = feed.sparkSession
+    state_dir = f"{state_dir}/{uuid.uuid4().hex}"  # each call counts its own runs
     state = save_state(with_state_columns(cursors), f"{state_dir}/0")
     log = f"{state_dir}/runs"
     # Every run takes from the same rows, so the feed is scanned once.

@@ -148,3 +148,11 @@ def test_refresh_again_lands_nothing_and_gives_the_same_rows(spark, tables, scra
     assert rows(again.plays) == before and rows(again.missed) == missed
     assert read_landed_objects(spark, os.path.join(scratch, "play_batches")).count() == objects
     assert enrichment.read_landed_docs(spark, os.path.join(scratch, "track_docs")).count() == docs
+
+
+def test_catching_up_again_counts_only_its_own_runs(spark, tables, scratch):
+    landing, state_dir = os.path.join(scratch, "landing"), os.path.join(scratch, "cursors")
+    totals, state = sync.sync_until_caught_up(tables["feed_items"], tables["sync_cursors"], landing, state_dir, SNAPSHOT_TIME, 1 << 20)
+    assert totals.count() > 0
+    again, _ = sync.sync_until_caught_up(tables["feed_items"], state, landing, state_dir, SNAPSHOT_TIME, 1 << 20)
+    assert again.isEmpty()

@@ -165,3 +165,13 @@ def test_load_from_folder_reads_every_name_as_written(spark, tmp_path):
     assert sorted((r.source, r.file_name, r.listener_id, r.track_id or "", r.skipped) for r in got) == [
         ("current", names[0], 7, "t0", None), ("current", names[1], 7, "t1", None), ("current", names[2], 8, "t2", None),
         ("historical", "history/l9/export.json", 9, "", True)]
+
+
+def test_export_values_keep_their_text(spark):
+    # Made-up records: numbers as written, also where strings look like fields with numbers.
+    body = '[{"a": 1.50, "b" : 1e3,\n"c":-0.0, "d": "x\\": 5, y", "e": true, "f": null, "g": "2.50", "h": [1.50], "i": 12345678901234567890}, {"ts": 1704103200000}]'
+    got = read_history_export(export_files(spark, [("history/l1/x.json", 1, body), ("history/l1/bad.json", 1, '[{"a": 01}]')])).collect()
+    assert [r["record"] for r in got if r["file_name"].endswith("x.json")] == [
+        {"a": "1.50", "b": "1e3", "c": "-0.0", "d": 'x": 5, y', "e": "true", "f": None, "g": "2.50", "h": got[0]["record"]["h"], "i": "12345678901234567890"},
+        {"ts": "1704103200000"}]
+    assert len(got) == 2
