@@ -6,8 +6,8 @@ any agreed order, so documents only meet inside groups that share such a key.
 Shingles that many documents hold come last in that order, which keeps the groups
 to documents that are truly alike.
 
-In each group all documents are compared with the first one.  That settles families
-of near copies, however large.  Where unlike documents remain side by side, a
+In each group all documents are compared with the most typical one, the pivot.  That
+settles families of near copies, however large.  Where unlike documents remain side by side, a
 signature tree joins the group: nodes hold the combined token bitmap and the size
 range of what lies below them, and a traversal of node pairs skips those whose
 greatest possible overlap is too small, or whose documents are linked already.  The
@@ -32,10 +32,10 @@ from playlog.llm.components import connect
 
 #: Buckets in which tasks count shingles to find the common ones; they only decide the order.
 COUNT_BUCKETS = 1 << 22
-#: Documents that meet in one tree join; larger groups are joined block by block.
-BLOCK_DOCS = 200
-#: Bits of a signature, and children of a tree node.
-SIGNATURE_BITS, FAN_OUT = 4096, 8
+#: Documents of a block when keys or whole sets are joined; larger groups are joined block by block.
+KEY_BLOCK_DOCS, SET_BLOCK_DOCS = 500, 200
+#: Least and most bits of a signature, documents in a leaf, and children of the nodes above.
+SIGNATURE_BITS, LEAF_DOCS, FAN_OUT = (1 << 10, 1 << 14), 64, 8
 
 
 def shingles(text: str | None, words: int) -> np.ndarray:
@@ -76,21 +76,22 @@ def _beyond_keys(n, percent: int):
 
 
 def _keys(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Per document the shingles of which a similar one must share at least one."""
+    """Per document the shingles of which a similar one must share at least one, and how many of them are not common."""
     bits = docs.sparkSession.sparkContext.broadcast(np.packbits(common))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         is_common = np.unpackbits(bits.value).astype(bool)
         for batch in batches:
-            sizes, keys = [], []
+            sizes, rare, keys = [], [], []
             for text in batch["text"]:
                 s = shingles(text, words)
                 late = is_common[(s % np.uint64(COUNT_BUCKETS)).astype(np.int64)]
                 sizes.append(len(s))
                 keys.append(np.concatenate([s[~late], s[late]])[:len(s) - _beyond_keys(len(s), percent)].view(np.int64))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": sizes, "keys": keys})
+                rare.append(min(len(keys[-1]), len(s) - int(late.sum())))
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": sizes, "rare": rare, "keys": keys})
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, n bigint, keys array<bigint>")
+    return docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, n bigint, rare bigint, keys array<bigint>")
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
@@ -103,102 +104,129 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
 
 @dataclass
 class _Node:
-    """Documents of one part of a group: token bitmap, range of set sizes, tokens hidden behind a shared bit or left out."""
+    """Documents ``docs`` of a group in order of size: combined token bitmap, range of set sizes, and greatest values below.
 
-    bits: int
+    ``hidden`` counts tokens behind a shared bit, ``beyond`` shingles left out, ``reach`` all that may be common.
+    """
+
+    docs: slice
+    bits: np.ndarray
     least: int
     most: int
     hidden: int
     beyond: int
-    docs: list[int]
+    reach: int
     children: list[_Node] = field(default_factory=list)
 
 
-def _tree(tokens: list[np.ndarray], sizes: list[int], beyond: list[int]) -> _Node:
-    """A signature tree over non-empty sets, neighbours by size."""
-    nodes = []
-    for i in sorted(range(len(tokens)), key=lambda i: sizes[i]):
-        flags = np.zeros(SIGNATURE_BITS, dtype=bool)
-        flags[tokens[i].view(np.uint64) % np.uint64(SIGNATURE_BITS)] = True
-        nodes.append(_Node(int.from_bytes(np.packbits(flags).tobytes(), "big"), sizes[i], sizes[i], len(tokens[i]) - int(flags.sum()), beyond[i], [i]))
-    while len(nodes) > 1:
-        parents = []
-        for at in range(0, len(nodes), FAN_OUT):
-            below = nodes[at:at + FAN_OUT]
-            bits = 0
-            for node in below:
-                bits |= node.bits
-            parents.append(_Node(bits, below[0].least, below[-1].most, max(n.hidden for n in below), max(n.beyond for n in below),
-                                 [d for n in below for d in n.docs], below))
-        nodes = parents
-    return nodes[0]
+def _signatures(tokens: list[np.ndarray]) -> np.ndarray:
+    """One row of bits per set, in words of 64."""
+    least, most = SIGNATURE_BITS
+    width = min(most, max(least, 2 << max(map(len, tokens)).bit_length()))
+    rows = np.zeros((len(tokens), width // 64), dtype=np.uint64)
+    for row, found in zip(rows, tokens):
+        flags = np.zeros(width, dtype=bool)
+        flags[found.view(np.uint64) % np.uint64(width)] = True
+        row[:] = np.packbits(flags).view(np.uint64)
+    return rows
 
 
 def tree_links(tokens: list[np.ndarray], sizes: list[int], beyond: list[int], labels: list[int], percent: int) -> list[tuple[int, int]]:
-    """Pairs of places in one group whose sets may be similar, without pairs of one label.
+    """Pairs of places in one group that connect all sets that may be similar, without pairs of one label.
 
     ``beyond`` counts the shingles of each set that ``tokens`` leave out and that may be common.
-    Where it is 0, the pairs are similar for certain, and each joins two labels, so that
-    further pairs between them are skipped.  Else a pair is given if it could be similar.
+    Where all are 0, the pairs are similar for certain, and each joins two labels.  Else
+    they lead from each document to every one it could be similar to, over others if need be.
     """
-    group = {label: label for label in labels}
-
-    def root(label: int) -> int:
-        while group[label] != label:
-            group[label] = label = group[group[label]]
-        return label
-
-    links, top = [], _tree(tokens, sizes, beyond)
-    open_pairs = [(top, top)]
+    order = np.argsort(sizes, kind="stable")
+    tokens = [tokens[i] for i in order]
+    size, rest, label = (np.asarray(x, dtype=np.int64)[order] for x in (sizes, beyond, labels))
+    length = np.array([len(t) for t in tokens])
+    bits = _signatures(tokens)
+    hidden, reach = length - np.bitwise_count(bits).sum(axis=1, dtype=np.int64), length + rest
+    certain = not rest.any()
+    group = np.unique(label, return_inverse=True)[1] if certain else np.arange(len(order))
+
+    def node(docs: slice, children: list[_Node]) -> _Node:
+        below = np.stack([c.bits for c in children]) if children else bits[docs]
+        return _Node(docs, np.bitwise_or.reduce(below), int(size[docs][0]), int(size[docs][-1]),
+                     *(int(x[docs].max()) for x in (hidden, rest, reach)), children)
+
+    nodes = [node(slice(at, min(at + LEAF_DOCS, len(order))), []) for at in range(0, len(order), LEAF_DOCS)]
+    while len(nodes) > 1:
+        nodes = [node(slice(below[0].docs.start, below[-1].docs.stop), below)
+                 for below in (nodes[at:at + FAN_OUT] for at in range(0, len(nodes), FAN_OUT))]
+
+    def settled(a: _Node, b: _Node) -> bool:
+        return any((x[a.docs] == x[a.docs.start]).all() and (x[b.docs] == x[a.docs.start]).all() for x in (label, group))
+
+    def join_leaves(a: _Node, b: _Node) -> None:
+        left, right = (slice(None), None), (None, slice(None))
+        pair = lambda x: (x[a.docs][left], x[b.docs][right])
+        overlap = np.bitwise_count(np.bitwise_and(*pair(bits))).sum(axis=2, dtype=np.int64) + np.minimum(*pair(hidden)) + np.maximum(*pair(rest))
+        may = np.minimum(overlap, np.minimum(*pair(reach))) * (100 + percent) >= percent * np.add(*pair(size))
+        may &= np.not_equal(*pair(label))
+        if a is b:
+            may = np.triu(may, 1)
+        for row in np.flatnonzero(may.any(axis=1)):
+            i, others = a.docs.start + row, b.docs.start + np.flatnonzero(may[row])
+            while len(others := others[group[others] != group[i]]):
+                j, others = others[0], others[1:]
+                if certain and len(np.intersect1d(tokens[i], tokens[j], assume_unique=True)) * (100 + percent) < percent * (size[i] + size[j]):
+                    continue
+                links.append((int(order[i]), int(order[j])))
+                group[group == group[j]] = group[i]
+
+    links: list[tuple[int, int]] = []
+    open_pairs = [(nodes[0], nodes[0])]
     while open_pairs:
         a, b = open_pairs.pop()
-        overlap = min(a.most, b.most, (a.bits & b.bits).bit_count() + min(a.hidden, b.hidden) + max(a.beyond, b.beyond))
+        overlap = min(a.reach, b.reach, int(np.bitwise_count(a.bits & b.bits).sum()) + min(a.hidden, b.hidden) + max(a.beyond, b.beyond))
         if overlap * (100 + percent) < percent * (a.least + b.least) or 100 * a.most < percent * b.least or 100 * b.most < percent * a.least:
             continue
-        if len({root(labels[d]) for d in (*a.docs, *b.docs)}) == 1:
+        if settled(a, b):
             continue
-        if a.children and (len(a.docs) >= len(b.docs) or not b.children):
-            if a is b:
-                open_pairs += [(x, y) for k, x in enumerate(a.children) for y in a.children[k:]]
-            else:
-                open_pairs += [(x, b) for x in a.children]
+        if a is b and a.children:
+            open_pairs += [(x, y) for k, x in enumerate(a.children) for y in a.children[k:]]
+        elif a.children and (a.docs.stop - a.docs.start >= b.docs.stop - b.docs.start or not b.children):
+            open_pairs += [(x, b) for x in a.children]
         elif b.children:
             open_pairs += [(a, y) for y in b.children]
         else:
-            i, j = a.docs[0], b.docs[0]
-            overlap = len(np.intersect1d(tokens[i], tokens[j], assume_unique=True)) + max(a.beyond, b.beyond)
-            if overlap * (100 + percent) >= percent * (sizes[i] + sizes[j]):
-                links.append((i, j))
-                if not a.beyond and not b.beyond:
-                    group[root(labels[i])] = root(labels[j])
+            join_leaves(a, b)
     return links
 
 
-def _open_cells(shared: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+def _open_cells(shared: DataFrame, links: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """Members of groups that hold documents not known to be joined: cell, doc_id, label.
 
     The pivot of a group has been compared with every member, so it stays out.  Others
     only meet where their set sizes allow a link: in a size class or the one next to it.
+    ``furthest`` is the greatest set that could be similar, given the shingles that no
+    other document has; members for which all others of a class are greater stay out.
     """
     labels = links.groupBy("a").agg(F.min("b").alias("label"))
-    others = stored(shared.filter("members > 2 AND doc_id <> pivot.doc_id").join(labels, F.col("doc_id") == F.col("a"), "left").select(
-        "key", "doc_id", "n", F.coalesce("label", "doc_id").alias("label")), "similar-members")
+    beyond = F.floor((percent * F.col("n") + 99) / 100) - 1
+    furthest = F.floor((F.size("keys") + beyond) * (100 + percent) / percent) - F.col("n")
+    known = (profiles.join(labels, F.col("doc_id") == F.col("a"), "left").select("doc_id", F.coalesce("label", "doc_id").alias("label"), furthest.alias("furthest"), "n")
+             .filter(100 * F.col("furthest") >= percent * F.col("n")))
+    others = stored(shared.filter("members > 2 AND doc_id <> pivot.doc_id").select("key", "doc_id").join(known, "doc_id"), "similar-members")
     # A little wider than the greatest ratio of linked sizes, so that rounding parts no pair.
     width = -math.log(percent / 100) * (1 + 1e-9) or 1.0
     size_class = F.floor(F.log("n") / width)
-    members = (others.select("key", "doc_id", "label", F.explode(F.array(size_class, size_class + 1)).alias("size_class"))
-               .select(F.xxhash64("key", "size_class").alias("key"), "doc_id", "label"))
+    members = (others.select("key", "doc_id", "label", "n", "furthest", F.explode(F.array(size_class, size_class + 1)).alias("size_class"))
+               .select(F.xxhash64("key", "size_class").alias("key"), "doc_id", "label", "n", "furthest"))
     open_groups = members.groupBy("key").agg(
-        F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("members"),
+        F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("members"), F.min("n").alias("least"),
         F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who")).filter("low < high")
     # Groups of the same documents need one join only.
-    one_each = stored(open_groups.groupBy("members", "who").agg(F.min("key").alias("key")).select("key", "members"), "similar-groups")
-    return _blocks(members.join(one_each, "key"))
+    one_each = stored(open_groups.groupBy("members", "who").agg(F.min(F.struct("key", "least")).alias("one")).select("one.*", "members"), "similar-groups")
+    return _blocks(members.join(one_each, "key").filter("furthest >= least"), KEY_BLOCK_DOCS)
 
 
-def _blocks(members: DataFrame) -> DataFrame:
+def _blocks(members: DataFrame, block_docs: int) -> DataFrame:
     """Cells of bounded size in which each two members of a group meet: cell, doc_id, label."""
-    blocks = F.ceil(F.col("members") / BLOCK_DOCS)
+    blocks = F.ceil(F.col("members") / block_docs)
     mine = F.pmod(F.xxhash64("doc_id"), blocks)
     cells = F.transform(F.sequence(F.lit(0).cast("bigint"), blocks - 1), lambda other: F.struct(F.least(mine, other), F.greatest(mine, other)))
     return members.select("doc_id", "label", F.explode(cells).alias("cell"), "key").select(F.xxhash64("key", "cell").alias("cell"), "doc_id", "label")
@@ -217,13 +245,14 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
 def similar_links(docs: DataFrame, keys: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar documents of ``keys``, not every similar pair."""
     keys = stored(keys, "similar-keys")
-    rows = keys.select(F.explode("keys").alias("key"), "doc_id", "n")
-    groups = stored(rows.groupBy("key").agg(F.min(F.struct("doc_id", "n")).alias("pivot"), F.count("*").alias("members")).filter("members > 1"), "similar-pivots")
-    shared = stored(rows.join(groups, "key"), "similar-shared")
+    rows = keys.select(F.explode("keys").alias("key"), "doc_id", "n", "rare")
+    # The fewer shingles a member has for itself, the more others it resembles.
+    groups = stored(rows.groupBy("key").agg(F.min(F.struct("rare", "doc_id", "n")).alias("pivot"), F.count("*").alias("members")).filter("members > 1"), "similar-pivots")
+    shared = stored(rows.drop("rare").join(groups, "key"), "similar-shared")
     beyond = F.greatest(*[F.floor((percent * F.col(n) + 99) / 100) - 1 for n in ("n", "pivot.n")])
     smaller = F.least("n", "pivot.n")
     # A pair that shares too few keys here but is similar meets again in a larger group.
-    pairs = stored(shared.filter("doc_id > pivot.doc_id").groupBy(F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b"))
+    pairs = stored(shared.filter("doc_id <> pivot.doc_id").groupBy(F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b"))
                    .agg(F.count("*").alias("common"), F.first(beyond).alias("beyond"), F.first(smaller).alias("smaller"), F.first(F.col("n") + F.col("pivot.n")).alias("total"))
                    .filter(F.least(F.col("common") + F.col("beyond"), "smaller") * (100 + percent) >= percent * F.col("total")).select("a", "b"), "similar-pairs")
     links = stored(_verified(pairs, docs, words, percent), "similar-links")
@@ -232,13 +261,11 @@ def similar_links(docs: DataFrame, keys: DataFrame, words: int, percent: int) ->
         for batch in batches:
             for _, ids, labels, sizes, keys in batch.itertuples(index=False):
                 tokens, sizes = [np.sort(k.view(np.uint64)) for k in keys], sizes.tolist()
-                first = list(range(len(ids)))
+                first = np.arange(len(ids))
                 for i, j in tree_links(tokens, sizes, [_beyond_keys(n, percent) for n in sizes], labels.tolist(), percent):
-                    low, high = sorted((first[i], first[j]))
-                    first = [low if x == high else x for x in first] if low != high else first
-                met = {x for i, x in enumerate(first) if x != i}
-                rest = [i for i, x in enumerate(first) if x in met]
-                yield pd.DataFrame({"doc_id": ids[rest], "with": ids[[first[i] for i in rest]], "label": labels[rest]})
+                    first[first == max(first[i], first[j])] = min(first[i], first[j])
+                rest = np.bincount(first, minlength=len(ids))[first] > 1
+                yield pd.DataFrame({"doc_id": ids[rest], "with": ids[first[rest]], "label": labels[rest]})
 
     def join_cell(cell: pd.DataFrame) -> pd.DataFrame:
         ids, sets = cell["doc_id"].tolist(), [s.view(np.uint64) for s in cell["shingles"]]
@@ -247,7 +274,7 @@ def similar_links(docs: DataFrame, keys: DataFrame, words: int, percent: int) ->
 
     # Only keys that some other document has can be common.  One row per cell lets Python take many cells at a time.
     profiles = stored(shared.groupBy("doc_id").agg(F.first("n").alias("n"), F.collect_list("key").alias("keys")), "similar-profiles")
-    cells = _open_cells(shared, links, percent).join(profiles, "doc_id").groupBy("cell").agg(*[F.collect_list(c).alias(c) for c in ("doc_id", "label", "n", "keys")])
+    cells = _open_cells(shared, links, profiles, percent).join(profiles, "doc_id").groupBy("cell").agg(*[F.collect_list(c).alias(c) for c in ("doc_id", "label", "n", "keys")])
     left = stored(cells.mapInPandas(unclear, "doc_id bigint, with bigint, label bigint").distinct(), "similar-unclear")
     # Documents that may be similar come together once, whatever number of cells they met in.
     clusters = stored(connect(left.select(F.col("doc_id").alias("a"), F.col("with").alias("b"))), "similar-clusters")
@@ -255,7 +282,7 @@ def similar_links(docs: DataFrame, keys: DataFrame, words: int, percent: int) ->
     members = (clusters.join(sizes, "component").join(left.select(F.col("doc_id").alias("id"), "label").distinct(), "id")
                .select(F.col("component").alias("key"), F.col("id").alias("doc_id"), "members", "label"))
     sets = _sets(docs.join(clusters.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), words)
-    return links.unionByName(_blocks(members).join(sets, "doc_id").groupBy("cell").applyInPandas(join_cell, "a bigint, b bigint"))
+    return links.unionByName(_blocks(members, SET_BLOCK_DOCS).join(sets, "doc_id").groupBy("cell").applyInPandas(join_cell, "a bigint, b bigint"))
 
 
 def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
