@@ -25,7 +25,7 @@ TEMPLATES = [
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
     ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
     ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
     ("CC0-1.0", "released under CC0 1.0 Universal"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
@@ -48,8 +48,27 @@ TEMPLATES = [
     ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
     ("CC0-1.0", "CC0 1.0 Universal (CC0 1.0) Public Domain Dedication"),
     ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("BSD-2-Clause", "licensed under the BSD 2-Clause License"),
+    ("BSD-3-Clause", "licensed under the BSD 3-Clause License"),
+    ("ISC", "licensed under the ISC License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("EPL-1.0", "Eclipse Public License 1.0"),
+    ("EPL-1.0", "Eclipse Public License v1.0"),
+    ("EPL-1.0", "Eclipse Public License, Version 1.0"),
+    ("EPL-2.0", "Eclipse Public License 2.0"),
+    ("EPL-2.0", "Eclipse Public License v2.0"),
+    ("EPL-2.0", "Eclipse Public License, Version 2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("Unlicense", "released under the Unlicense"),
+    ("Zlib", "licensed under the zlib License"),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely"),
+    ("BSL-1.0", "Boost Software License, Version 1.0"),
+    ("BSL-1.0", "Boost Software License 1.0"),
 ]
 
+#: Licenses whose text holds that of another one, which then doesn't count.
+CONTAINS = {"BSD-3-Clause": "BSD-2-Clause"}
+
 #: GNU licenses: identifier, name, version and the date in the title of the license text.
 GNU_LICENSES = [
     ("GPL-1.0", "GNU General Public License", "1", "February 1989"),
@@ -122,7 +141,7 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES)
     """Licenses named in each text: doc_id, license, ``word`` (about where, from 0) and containment.
 
     A document has one row per license, for the best match, the earliest if several are
-    as good.  Texts without a license statement, null and very short ones have no row.
+    as good.  A license that another found one contains (:data:`CONTAINS`) has none.  Texts without a license statement, null and very short ones have no row.
     Templates need three words.  Rows that repeat a doc_id count as one document.
     """
     table = template_table(docs.sparkSession, templates)
@@ -142,9 +161,13 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES)
     pairs = found.join(F.broadcast(table), F.arrays_overlap(found["minima"], table["minima"]))
     least = F.when(F.col("text").rlike("[0-9]"), 1.0).otherwise(MIN_CONTAINMENT)
     share = F.size(F.array_intersect("near", "template")) / F.size(F.array_distinct("template"))
-    return (pairs.select("doc_id", "license", "word", share.alias("containment"), least.alias("least")).filter("containment >= least")
+    best = (pairs.select("doc_id", "license", "word", share.alias("containment"), least.alias("least")).filter("containment >= least")
             .groupBy("doc_id", "license").agg(F.max(F.struct("containment", (-F.col("word")).alias("before"))).alias("best"))
-            .select("doc_id", "license", (-F.col("best.before")).alias("word"), "best.containment"))
+            .select("doc_id", F.struct("license", (-F.col("best.before")).alias("word"), "best.containment").alias("match")))
+    contained = F.create_map(*[F.lit(x) for pair in CONTAINS.items() for x in pair])
+    hidden = lambda matches, m: F.exists(matches, lambda other: F.coalesce(F.element_at(contained, other["license"]) == m["license"], F.lit(False)))
+    return (best.groupBy("doc_id").agg(F.collect_list("match").alias("matches"))
+            .select("doc_id", F.inline(F.filter("matches", lambda m: ~hidden(F.col("matches"), m)))))
 
 
 def run_scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

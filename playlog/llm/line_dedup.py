@@ -38,20 +38,23 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """Places of the lines to remove, one row per document that has any.
 
     ``covered`` numbers the lines that hold a word from 0; overlapping windows merge in it.
+    Lines that also belong to the first occurrence of a repeated window are not among them.
     """
     windows = stored(line_windows(docs), "line-windows")
     place = F.struct("doc_id", "start", "version")
     repeated = stored(windows.groupBy("digest").agg(F.count("*").alias("n"), F.min(place).alias("first"))
                       .filter("n > 1").select("digest", "first"), "line-repeats")
-    later = windows.join(repeated, "digest").filter(place != F.col("first"))
-    lines = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.array(*[s + k for k in range(WINDOW_LINES)]))))
-    return later.groupBy("doc_id", "version").agg(F.collect_set("start").alias("starts")).select("doc_id", "version", lines.alias("covered"))
+    is_first = place == F.col("first")
+    starts = windows.join(repeated, "digest").groupBy("doc_id", "version").agg(
+        F.collect_set(F.when(~is_first, F.col("start"))).alias("later"), F.collect_set(F.when(is_first, F.col("start"))).alias("kept"))
+    lines = lambda starts: F.flatten(F.transform(starts, lambda s: F.array(*[s + k for k in range(WINDOW_LINES)])))
+    return starts.select("doc_id", "version", F.array_except(lines("later"), lines("kept")).alias("covered")).filter(F.size("covered") > 0)
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with later occurrences of repeated three-line windows cut from ``text``.
 
-    Adds ``lines_removed``.  Blank lines never count and stay.  Texts of fewer than
+    Adds ``lines_removed``, in place of a column of that name.  Blank lines never count and stay.  Texts of fewer than
     three lines with a word, null texts and rows with a null doc_id are unchanged.
     Rows that repeat a doc_id and text are the same document and keep the same lines.
     """
@@ -66,9 +69,10 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
         return bind(F.split(text, "\n", -1), cut)
 
     joined = docs.join(cuts, (docs["doc_id"] == cuts["_id"]) & (F.xxhash64(docs["text"]) == cuts["_version"]), "left")
-    text = F.when(F.col("covered").isNull(), docs["text"]).otherwise(rest(docs["text"], F.col("covered")))
-    return joined.select(*[text.alias("text") if c == "text" else docs[c] for c in docs.columns],
-                         F.coalesce(F.size("covered"), F.lit(0)).cast("bigint").alias("lines_removed"))
+    covered = cuts["covered"]
+    text = F.when(covered.isNull(), docs["text"]).otherwise(rest(docs["text"], covered))
+    return joined.select(*[text.alias("text") if c == "text" else docs[c] for c in docs.columns if c != "lines_removed"],
+                         F.coalesce(F.size(covered), F.lit(0)).cast("bigint").alias("lines_removed"))
 
 
 def run_dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,11 +57,12 @@ FALSE_FORMATS = {
     "email": ["? (at) ?.?"],
     "ip": ["##:##:##:##", "1:2:3:4", "a::b", "##::##"],
     "card": ["20##.####.####", "####/####/####"],
-    "phone": ["20##-##-##", "##.##.20##", "## ## ##", "### ### ### ###", "##/##/####", "1.#.##.#", "#### #### ####"],
+    "phone": ["20##-##-##", "##.##.20##", "## ## ##", "### ### ### ###", "##/##/####", "1.#.##.#", "#### #### ####",
+              "#### ### ###", "#### #### ###", "### ### ###", "#### ###", "##### ##### #####", "#.### #.### #.###", "### ## ###"],
 }
 #: Words before a span that speak for personal data, and words that speak against it.
 FOR_CUES = ["call ", "tel: ", "phone ", "mobile ", "card ", "visa ", "contact ", "mail ", "host ", "address "]
-AGAINST_CUES = ["order ", "isbn ", "version ", "date ", "total ", "invoice ", "page ", "table ", "serial ", "time "]
+AGAINST_CUES = ["order ", "isbn ", "version ", "date ", "total ", "invoice ", "page ", "table ", "serial ", "time ", "ratio ", "size ", "sum "]
 #: Least share of right spans among the accepted ones, on the calibration half.
 MIN_PRECISION = 0.95
 
@@ -204,7 +205,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Both are arrays of (start, kind_no, end), in characters with the end exclusive, sorted,
     and ``kind_no`` counts :data:`KINDS` from 0.  An added span that overlaps a plain one,
     or a better added one that stays, is dropped.  A null text has no spans.  Repeated rows are
-    alike; rows with a null doc_id get plain spans only.
+    alike, and rows that share a doc_id, or have none, are told apart by their texts.
     """
     text = empty_if_null(F.col("text"))
     none = F.array().cast("array<struct<start:int,kind_no:int,end:int>>")
@@ -218,18 +219,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         return F.coalesce(F.transform(spans, lambda s: F.struct(F.lit(kind).alias("kind"), s.alias("span"))),
                           F.array().cast("array<struct<kind:string,span:struct<start:int,end:int,value:string,before:string>>>"))
 
-    found = stored(docs.select("doc_id", F.sort_array(F.concat(*map(plain, KINDS))).alias("plain"), F.concat(*map(proposed, KINDS)).alias("proposed")), "personal-spans")
+    found = stored(docs.select("doc_id", F.xxhash64("text").alias("version"), F.sort_array(F.concat(*map(plain, KINDS))).alias("plain"), F.concat(*map(proposed, KINDS)).alias("proposed")), "personal-spans")
 
     model, thresholds = learn_spans(docs.sparkSession)
     limit = F.element_at(F.create_map(*[F.lit(x) for k in KINDS for x in (k, thresholds.get(k, 2.0))]), F.col("kind"))
-    scored = model.transform(_with_features(found.select("doc_id", F.inline("proposed")).select("doc_id", "kind", "span.*")))
+    scored = model.transform(_with_features(found.select("doc_id", "version", F.inline("proposed")).select("doc_id", "version", "kind", "span.*")))
     kind_no = (F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")) - 1).cast("int")
-    accepted = (scored.withColumn("score", vector_to_array("probability")[1]).filter(F.col("score") >= limit).groupBy("doc_id")
+    accepted = (scored.withColumn("score", vector_to_array("probability")[1]).filter(F.col("score") >= limit).groupBy(F.col("doc_id").alias("id"), F.col("version").alias("of"))
                 .agg(F.collect_set(F.struct("start", kind_no.alias("kind_no"), "end", "score")).alias("accepted")))
 
     sure = F.transform("plain", lambda s: F.struct(s["start"].alias("start"), s["kind_no"].alias("kind_no"), s["end"].alias("end"), F.lit(2.0).alias("score")))
     added = F.transform(best_apart(F.sort_array(F.concat(sure, "accepted"))), lambda s: F.struct(s["start"].alias("start"), s["kind_no"].alias("kind_no"), s["end"].alias("end")))
-    return found.join(accepted, "doc_id", "left").select("doc_id", "plain", F.coalesce(added, none).alias("added"))
+    return found.join(accepted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("of")), "left").select("doc_id", "plain", F.coalesce(added, none).alias("added"))
 
 
 def spell_spans(spans: Column) -> Column:

@@ -57,7 +57,9 @@ def test_similar_documents_meet_in_one_component(odd_docs):
         assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == {i: (len(s), lowest[i]) for i, s in sets.items()}
 
 
-def test_tree_links_equal_all_pairs():
+def test_tree_links_equal_all_pairs(monkeypatch):
+    monkeypatch.setattr(jaccard, "LEAF_DOCS", 3)
+    monkeypatch.setattr(jaccard, "FAN_OUT", 2)
     draw = random.Random(4)
     sets = [np.unique(np.array(draw.sample(range(60), draw.randint(20, 50)), dtype=np.uint64)) for _ in range(40)]
     sizes = [len(s) for s in sets]
@@ -227,3 +229,96 @@ def test_texts_without_letters_have_no_language(spark):
     got = by_id(language.identify_language(docs.withColumn("held_out", language.held_out(F.col("doc_id"))), languages, matrix))
     assert {i: r["lang_pred"] == "und" for i, r in got.items()} == {1: True, None: False, 3: False, 4: True}
     assert got[None]["held_out"] is False
+
+
+def components(sets, percent):
+    """Lowest id reachable over links, from all pairs."""
+    lowest = {i: i for i in sets}
+
+    def root(i):
+        while lowest[i] != i:
+            i = lowest[i]
+        return i
+
+    for i, a in sets.items():
+        for j, b in sets.items():
+            if j < i and 100 * (both := len(a & b)) >= percent * (len(a) + len(b) - both) and both:
+                low, high = sorted((root(i), root(j)))
+                lowest[high] = low
+    return {i: root(i) for i in sets}
+
+
+@pytest.mark.parametrize("with_origin", [True, False])
+def test_a_family_of_near_copies_over_many_blocks(spark, monkeypatch, with_origin):
+    monkeypatch.setattr(jaccard, "KEY_BLOCK_DOCS", 40)
+    monkeypatch.setattr(jaccard, "SET_BLOCK_DOCS", 30)
+    draw = random.Random(12)
+    base = [f"b{i}" for i in range(70)]
+    texts = [base] if with_origin else []
+    for _ in range(350):
+        copy = list(base)
+        for _ in range(draw.randint(1, 4)):
+            at = draw.randrange(len(copy))
+            copy[at:at + draw.randint(0, 2)] = [f"n{draw.randrange(30)}"]
+        texts.append(copy)
+    texts += [[f"n{draw.randrange(500)}" for _ in range(draw.randint(1, 60))] for _ in range(150)]
+    draw.shuffle(texts)
+    sets = {i: {tuple(t[k:k + 5]) for k in range(max(1, len(t) - 4))} for i, t in enumerate(texts)}
+    got = by_id(jaccard.group_similar(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")))
+    assert {i: r["component_id"] for i, r in got.items()} == components(sets, 80)
+
+
+def test_lines_of_first_occurrences_stay(spark):
+    draw = random.Random(2)
+    texts = ["same\n" * 4, "a\nb\nc\nd", "x\na\nb\n\nc\ny"] + ["\n".join(draw.choices("pqrs", k=draw.randint(0, 12))) for _ in range(60)]
+    got = by_id(line_dedup.dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("covered", F.lit(1))))
+    held = [[k for k, x in enumerate(t.split("\n")) if x.strip()] for t in texts]
+    seen, keep, cut = {}, set(), set()
+    for i, places in enumerate(held):
+        lines = texts[i].split("\n")
+        for at in range(len(places) - 2):
+            window = places[at:at + 3]
+            first = seen.setdefault(tuple(lines[k] for k in window), (i, window))
+            if first != (i, window):
+                keep |= {(first[0], k) for k in first[1]}
+                cut |= {(i, k) for k in window}
+    for i, text in enumerate(texts):
+        assert got[i]["text"] == "\n".join(x for k, x in enumerate(text.split("\n")) if (i, k) not in cut - keep)
+    assert got[0]["text"] == "same\n" * 3 and got[2]["text"] == "x\n\ny"
+
+
+def test_repeated_rows_each_have_a_place_in_the_mix(spark):
+    rows = [(i // 3, "w " * (5 + i // 3 % 20), "ab"[i % 2 if i > 300 else 0], 7) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _copies long")
+    plan = mixing.mixing_plan(docs).collect()
+    assert Counter((r["doc_id"], r["source"]) for r in plan) == Counter((r[0], r[2]) for r in rows)
+    for source in "ab":
+        mine = [r for r in plan if r["source"] == source]
+        assert abs(sum(r["size"] * r["copies"] for r in mine) - mine[0]["target"]) <= 0.02 * mine[0]["target"] + 75
+    mixed = mixing.mix_sources(docs)
+    assert mixed.count() == sum(r["copies"] for r in plan) and mixed.columns == docs.columns
+
+
+def test_added_spans_stay_with_their_row(spark):
+    # Made-up texts.
+    rows = [(1, "host 2001:db8::1 up"), (1, "nothing here"), (None, "host 2001:db8::1 up"), (None, None), (2, "ratio 1024 768 600 wide")]
+    got = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, len(r["added"])) for r in got) == [(0, 0), (0, 1), (1, 0), (1, 1), (2, 0)]
+
+
+def test_licenses_with_common_text(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met "
+    third = "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software"
+    texts = [("BSD-2-Clause", bsd), ("BSD-3-Clause", bsd + third), ("ISC", "It is licensed under the ISC License."),
+             ("EPL-2.0", "It is licensed under the Eclipse Public License 2.0 as a whole"), ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0.")]
+    got = licenses.scan_licenses(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string"))
+    assert sorted((r["doc_id"], r["license"]) for r in got.collect()) == [(i, name) for i, (name, _) in enumerate(texts)]
+
+
+def test_stages_keep_columns_that_operators_would_replace(odd_docs):
+    extra = {c: F.lit(5) for c in ("score", "lang_pred", "lines_removed", "covered", "copy", "_copies", "others")}
+    docs = odd_docs.withColumns(extra)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(docs.sparkSession, docs, "")
+        assert docs.columns == odd_docs.columns + list(extra)
+    assert docs.count() and docs.filter(" OR ".join(f"{c} <> 5" for c in extra)).count() == 0
