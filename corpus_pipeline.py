@@ -7,17 +7,23 @@ return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.llm.bpe import default_vocabulary, encode_documents
-from playlog.llm.common import read_table, stored
+from playlog.llm.common import read_table, stored, unused_name
 from playlog.llm.jaccard import group_similar
 from playlog.llm.language import UNKNOWN, identify_language, learn_languages
 from playlog.llm.line_dedup import dedup_lines
 from playlog.llm.mixing import mix_sources
 
 
+def _set_aside(docs: DataFrame, *added: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with other names for columns that an operator would replace, and its columns under their own names."""
+    names = {c: unused_name(c, docs) if c.lower() in added else c for c in docs.columns}
+    return docs.withColumnsRenamed(names), [F.col(f"`{name}`").alias(c) for c, name in names.items()]
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters, such as numbers or symbols alone; correct ``lang``.
 
@@ -26,14 +32,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     languages, log_probabilities = learn_languages(docs.select("doc_id", "text", "lang").filter(F.col("lang") != UNKNOWN))
     if not languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
+    docs, columns = _set_aside(docs, "lang_pred", "score")
     found = identify_language(docs, languages, log_probabilities)
-    return found.filter(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    return found.filter(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of lines that earlier documents hold, and drop what has no words left."""
+    docs, columns = _set_aside(docs, "lines_removed")
     return (dedup_lines(docs).filter((F.col("lines_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-            .withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns))
+            .withColumn("n_chars", F.length("text").cast("bigint")).select(*columns))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
