@@ -157,8 +157,12 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES)
         return F.transform(F.filter(windows, lambda w: F.exists(w["minima"], lambda m: m.isin(wanted))), near)
 
     found = docs.select("doc_id", F.inline(bind(_shingles(empty_if_null(F.col("text"))), hits)))
-    # The templates are a short constant list, so sending them to every task is safe.
-    pairs = found.join(F.broadcast(table), F.arrays_overlap(found["minima"], table["minima"]))
+    found = found.select("doc_id", "word", "near", "minima", F.explode(F.array_distinct("minima")).alias("minimum"))
+    by_minimum = table.select("license", "text", "template", F.col("minima").alias("all_minima"), F.explode("minima").alias("minimum"))
+    # The templates are a short constant list, so sending them to every task is safe. Of the minima that a
+    # window shares with a template, the first makes the pair.
+    pairs = (found.join(F.broadcast(by_minimum), "minimum")
+             .filter(F.array_intersect("minima", "all_minima")[0] == F.col("minimum")))
     least = F.when(F.col("text").rlike("[0-9]"), 1.0).otherwise(MIN_CONTAINMENT)
     share = F.size(F.array_intersect("near", "template")) / F.size(F.array_distinct("template"))
     best = (pairs.select("doc_id", "license", "word", share.alias("containment"), least.alias("least")).filter("containment >= least")

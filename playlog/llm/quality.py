@@ -15,6 +15,8 @@ from playlog.llm.common import WORD, bind, empty_if_null, read_table, stored
 
 #: A host is dropped when its shrunk failure rate is above this.
 MAX_HOST_FAILURES = 0.6
+#: Documents that the prior weighs as much as: at least, without hosts to compare, and at most.
+PRIOR_WEIGHTS = 1.0, 20.0, 1000.0
 
 
 def repeated_words(words: Column) -> Column:
@@ -49,16 +51,30 @@ def base_failed() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
+def prior(hosts: int, docs: int, failed: int, spread: float, squares: float) -> tuple[float, float]:
+    """Mean and weight of the beta prior, from sums over hosts: documents, failures, failures²/documents, documents²."""
+    least, default, most = PRIOR_WEIGHTS
+    mean = failed / docs if docs else 0.0
+    chance = (hosts - 1) / docs if docs else 0.0
+    room = 1 - squares / docs ** 2 - chance if docs else 0.0
+    if room <= 1e-9 or not 0 < mean < 1:
+        return mean, default
+    likeness = ((spread / docs - mean ** 2) / (mean * (1 - mean)) - chance) / room
+    return mean, min(max(1 / likeness - 1, least), most) if likeness > 0 else most
+
+
 def host_verdicts(measured: DataFrame, max_failures: float = MAX_HOST_FAILURES) -> DataFrame:
     """Shrunk failure rate and verdict per host.
 
-    The prior's mean and weight are the moments of the host rates.  With one host,
-    or with hosts that all agree, there is no spread to fit and the prior weighs as much as 20 documents.
+    Rates of small hosts spread by chance alone.  The prior is as wide as the spread that
+    goes beyond this: hosts that differ no more than chance would have them get almost
+    the rate of the corpus.  One host, or documents that all pass or all fail, leave nothing to fit.
     """
+    n, failed = F.col("n"), F.col("failed")
     rates = stored(measured.groupBy("host").agg(F.count("*").alias("n"), F.sum(base_failed().cast("int")).alias("failed")), "host-rates")
-    moments = rates.select((F.col("failed") / F.col("n")).alias("rate")).agg(F.avg("rate").alias("mean"), F.var_samp("rate").alias("var")).first()
-    mean, var = moments["mean"] or 0.0, moments["var"] or 0.0
-    weight = max(mean * (1 - mean) / var - 1, 1.0) if var > 1e-9 else 20.0
+    sums = rates.agg(F.count("*").alias("hosts"), F.sum("n").alias("docs"), F.sum("failed").alias("failed"),
+                     F.sum(failed * failed / n).alias("spread"), F.sum(n.cast("double") * n).alias("squares")).first()
+    mean, weight = prior(sums["hosts"], sums["docs"] or 0, sums["failed"] or 0, sums["spread"] or 0.0, sums["squares"] or 0.0)
     rate = (F.col("failed") + F.lit(mean * weight)) / (F.col("n") + F.lit(weight))
     return rates.select("host", rate.alias("host_failure_rate"), (rate <= max_failures).alias("host_kept"))
 

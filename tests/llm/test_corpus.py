@@ -38,7 +38,7 @@ def test_counts_of_repeated_words_lines_and_symbols(odd_docs):
         r = got[row["doc_id"]]
         assert (r["n_words"], r["word_chars"], r["n_repeat_words"]) == (len(words), sum(map(len, words)), len(covered))
         assert r["base_failed"] == (len(words) < 50 or 100 * len(covered) > 50 * len(words))
-        assert r["n_symbols"] == len(re.findall(r"[#*$%&|<>]", text))
+        assert (r["n_symbols"], r["n_dup_lines"]) == (len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)))
 
 
 def test_similar_documents_meet_in_one_component(odd_docs):
@@ -322,3 +322,46 @@ def test_stages_keep_columns_that_operators_would_replace(odd_docs):
         docs = stage(docs.sparkSession, docs, "")
         assert docs.columns == odd_docs.columns + list(extra)
     assert docs.count() and docs.filter(" OR ".join(f"{c} <> 5" for c in extra)).count() == 0
+
+
+def test_hosts_are_judged_by_more_than_chance(spark):
+    # 400 hosts of 3 documents that all fail at one rate, then the same hosts beside bad ones.
+    draw = random.Random(7)
+    good, bad = " ".join(f"w{i}" for i in range(60)), "too short"
+    alike = [(f"h{i}", bad if draw.random() < 0.3 else good) for i in range(400) for _ in range(3)]
+    table = lambda rows: spark.createDataFrame([(i, t, h) for i, (h, t) in enumerate(rows)], "doc_id long, text string, source string")
+    got = quality.judge_documents(table(alike)).collect()
+    assert all(r["kept"] != r["base_failed"] for r in got) and max(r["host_failure_rate"] for r in got) < 0.4
+    spam = [(f"s{i}", good if k % 10 == 0 else bad) for i in range(20) for k in range(20)]
+    got = quality.judge_documents(table(alike + spam + [(None, good)] * 5)).collect()
+    assert {r["host"] for r in got if not r["kept"] and not r["base_failed"]} == {f"s{i}" for i in range(20)}
+
+
+def test_prior_of_host_rates():
+    draw = np.random.default_rng(3)
+    n = draw.integers(1, 30, 20000)
+    failed = draw.binomial(n, draw.beta(2, 6, 20000))
+    mean, weight = quality.prior(len(n), int(n.sum()), int(failed.sum()), float((failed ** 2 / n).sum()), float((n ** 2).sum()))
+    assert abs(mean - 0.25) < 0.01 and abs(weight - 8) < 1
+    assert quality.prior(0, 0, 0, 0.0, 0.0) == (0.0, 20.0) and quality.prior(1, 9, 3, 1.0, 81.0)[1] == 20.0
+
+
+def test_top_products_over_blocks_of_falling_length(spark, monkeypatch):
+    monkeypatch.setattr(top_products, "BLOCK_VECTORS", 100)
+    monkeypatch.setattr(top_products, "BLOCK_QUERIES", 16)
+    rounds, searched = [], top_products.stored
+    monkeypatch.setattr(top_products, "stored", lambda df, name: rounds.append(name) or searched(df, name))
+    draw = np.random.default_rng(5)
+    for lengths, ends_early in ((draw.pareto(1.0, 1500) + 1, True), (np.ones(1500), False)):
+        vectors = np.floor(draw.normal(size=(1500, 8)) * 20 * lengths[:, None]).astype(int)
+        vectors[40:80], vectors[80] = vectors[40], 0
+        df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<long>")
+        rounds.clear()
+        got = sorted(map(tuple, top_products.top_products(df, df.filter("vec_id % 20 = 0 AND vec_id <> 80"), 5).collect()))
+        expected = []
+        for q in range(0, 1500, 20):
+            scores = vectors @ vectors[q]
+            best = [i for i in np.lexsort((np.arange(1500), -scores)) if i != q][:5]
+            expected += [(q, rank + 1, i, scores[i]) for rank, i in enumerate(best)] if q != 80 else []
+        assert got == expected
+        assert (rounds.count("best-products") < 4) == ends_early
