@@ -133,9 +133,9 @@ def with_load_time(df: DataFrame, at=None) -> DataFrame:
     return df.withColumn("last_updated", stamp.cast("timestamp"))
 
 
-def track_rows(docs: DataFrame, at) -> DataFrame:
-    """Usable documents, first per id in object-name order, stamped ``last_updated = at``."""
-    usable = classify_track_docs(docs).where(F.col("reason").isNull())
+def track_rows(classified: DataFrame, at) -> DataFrame:
+    """Usable ones of classified documents, first per id in object-name order, stamped ``last_updated = at``."""
+    usable = classified.where(F.col("reason").isNull())
     first = first_per_key(usable, "track_id", [F.col("object_key").asc()])
     return with_load_time(first.select(*TRACK_COLUMNS), at)
 
@@ -146,7 +146,7 @@ def load_tracks(docs: DataFrame, at=None) -> DataFrame:
     ``at`` is the load time written to ``last_updated``; pass a fixed value for
     reruns that must give identical rows.
     """
-    return track_rows(docs, at)
+    return track_rows(classify_track_docs(docs), at)
 
 
 def track_dimension_history(docs: DataFrame) -> DataFrame:

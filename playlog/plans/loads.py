@@ -70,10 +70,18 @@ def load_from_folder(spark: SparkSession, folder: str, target: str) -> DataFrame
 
 
 def load_tracks_job(docs: DataFrame, target: str, quarantine: str, at: datetime) -> None:
-    """Rebuild the track dimension from landed documents, clustered by ``track_id``."""
-    rejects = loads.reject_track_docs(docs)
-    replace_table(rejects, quarantine, rejects.schema)
-    write_clustered(loads.load_tracks(docs, at), target, ["track_id"], ALL_TRACKS)
+    """Rebuild the track dimension from landed documents, clustered by ``track_id``.
+
+    Names come second in the order, so that the documents without an id, of which
+    there may be many, spread over several tasks.
+    """
+    classified = spill(loads.classify_track_docs(docs))
+    try:
+        rejects = classified.where(F.col("reason").isNotNull()).select("object_key", "reason")
+        replace_table(rejects, quarantine, rejects.schema)
+        write_clustered(loads.track_rows(classified, at), target, ["track_id", "name"], ALL_TRACKS)
+    finally:
+        classified.unpersist()
 
 
 def _stored(spark: SparkSession, job, *args, name: str) -> DataFrame:
