@@ -245,10 +245,11 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
 def similar_links(docs: DataFrame, keys: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar documents of ``keys``, not every similar pair."""
     keys = stored(keys, "similar-keys")
-    rows = keys.select(F.explode("keys").alias("key"), "doc_id", "n", "rare")
+    # Both sides of the join read one shuffle: few keys repeat within a task, so counting them before it saves nothing.
+    rows = keys.select(F.explode("keys").alias("key"), "doc_id", "n", "rare").repartition("key")
     # The fewer shingles a member has for itself, the more others it resembles.
-    groups = stored(rows.groupBy("key").agg(F.min(F.struct("rare", "doc_id", "n")).alias("pivot"), F.count("*").alias("members")).filter("members > 1"), "similar-pivots")
-    shared = stored(rows.drop("rare").join(groups, "key"), "similar-shared")
+    groups = rows.groupBy("key").agg(F.min(F.struct("rare", "doc_id", "n")).alias("pivot"), F.count("*").alias("members")).filter("members > 1")
+    shared = stored(rows.join(groups, "key"), "similar-shared")
     beyond = F.greatest(*[F.floor((percent * F.col(n) + 99) / 100) - 1 for n in ("n", "pivot.n")])
     smaller = F.least("n", "pivot.n")
     # A pair that shares too few keys here but is similar meets again in a larger group.
