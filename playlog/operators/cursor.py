@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -143,33 +144,70 @@ def newest_first() -> list[Column]:
             F.col("item_json").asc()]
 
 
+def number_pages(items: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Each listener's items numbered newest first, in pages of ``page_size``.
+
+    ``items`` may carry ``skip_rows``: how many of a listener's newest rows an
+    earlier batch took already.  Adds ``item_json``, ``item_bytes`` and ``page``
+    (1 for the newest), and for a later batch to go on from: ``position``,
+    ``tie_position`` (place among the rows of the same instant) and ``is_last``
+    (no older row in the range).
+    """
+    skip = F.coalesce(F.col("skip_rows"), F.lit(0)) if "skip_rows" in items.columns else F.lit(0)
+    listener = Window.partitionBy("listener_id")
+    order = listener.orderBy(*newest_first())
+    return (items.withColumn("item_json", encode_json(feed_item()))
+            .withColumn("item_bytes", F.octet_length("item_json").cast("long"))
+            .withColumn("_row", F.row_number().over(order))
+            .withColumn("is_last", F.lead(F.lit(1)).over(order).isNull())
+            .withColumn("tie_position", F.col("_row") - F.rank().over(listener.orderBy(newest_first()[0])) + 1)
+            .withColumn("position", F.col("_row") - skip)
+            .where(F.col("position") > 0)
+            .withColumn("page", F.floor((F.col("position") - 1) / page_size).cast("long") + 1).drop("_row"))
+
+
 def take_within_budget(items: DataFrame, max_bytes: int = MAX_BATCH_BYTES,
                        page_size: int = PAGE_SIZE) -> DataFrame:
     """Whole pages of ``page_size`` items per listener, newest first, within a byte cap.
 
     A page is taken while the bytes of the pages before it are under
     ``max_bytes``, so the page that crosses the cap stays and the first page
-    always does.  ``items`` may carry ``skip_rows``: how many of a listener's
-    newest rows an earlier batch took already.  Adds ``item_json``,
-    ``item_bytes``, ``page`` (1 for the newest) and ``bytes_before``, and for a
-    later batch to go on from: ``position``, ``tie_position`` (place among the
-    rows of the same instant) and ``is_last`` (no older row in the range).  All
-    of them come from running windows over one sort, which spills to disk.
+    always does.  Adds ``bytes_before`` and the columns of :func:`number_pages`.
+    All of them come from running windows over one sort, which spills to disk.
     """
-    skip = F.coalesce(F.col("skip_rows"), F.lit(0)) if "skip_rows" in items.columns else F.lit(0)
-    listener = Window.partitionBy("listener_id")
-    order = listener.orderBy(*newest_first())
-    numbered = (items.withColumn("item_json", encode_json(feed_item()))
-                .withColumn("item_bytes", F.octet_length("item_json").cast("long"))
-                .withColumn("_row", F.row_number().over(order))
-                .withColumn("is_last", F.lead(F.lit(1)).over(order).isNull())
-                .withColumn("tie_position", F.col("_row") - F.rank().over(listener.orderBy(newest_first()[0])) + 1)
-                .withColumn("position", F.col("_row") - skip)
-                .where(F.col("position") > 0))
+    order = Window.partitionBy("listener_id").orderBy(*newest_first())
     before = F.coalesce(F.sum("item_bytes").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     page_start = F.when((F.col("position") - 1) % page_size == 0, F.col("_before"))
-    return (numbered.withColumn("page", F.floor((F.col("position") - 1) / page_size).cast("long") + 1)
+    return (number_pages(items, page_size)
             .withColumn("_before", before)
             .withColumn("bytes_before", F.last(page_start, ignorenulls=True).over(
                 order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-            .where(F.col("bytes_before") < F.lit(max_bytes)).drop("_row", "_before"))
+            .where(F.col("bytes_before") < F.lit(max_bytes)).drop("_before"))
+
+
+def split_by_budget(numbered: DataFrame, max_bytes: int) -> DataFrame:
+    """All numbered items, dealt to the batches that repeated :func:`take_within_budget` would take.
+
+    Adds ``batch`` (1 for the newest).  In later batches ``until_ms`` and
+    ``skip_rows`` tell where the batch before stopped.  Only the pages' sizes
+    are walked one after another, listener by listener.
+    """
+    def deal(pages: pd.DataFrame) -> pd.DataFrame:
+        pages = pages.sort_values("page", ignore_index=True)
+        batch, before, stop, dealt = 1, 0, (None, None), []
+        for i, size in enumerate(pages["bytes"]):
+            if before >= max_bytes:
+                batch, before, stop = batch + 1, 0, (pages["oldest_ms"][i - 1], pages["tied"][i - 1])
+            before += size
+            dealt.append((batch, *stop))
+        found = pd.DataFrame(dealt, columns=["batch", "from_ms", "from_skip"]).astype("Int64")
+        return pd.concat([pages[["listener_id", "page"]], found], axis=1)
+
+    pages = numbered.groupBy("listener_id", "page").agg(
+        F.sum("item_bytes").alias("bytes"), F.min("played_ms").alias("oldest_ms"),
+        F.max_by("tie_position", "position").cast("long").alias("tied"))
+    dealt = pages.groupBy("listener_id").applyInPandas(
+        deal, "listener_id bigint, page bigint, batch bigint, from_ms bigint, from_skip bigint")
+    return (numbered.join(dealt, ["listener_id", "page"])
+            .withColumn("until_ms", F.coalesce("from_ms", "until_ms"))
+            .withColumn("skip_rows", F.coalesce("from_skip", "skip_rows")).drop("from_ms", "from_skip"))

@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 
 from playlog.functions import encode_json, from_epoch_ms, play_batch_key
 from playlog.operators.cursor import (
-    MAX_BATCH_BYTES, PAGE_SIZE, epoch_ms, feed_in_range, feed_item, since_bound, sync_since, take_within_budget, visible_feed,
+    MAX_BATCH_BYTES, PAGE_SIZE, epoch_ms, feed_item, number_pages, since_bound, split_by_budget, sync_since, take_within_budget,
+    visible_feed,
 )
 from playlog.operators.loads import load_recent_plays
 from playlog.plans.common import SNAPSHOT_TIME, raw_inputs, spill
@@ -95,14 +96,14 @@ def envelope(item_json: Column, order: Column) -> Column:
 
 
 def batch_objects(taken: DataFrame, now: datetime, run_id: str, *more: Column) -> DataFrame:
-    """One landed object per listener from its taken items, items newest first.
+    """One landed object per listener (and ``batch``, if there are several) from its taken items, items newest first.
 
     The object is bounded by the batch byte cap, so it fits in one task.  The
     name of an object that continues a cut range also tells where it continues,
     so that no two of them share a name.  ``more`` aggregates are added as columns.
     """
     skip = F.first("skip_rows") if "skip_rows" in taken.columns else F.lit(None)
-    grouped = taken.groupBy("listener_id").agg(
+    grouped = taken.groupBy("listener_id", *[c for c in taken.columns if c == "batch"]).agg(
         F.first("since_ms").alias("since_ms"), F.first("until_ms").alias("until_ms"),
         skip.cast("long").alias("_skip"),
         F.count(F.lit(1)).alias("n_items"), F.min("played_ms").alias("oldest_ms"),
@@ -119,16 +120,23 @@ def batch_objects(taken: DataFrame, now: datetime, run_id: str, *more: Column) -
 
 def sync_run(feed: DataFrame, state: DataFrame, landing: str, now: datetime, restart: bool = False,
              max_bytes: int = MAX_BATCH_BYTES, page_size: int = PAGE_SIZE,
-             land: Lander = land_objects) -> DataFrame:
-    """Land one capped batch per listener; return what landed, with ``cut`` per listener.
+             land: Lander = land_objects, drain: bool = False) -> DataFrame:
+    """Land one capped batch per listener; return what landed, with ``cut`` per object.
 
-    ``cut`` is true when the cap left older rows of the range untaken, and
+    ``cut`` is true when an object leaves older rows of the range untaken, and
     ``tied`` counts the taken rows of the oldest taken instant.  The run's
     objects are spilled to executor disk while they are landed and summarised,
     so the summary (one row per landed object) describes exactly what landed
-    and the feed is scanned once.
+    and the feed is scanned once.  With ``drain`` the batches that follow a cut
+    one land too, each as an object of its own, so a long backlog takes no more
+    passes over the feed than a short one.
     """
-    taken = take_within_budget(batch_range(feed, state, now, restart), max_bytes, page_size)
+    items = batch_range(feed, state, now, restart)
+    if drain:
+        items = spill(number_pages(items, page_size).drop("track", "played_at", "played_ts", "available_at"))
+        taken = split_by_budget(items, max_bytes)
+    else:
+        taken = take_within_budget(items, max_bytes, page_size)
     objects = spill(batch_objects(taken, now, uuid.uuid4().hex, (~F.bool_or("is_last")).alias("cut"),
                                   F.max_by("tie_position", "position").cast("long").alias("tied")))
     try:
@@ -137,6 +145,8 @@ def sync_run(feed: DataFrame, state: DataFrame, landing: str, now: datetime, res
         summary.count()
     finally:
         objects.unpersist()
+        if drain:
+            items.unpersist()
     return summary
 
 
@@ -147,7 +157,9 @@ def advance_state(state: DataFrame, landed: DataFrame, now: datetime, restart: b
     where it stopped and waits to move the cursor; after a restart it goes on
     down to the fixed start.  A drain that finds no more rows is finished too.
     """
-    run = landed.select("listener_id", "cut", "oldest_ms", "newest_ms", "tied")
+    run = landed.groupBy("listener_id").agg(
+        F.bool_and("cut").alias("cut"), F.min_by("tied", F.struct("oldest_ms", -F.col("tied"))).alias("tied"),
+        F.min("oldest_ms").alias("oldest_ms"), F.max("newest_ms").alias("newest_ms"))
     j = state.join(run, "listener_id", "left")
     synced = F.col("newest_ms").isNotNull()
     cut = synced & F.col("cut")
@@ -202,20 +214,19 @@ def sync_until_caught_up(feed: DataFrame, cursors: DataFrame, landing: str, stat
                          now: datetime, max_bytes: int, page_size: int = PAGE_SIZE) -> tuple[DataFrame, DataFrame]:
     """Repeat capped syncs until a run lands nothing.  Returns (per-listener totals, cursors).
 
-    A run cut short by the cap is followed by runs that drain the gap below its
-    oldest play; the cursor moves to the newest play of the first run only once
-    the gap is empty, so every feed row of the range lands exactly once.  Each
-    run appends one summary row per landed object to a run log beside the
-    cursor versions; the totals come from that log.
+    A batch cut short by the cap is followed by batches that drain the gap below
+    its oldest play; the cursor moves to the newest play of the first batch only
+    once the gap is empty, so every feed row of the range lands exactly once.
+    All batches of a gap are worked out and landed together.  One summary row per
+    landed object goes to a run log beside the cursor versions; the totals come
+    from that log, and ``runs`` counts a listener's batches.
     """
     spark = feed.sparkSession
     state_dir = f"{state_dir}/{uuid.uuid4().hex}"  # each call counts its own runs
     state = save_state(with_state_columns(cursors), f"{state_dir}/0")
     log = f"{state_dir}/runs"
-    # Every run takes from the same rows, so the feed is scanned once.
-    backlog = spill(feed_in_range(feed, state, now).select(*feed.columns))
     for run in itertools.count(1):
-        landed = sync_run(backlog, state, landing, now, False, max_bytes, page_size)
+        landed = sync_run(feed, state, landing, now, False, max_bytes, page_size, drain=True)
         idle = landed.isEmpty() and state.where(F.col("drain_until_ms").isNotNull()).isEmpty()
         if not idle:
             landed.select("listener_id", "object_key", "n_items").write.mode("append").parquet(log)
@@ -223,7 +234,6 @@ def sync_until_caught_up(feed: DataFrame, cursors: DataFrame, landing: str, stat
         landed.unpersist()
         if idle:
             break
-    backlog.unpersist()
     try:
         landed_all = spark.read.parquet(log)
     except Exception as exc:

@@ -107,3 +107,25 @@ def test_restart_and_vanished_rows_end_a_drain(spark, tmp_path):
     assert (again.first().cursor_ms, again.first().drain_until_ms) == (ms("2024-03-02T10:00:00Z"), None)
     _, ended = sync.sync_recent_plays(feed.limit(0), cut, str(tmp_path / "c"), str(tmp_path / "s"), NOW)
     assert (ended.first().cursor_ms, ended.first().drain_until_ms) == (ms("2024-03-01T10:00:29Z"), None)
+
+
+def test_catching_up_lands_the_batches_of_single_syncs_in_a_fixed_number_of_passes(spark, tmp_path, monkeypatch):
+    early = datetime(2024, 1, 1)
+    rows = [(1, f"2024-03-01T10:{i // 60:02d}:{i % 60:02d}Z", early, f"t{i}") for i in range(95)]
+    rows += [(1, "2024-03-01T10:00:05Z", early, "tie")] * 35 + [(2, "2024-03-01T11:00:00Z", early, "x")] * 25
+    feed, state = feed_rows(spark, rows), cursors(spark, [(1, 0, None, None), (2, 0, None, None)])
+    single, together = str(tmp_path / "single"), str(tmp_path / "together")
+    after = state
+    while True:
+        summary, after = sync.sync_recent_plays(feed, after, single, str(tmp_path / "a"), NOW, max_bytes=2500, page_size=10)
+        if summary.isEmpty():
+            break
+    passes = []
+    run = sync.sync_run
+    monkeypatch.setattr(sync, "sync_run", lambda *args, **more: passes.append(1) or run(*args, **more))
+    totals, caught_up = sync.sync_until_caught_up(feed, state, together, str(tmp_path / "b"), NOW, 2500, page_size=10)
+    assert len(passes) == 2
+    objects = [sorted(read_landed_objects(spark, zone).select("object_key", "body").collect()) for zone in (single, together)]
+    assert len(objects[0]) > 5 and objects[0] == objects[1]
+    assert sum(r.n_items for r in totals.collect()) == len(rows)
+    assert sorted(after.drop("updated_at").collect()) == sorted(caught_up.drop("updated_at").collect())
