@@ -298,7 +298,7 @@ def write_play_batch(feed: DataFrame, landing: str, since: datetime, now: dateti
                 .withColumn("until_ms", F.lit(epoch_ms(now)).cast("long"))
                 .withColumn("played_ms", F.coalesce(F.col("played_ms"), F.lit(-1))))
     objects = batch_objects(rows, now, uuid.uuid4().hex)
-    land_objects(objects.select(*[f.name for f in OBJECTS.fields]), landing)
+    land_objects(objects.select(*[f.name for f in OBJECTS.fields]), landing, grouped=True)
 
 
 def run_write_play_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

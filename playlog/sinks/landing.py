@@ -43,12 +43,18 @@ def landed_files(path: str) -> str:
     return f"{path}/objects"
 
 
-def land_objects(objects: DataFrame, path: str) -> None:
+def land_objects(objects: DataFrame, path: str, grouped: bool = False) -> None:
     """Write ``objects`` (one row per object, ``object_key`` unique) into the zone at ``path``.
 
-    Objects already there under other keys stay as they are.
+    Objects already there under other keys stay as they are.  ``grouped`` says that the
+    objects come straight out of a grouping, whose shuffle has sized the files already.
     """
-    objects.hint("rebalance").write.parquet(f"{landed_files(path)}/{LANDING}={_new_id()}")
+    (objects if grouped else objects.hint("rebalance")).write.parquet(f"{landed_files(path)}/{LANDING}={_new_id()}")
+
+
+def _repeated(names: DataFrame) -> DataFrame:
+    """Keys that landed more than once, with the ``latest`` landing of each."""
+    return names.groupBy(KEY).agg(F.max(LANDING).alias("latest"), F.min(LANDING).alias("first")).where("latest > first").select(KEY, "latest")
 
 
 def _contents(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -66,9 +72,13 @@ def _contents(spark: SparkSession, path: str, schema: T.StructType) -> tuple[Dat
                  .unionByName(merged.select(KEY, F.lit(_CARRIED).alias(LANDING))))
         everything = everything.unionByName(merged.withColumn(LANDING, F.lit(_CARRIED)))
     # Only keys are grouped here, and hardly any lands twice, so bodies are rarely moved.
-    repeated = names.groupBy(KEY).agg(F.max(LANDING).alias("latest"), F.min(LANDING).alias("first")).where("latest > first").select(KEY, "latest")
-    if not repeated.isEmpty():
-        everything = everything.join(repeated, KEY, "left").where(F.col("latest").isNull() | (F.col(LANDING) == F.col("latest")))
+    if not _repeated(names).isEmpty():
+        # A rerun replaces whole landings as a rule; their files are not read at all.
+        latest = names.groupBy(KEY).agg(F.max(LANDING).alias(LANDING)).select(LANDING).distinct()
+        in_use = F.col(LANDING).isin([r[LANDING] for r in latest.collect()])
+        everything, repeated = everything.where(in_use), _repeated(names.where(in_use))
+        if not repeated.isEmpty():
+            everything = everything.join(repeated, KEY, "left").where(F.col("latest").isNull() | (F.col(LANDING) == F.col("latest")))
     return everything.select(KEY, *[f.name for f in fields], HOLDS), landed, merged_landings
 
 

@@ -86,3 +86,16 @@ def test_clustered_timeline_files_are_disjoint(spark, recent, scratch):
             ranges.append((values[0], values[-1]))
     ranges.sort()
     assert len(ranges) > 1 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_a_landing_that_is_replaced_whole_is_not_joined(spark, scratch):
+    def land(**bodies):
+        land_objects(spark.createDataFrame([(f"plays/l1/{k}.json", 1, None, body) for k, body in bodies.items()], OBJECTS), scratch)
+
+    land(a="A1", b="B1")
+    land(a="A2", b="B2")
+    again = read_landed_objects(spark, scratch)
+    assert "Join" not in again._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r.body for r in again.collect()) == ["A2", "B2"]
+    land(b="B3")
+    assert sorted(r.body for r in read_landed_objects(spark, scratch).collect()) == ["A2", "B3"]
