@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playlog.plans.loads import load_from_folder
 from playlog.operators import loads
 from playlog.sources import list_landed_ids, read_history_export, read_play_batches
+from playlog.sources.tables import spread_objects
 from rawdata import batch_objects, envelope, export_files, item, track_doc, track_docs
 
 
@@ -175,3 +176,22 @@ def test_export_values_keep_their_text(spark):
         {"a": "1.50", "b": "1e3", "c": "-0.0", "d": 'x": 5, y', "e": "true", "f": None, "g": "2.50", "h": got[0]["record"]["h"], "i": "12345678901234567890"},
         {"ts": "1704103200000"}]
     assert len(got) == 2
+
+
+def test_objects_of_one_row_group_spread_over_tasks(spark, tmp_path):
+    objects = batch_objects(spark, [(f"plays/l1/{i}.json", 1, envelope(item("2024-03-01T10:00:00Z", tid=f"t{i}"))) for i in range(400)])
+    objects.coalesce(1).write.parquet(str(tmp_path / "objects"))
+    small = {"spark.sql.files.maxPartitionBytes": "512", "spark.sql.files.openCostInBytes": "0"}
+    before = {name: spark.conf.get(name) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        stored = spark.read.parquet(str(tmp_path / "objects"))
+        assert stored.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        assert stored.select(F.spark_partition_id()).distinct().count() == 1
+        spread = spread_objects(stored, "object_key")
+        assert spread.count() == 400
+        assert spread.select(F.spark_partition_id()).distinct().count() >= min(4, spark.sparkContext.defaultParallelism)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
