@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from playlog.functions import utc_day
 from playlog.operators import loads, reports, sketches, timeline, tracks
 from playlog.operators.quality import check_not_null
-from playlog.plans.common import SNAPSHOT_TIME, raw_inputs
+from playlog.plans.common import SNAPSHOT_TIME, raw_inputs, spill
 from playlog.schemas import ALL_PLAYS
 from playlog.session import scratch_dir
 from playlog.sinks import replace_table, write_clustered
@@ -131,14 +131,15 @@ def run_timeline_with_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
 MERGE_SPLIT = datetime(2024, 7, 1)
 
 
-#: Listener buckets per day in the stored timeline: a merge rewrites only the
-#: (day, bucket) slices its new plays touch, not whole days of every listener.
+#: Listener buckets per month in the stored timeline: a merge rewrites only the
+#: (month, bucket) slices its new plays touch, not whole months of every listener.
+#: Slices by day would be thousands of tiny files, which take longer to write than their rows.
 LISTENER_BUCKETS = 16
-SLICE = ["day", "bucket"]
+SLICE = ["month", "bucket"]
 
 
 def _sliced(df: DataFrame, buckets: int) -> DataFrame:
-    return (df.withColumn("day", utc_day("played_at"))
+    return (df.withColumn("month", F.trunc(utc_day("played_at"), "month"))
               .withColumn("bucket", F.pmod(F.xxhash64("listener_id"), F.lit(buckets)).cast("int")))
 
 
@@ -150,7 +151,7 @@ def _rebalanced(df: DataFrame) -> DataFrame:
 
 def store_sliced_timeline(history: DataFrame, recent: DataFrame, target: str,
                           buckets: int = LISTENER_BUCKETS) -> None:
-    """Store the timeline partitioned by UTC day and listener bucket, the layout
+    """Store the timeline partitioned by UTC month and listener bucket, the layout
     :func:`merge_new_plays` updates in place."""
     rows = _sliced(timeline.build_timeline(history, recent), buckets)
     _rebalanced(rows).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*SLICE).parquet(target)
@@ -160,20 +161,24 @@ def merge_new_plays(spark: SparkSession, target: str, history: DataFrame, recent
                     staging: str, buckets: int = LISTENER_BUCKETS) -> None:
     """Upsert new plays into the sliced timeline at ``target`` by (listener, instant).
 
-    Only the (day, listener bucket) slices the new rows touch are read, with
+    Only the (month, listener bucket) slices the new rows touch are read, with
     partition pruning, and rewritten: their stored rows and the new rows are
     deduplicated together under the timeline rule, staged, and then swapped in
     with a dynamic partition overwrite, so untouched slices are never
     rewritten.  Merging the same rows again changes nothing.
     """
     incoming = _sliced(timeline.dedupe_by_priority(timeline.union_sources(history, recent)), buckets)
-    incoming = incoming.select(*timeline.TIMELINE_COLUMNS, *SLICE)
-    touched = incoming.select(*SLICE).distinct()
-    # The calendar bounds the number of days; named in a filter, they prune the stored partitions.
-    days = [row[0] for row in touched.select(SLICE[0]).distinct().collect()]
-    stored = spark.read.parquet(target).where(F.col(SLICE[0]).isin(days)).join(touched, SLICE, "left_semi")
-    merged = timeline.dedupe_by_priority(stored.unionByName(incoming))
-    _rebalanced(merged).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*SLICE).parquet(staging)
+    # Kept for the job, so that raw objects behind the new rows are parsed once.
+    incoming = spill(incoming.select(*timeline.TIMELINE_COLUMNS, *SLICE))
+    try:
+        touched = incoming.select(*SLICE).distinct()
+        # The calendar bounds the number of months; named in a filter, they prune the stored partitions.
+        months = [row[0] for row in touched.select(SLICE[0]).distinct().collect()]
+        stored = spark.read.parquet(target).where(F.col(SLICE[0]).isin(months)).join(touched, SLICE, "left_semi")
+        merged = timeline.dedupe_by_priority(stored.unionByName(incoming))
+        merged.write.mode("overwrite").parquet(staging)
+    finally:
+        incoming.unpersist()
     (_rebalanced(spark.read.parquet(staging))
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy(*SLICE).parquet(target))

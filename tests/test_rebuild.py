@@ -20,3 +20,15 @@ def test_a_rebuild_with_fewer_days_leaves_only_those(spark, scratch):
     assert spark.read.parquet(target).count() == 1
     timeline.merge_new_plays(spark, target, history, recent, f"{scratch}/staging")
     assert spark.read.parquet(target).count() == 2
+
+
+def test_days_of_a_month_share_files(spark, scratch):
+    plays = spark.range(28).select(*[
+        F.timestamp_seconds(F.col("id") * 86400 + 1_706_745_600).alias("played_at") if f.name == "played_at"  # from 2024-02-01
+        else F.lit("1").cast(f.dataType).alias(f.name) for f in RECENT_PLAYS.fields])
+    history = spark.createDataFrame([], HISTORICAL_PLAYS)
+    target = f"{scratch}/timeline"
+    timeline.store_sliced_timeline(history, plays.limit(14), target)
+    timeline.merge_new_plays(spark, target, history, plays, f"{scratch}/staging")
+    stored = spark.read.parquet(target)
+    assert stored.count() == 28 and len(stored.inputFiles()) == 1
