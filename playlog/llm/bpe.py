@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from playlog.llm.common import keep_in_worker, read_table
 
-#: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 800_000
+#: Words in each of the two halves of a worker's memory, and pairs of tokens it remembers; more would take memory from Spark.
+REMEMBERED_WORDS, REMEMBERED_PAIRS = 100_000, 200_000
 
 #: The last byte of a word is a symbol of its own: its code plus this.
 _END = 256
@@ -68,6 +68,7 @@ class WordBpe:
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.compatible: dict[tuple[int, int], bool] = {}
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         size = max(self.text_of) + 1
         self.token_table = _offset_table([self.text_of.get(i, "").encode() for i in range(size)])
         self.number_table = _offset_table([str(i).encode() for i in range(size)])
@@ -87,6 +88,8 @@ class WordBpe:
         """Whether merging leaves the two tokens side by side; the table fills as pairs turn up."""
         found = self.compatible.get((left, right))
         if found is None:
+            if len(self.compatible) >= REMEMBERED_PAIRS:
+                self.compatible.clear()
             a, b = self.symbols[left], self.symbols[right]
             found = self.compatible[left, right] = self._merged(a + b) == [a, b]
         return found
@@ -123,10 +126,11 @@ class WordBpe:
         return tokens
 
     def _remember(self, word: str) -> bytes:
+        """Token ids of a word that is not in the newer half; a full half becomes the older one, and words unused since are forgotten."""
+        ids = self.older.get(word) or np.array(self.encode_word(word), dtype=np.int32).tobytes()
         if len(self.known) >= REMEMBERED_WORDS:
-            self.known.clear()
-            self.compatible.clear()
-        ids = self.known[word] = np.array(self.encode_word(word), dtype=np.int32).tobytes()
+            self.older, self.known = self.known, {}
+        self.known[word] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:

@@ -104,6 +104,20 @@ def test_encoding_equals_the_tokenizers_library():
         assert mine.decode(np.array(ids, dtype=np.int32)).decode() == theirs.decode(ids, skip_special_tokens=False)
 
 
+def test_an_encoder_remembers_few_words_and_pairs(monkeypatch):
+    with open(bpe.default_vocabulary(), encoding="utf-8") as file:
+        definition = json.load(file)
+    draw = random.Random(3)
+    words = ["".join(draw.choices("abcdeinthsor", k=draw.randint(3, 12))) for _ in range(400)]
+    text = " ".join(draw.choices(words, k=2000))
+    whole = bpe.WordBpe(definition).encode(text).tolist()
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 20)
+    monkeypatch.setattr(bpe, "REMEMBERED_PAIRS", 30)
+    small = bpe.WordBpe(definition)
+    assert small.encode(text).tolist() == whole
+    assert len(small.known) + len(small.older) <= 40 and len(small.compatible) <= 30
+
+
 def test_plain_spans_equal_a_plain_search(spark):
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+){3}",
                 "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
