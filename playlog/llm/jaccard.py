@@ -8,7 +8,8 @@ to documents that are truly alike.
 
 In each group all documents are compared with the most typical one, the pivot.  That
 settles families of near copies, however large.  Where unlike documents remain side by side, a
-signature tree joins the group: nodes hold the combined token bitmap and the size
+small group lists its open pairs, and those that share enough keys stay.  A signature
+tree joins a larger group: nodes hold the combined token bitmap and the size
 range of what lies below them, and a traversal of node pairs skips those whose
 greatest possible overlap is too small, or whose documents are linked already.  The
 tree first runs over the keys alone, which are few, and whole sets are only fetched
@@ -24,7 +25,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.llm.common import free_worker, read_table, stored
@@ -32,6 +33,8 @@ from playlog.llm.components import connect
 
 #: Buckets in which tasks count shingles to find the common ones; they only decide the order.
 COUNT_BUCKETS = 1 << 22
+#: Greatest group whose documents are listed pair by pair, which takes less room than bringing their keys together.
+LISTED_DOCS = 40
 #: Documents of a block when keys or whole sets are joined; larger groups are joined block by block.
 KEY_BLOCK_DOCS, SET_BLOCK_DOCS = 500, 200
 #: Least and most bits of a signature, documents in a leaf, and children of the nodes above.
@@ -197,20 +200,51 @@ def tree_links(tokens: list[np.ndarray], sizes: list[int], beyond: list[int], la
     return links
 
 
-def _open_cells(shared: DataFrame, links: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
-    """Members of groups that hold documents not known to be joined: cell, doc_id, label.
+def _may_be_similar(common: Column, n: Column, m: Column, percent: int) -> Column:
+    """Whether sets of ``n`` and ``m`` shingles can be similar when ``common`` of their keys are the same."""
+    beyond = F.floor((percent * F.greatest(n, m) + 99) / 100) - 1
+    return F.least(common + beyond, n, m) * (100 + percent) >= percent * (n + m)
 
-    The pivot of a group has been compared with every member, so it stays out.  Others
-    only meet where their set sizes allow a link: in a size class or the one next to it.
+
+def _open_members(shared: DataFrame, links: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """Members of groups of three or more that may be similar to another one: key, members, doc_id, label, n, furthest.
+
+    The pivot of a group has been compared with every member, so it stays out.
     ``furthest`` is the greatest set that could be similar, given the shingles that no
-    other document has; members for which all others of a class are greater stay out.
+    other document has.
     """
     labels = links.groupBy("a").agg(F.min("b").alias("label"))
     beyond = F.floor((percent * F.col("n") + 99) / 100) - 1
     furthest = F.floor((F.size("keys") + beyond) * (100 + percent) / percent) - F.col("n")
     known = (profiles.join(labels, F.col("doc_id") == F.col("a"), "left").select("doc_id", F.coalesce("label", "doc_id").alias("label"), furthest.alias("furthest"), "n")
              .filter(100 * F.col("furthest") >= percent * F.col("n")))
-    others = stored(shared.filter("members > 2 AND doc_id <> pivot.doc_id").select("key", "doc_id").join(known, "doc_id"), "similar-members")
+    return stored(shared.filter("members > 2 AND doc_id <> pivot.doc_id").select("key", "members", "doc_id").join(known, "doc_id"), "similar-members")
+
+
+def _listed_pairs(others: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
+    """Pairs of small groups that share enough keys to be similar and are not known to be joined: doc_id, with, label for both sides.
+
+    ``counts`` holds the keys that documents share with pivots.  A pair that also shares
+    a key in a larger group meets there.
+    """
+    small = others.filter(F.col("members") <= LISTED_DOCS)
+    x, y = (small.select("key", F.struct("doc_id", "label", "n", "furthest").alias(side)) for side in "xy")
+    met = (x.join(y, "key").filter("x.doc_id > y.doc_id AND x.label <> y.label AND x.furthest >= y.n AND y.furthest >= x.n")
+           .filter(100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+           .groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).agg(F.count("*").alias("common"), F.first("x").alias("x"), F.first("y").alias("y")))
+    with_pivots = counts.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), F.col("common").alias("more"))
+    found = met.join(with_pivots, ["a", "b"], "left").filter(
+        _may_be_similar(F.col("common") + F.coalesce("more", F.lit(0)), F.col("x.n"), F.col("y.n"), percent))
+    return found.select(F.explode(F.array("x", "y")).alias("side"), F.col("b").alias("with")).select("side.doc_id", "with", "side.label")
+
+
+def _open_cells(others: DataFrame, percent: int) -> DataFrame:
+    """Cells of the larger groups that hold documents not known to be joined: cell, doc_id, label.
+
+    Members only meet where their set sizes allow a link: in a size class or the one next
+    to it.  Those for which all others of a class are greater than ``furthest`` stay out.
+    """
+    others = others.filter(F.col("members") > LISTED_DOCS)
     # A little wider than the greatest ratio of linked sizes, so that rounding parts no pair.
     width = -math.log(percent / 100) * (1 + 1e-9) or 1.0
     size_class = F.floor(F.log("n") / width)
@@ -250,12 +284,10 @@ def similar_links(docs: DataFrame, keys: DataFrame, words: int, percent: int) ->
     # The fewer shingles a member has for itself, the more others it resembles.
     groups = rows.groupBy("key").agg(F.min(F.struct("rare", "doc_id", "n")).alias("pivot"), F.count("*").alias("members")).filter("members > 1")
     shared = stored(rows.join(groups, "key"), "similar-shared")
-    beyond = F.greatest(*[F.floor((percent * F.col(n) + 99) / 100) - 1 for n in ("n", "pivot.n")])
-    smaller = F.least("n", "pivot.n")
-    # A pair that shares too few keys here but is similar meets again in a larger group.
-    pairs = stored(shared.filter("doc_id <> pivot.doc_id").groupBy(F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b"))
-                   .agg(F.count("*").alias("common"), F.first(beyond).alias("beyond"), F.first(smaller).alias("smaller"), F.first(F.col("n") + F.col("pivot.n")).alias("total"))
-                   .filter(F.least(F.col("common") + F.col("beyond"), "smaller") * (100 + percent) >= percent * F.col("total")).select("a", "b"), "similar-pairs")
+    counts = stored(shared.filter("doc_id <> pivot.doc_id").groupBy(F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b"))
+                    .agg(F.count("*").alias("common"), F.first("n").alias("n"), F.first("pivot.n").alias("m")), "similar-counts")
+    # A pair that shares too few keys here but is similar meets again in a group with another pivot.
+    pairs = counts.filter(_may_be_similar(F.col("common"), F.col("n"), F.col("m"), percent)).select("a", "b")
     links = stored(_verified(pairs, docs, words, percent), "similar-links")
 
     def unclear(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -275,8 +307,10 @@ def similar_links(docs: DataFrame, keys: DataFrame, words: int, percent: int) ->
 
     # Only keys that some other document has can be common.  One row per cell lets Python take many cells at a time.
     profiles = stored(shared.groupBy("doc_id").agg(F.first("n").alias("n"), F.collect_list("key").alias("keys")), "similar-profiles")
-    cells = _open_cells(shared, links, profiles, percent).join(profiles, "doc_id").groupBy("cell").agg(*[F.collect_list(c).alias(c) for c in ("doc_id", "label", "n", "keys")])
-    left = stored(cells.mapInPandas(unclear, "doc_id bigint, with bigint, label bigint").distinct(), "similar-unclear")
+    others = _open_members(shared, links, profiles, percent)
+    cells = _open_cells(others, percent).join(profiles, "doc_id").groupBy("cell").agg(*[F.collect_list(c).alias(c) for c in ("doc_id", "label", "n", "keys")])
+    listed = stored(_listed_pairs(others, counts, percent), "similar-listed")
+    left = stored(cells.mapInPandas(unclear, "doc_id bigint, with bigint, label bigint").unionByName(listed).distinct(), "similar-unclear")
     # Documents that may be similar come together once, whatever number of cells they met in.
     clusters = stored(connect(left.select(F.col("doc_id").alias("a"), F.col("with").alias("b"))), "similar-clusters")
     sizes = stored(clusters.groupBy("component").agg(F.count("*").alias("members")), "similar-cluster-sizes")
@@ -300,7 +334,10 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     common[buckets.astype(np.int64)] = True
     summaries = found.filter("bucket IS NULL").select("doc_id", "n_shingles", "digest")
     classes = stored(summaries.filter("doc_id IS NOT NULL AND n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first")), "similar-classes")
-    keys = _keys(docs, words, percent, common).join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    # Mostly there are few copies, and joining those moves no keys.
+    copies = stored(summaries.join(classes, "digest").groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("first")).alias("is_first"))
+                    .filter("NOT is_first").select("doc_id"), "similar-copies")
+    keys = _keys(docs.filter("doc_id IS NOT NULL"), words, percent, common).join(copies, "doc_id", "left_anti")
     labels = connect(similar_links(docs, keys, words, percent))
     classes = stored(classes.join(labels, F.col("first") == F.col("id"), "left").select(
         "digest", F.coalesce("component", "first").alias("component")), "similar-components")

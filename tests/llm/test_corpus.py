@@ -379,3 +379,26 @@ def test_top_products_over_blocks_of_falling_length(spark, monkeypatch):
             expected += [(q, rank + 1, i, scores[i]) for rank, i in enumerate(best)] if q != 80 else []
         assert got == expected
         assert (rounds.count("best-products") < 4) == ends_early
+
+
+@pytest.mark.parametrize("listed", [2, 6, 40])
+def test_similar_documents_of_small_groups_meet_as_pairs(spark, monkeypatch, listed):
+    monkeypatch.setattr(jaccard, "LISTED_DOCS", listed)
+    cells = []
+    open_cells = jaccard._open_cells
+    monkeypatch.setattr(jaccard, "_open_cells", lambda *args: cells.append(open_cells(*args)) or cells[-1])
+    draw = random.Random(5)
+    parts = [[f"p{k}w{i}" for i in range(12)] for k in range(30)]
+    texts = []
+    for _ in range(30):
+        base = [w for part in draw.sample(parts, 5) for w in part]
+        for _ in range(draw.randint(1, 4)):
+            copy = list(base)
+            for _ in range(draw.randint(0, 3)):
+                copy[draw.randrange(len(copy))] = f"x{draw.random()}"
+            texts.append(copy)
+    sets = {i: {tuple(t[k:k + 3]) for k in range(len(t) - 2)} for i, t in enumerate(texts)}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in jaccard.group_similar(docs, words=3, percent=75).collect()}
+    assert got == components(sets, 75)
+    assert cells[0].isEmpty() == (listed == 40)
