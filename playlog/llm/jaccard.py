@@ -1,19 +1,20 @@
 """Group documents whose sets of word shingles have a high Jaccard similarity.
 
-The join is exact.  Equal sets collapse into one class first.  Of every other pair
-above the threshold, both documents hold a common shingle among their first few in
-any agreed order, so documents only meet inside groups that share such a key.
-Shingles that many documents hold come last in that order, which keeps the groups
-to documents that are truly alike.
+The join is exact.  Equal sets collapse into one class first.  All possible shingles
+are dealt into parts by their digest, and there are more parts than shingles in which
+two similar sets can differ.  Such sets therefore agree in whole parts, and documents
+only meet inside groups that share one.  A part holds several shingles, so unlike
+documents hardly ever agree in one by chance, however large the corpus.  Parts of few or
+common shingles are left out as far as similar sets still share another.
 
 In each group all documents are compared with the most typical one, the pivot.  That
 settles families of near copies, however large.  Where unlike documents remain side by side, a
-small group lists its open pairs, and those that share enough keys stay.  A signature
-tree joins a larger group: nodes hold the combined token bitmap and the size
+small group lists its open pairs, and those that share enough of their first shingles
+stay.  A signature tree joins a larger group: nodes hold the combined token bitmap and the size
 range of what lies below them, and a traversal of node pairs skips those whose
 greatest possible overlap is too small, or whose documents are linked already.  The
-tree first runs over the keys alone, which are few, and whole sets are only fetched
-for documents that it cannot tell apart.
+tree first runs over the first shingles alone, which are few, and whole sets are only fetched for
+documents that it cannot tell apart.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +35,9 @@ from playlog.llm.components import connect
 
 #: Buckets in which tasks count shingles to find the common ones; they only decide the order.
 COUNT_BUCKETS = 1 << 22
-#: Greatest group whose documents are listed pair by pair, which takes less room than bringing their keys together.
+#: Greatest group whose documents are listed pair by pair, which takes less room than bringing their shingles together.
 LISTED_DOCS = 40
-#: Documents of a block when keys or whole sets are joined; larger groups are joined block by block.
+#: Documents of a block when first shingles or whole sets are joined; larger groups are joined block by block.
 KEY_BLOCK_DOCS, SET_BLOCK_DOCS = 500, 200
 #: Least and most bits of a signature, documents in a leaf, and children of the nodes above.
 SIGNATURE_BITS, LEAF_DOCS, FAN_OUT = (1 << 10, 1 << 14), 64, 8
@@ -73,30 +75,68 @@ def _summaries(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, n_shingles bigint, digest binary, bucket int")
 
 
-def _beyond_keys(n, percent: int):
-    """How many shingles of a set of ``n`` are not among its keys."""
-    return (percent * n + 99) // 100 - (n > 0)
-
-
-def _keys(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Per document the shingles of which a similar one must share at least one, and how many of them are not common."""
-    bits = docs.sparkSession.sparkContext.broadcast(np.packbits(common))
+def part_keys(found: np.ndarray, is_common: np.ndarray, percent: int) -> np.ndarray:
+    """Digests of parts of a set; every other set that is similar to it has one of them among its own.
 
+    ``is_common`` marks the shingles that many documents have.  Sets of up to 2, 4, 8, ...
+    shingles have their own division into parts.  A set takes part in each division
+    that a similar one of at least its size may belong to.
+    """
+    def differences(n: int, m: int) -> int:
+        return (n + m) * (100 - percent) // (100 + percent)
+
+    n, greatest, keys = len(found), 100 * len(found) // percent, []
+    for level in range(max(n - 1, 0).bit_length(), max(greatest - 1, 0).bit_length() + 1):
+        # Some parts more than needed, so that those of few shingles can be left out.
+        parts = (differences(1 << level, 1 << level) + 1) * 5 // 4
+        taken = differences(n, min(greatest, 1 << level)) + 1
+        part = ((found >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+        digests = np.arange(parts, dtype=np.uint64) + np.uint64(level << 32)
+        np.add.at(digests, part, found)
+        # Any order will do that depends on the content of a part alone.
+        order = np.lexsort((digests, -np.bincount(part, minlength=parts), -np.bincount(part[~is_common], minlength=parts)))
+        keys.append(digests[order[:taken]])
+    return np.concatenate(keys)
+
+
+def _keys(docs: DataFrame, words: int, percent: int, common: Broadcast) -> DataFrame:
+    """Per document its keys, of which a similar one shares at least one, its set size, and how many shingles are not common."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        is_common = np.unpackbits(bits.value).astype(bool)
+        is_common = np.unpackbits(common.value).astype(bool)
         for batch in batches:
             sizes, rare, keys = [], [], []
             for text in batch["text"]:
                 s = shingles(text, words)
                 late = is_common[(s % np.uint64(COUNT_BUCKETS)).astype(np.int64)]
                 sizes.append(len(s))
-                keys.append(np.concatenate([s[~late], s[late]])[:len(s) - _beyond_keys(len(s), percent)].view(np.int64))
-                rare.append(min(len(keys[-1]), len(s) - int(late.sum())))
+                rare.append(len(s) - int(late.sum()))
+                keys.append((part_keys(s, late, percent) if len(s) else s).view(np.int64))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n": sizes, "rare": rare, "keys": keys})
 
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, n bigint, rare bigint, keys array<bigint>")
 
 
+def _beyond_first(n: int, percent: int) -> int:
+    """How many shingles of a set of ``n`` are not among its first ones."""
+    return (percent * n + 99) // 100 - (n > 0)
+
+
+def _first_shingles(docs: DataFrame, words: int, percent: int, common: Broadcast) -> DataFrame:
+    """Per document its set size and the first shingles in an order that puts common ones last; similar sets share one of these."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        is_common = np.unpackbits(common.value).astype(bool)
+        for batch in batches:
+            sizes, firsts = [], []
+            for text in batch["text"]:
+                s = shingles(text, words)
+                late = is_common[(s % np.uint64(COUNT_BUCKETS)).astype(np.int64)]
+                sizes.append(len(s))
+                firsts.append(np.concatenate([s[~late], s[late]])[:len(s) - _beyond_first(len(s), percent)].view(np.int64))
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": sizes, "firsts": firsts})
+
+    return docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, n bigint, firsts array<bigint>")
+
+
 def _sets(docs: DataFrame, words: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -201,61 +241,46 @@ def tree_links(tokens: list[np.ndarray], sizes: list[int], beyond: list[int], la
 
 
 def _may_be_similar(common: Column, n: Column, m: Column, percent: int) -> Column:
-    """Whether sets of ``n`` and ``m`` shingles can be similar when ``common`` of their keys are the same."""
+    """Whether sets of ``n`` and ``m`` shingles can be similar when ``common`` of their first ones are the same."""
     beyond = F.floor((percent * F.greatest(n, m) + 99) / 100) - 1
     return F.least(common + beyond, n, m) * (100 + percent) >= percent * (n + m)
 
 
-def _open_members(shared: DataFrame, links: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
-    """Members of groups of three or more that may be similar to another one: key, members, doc_id, label, n, furthest.
+def _open_members(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of groups of three or more with the smallest pivot they are linked to: key, members, doc_id, n, label.
 
     The pivot of a group has been compared with every member, so it stays out.
-    ``furthest`` is the greatest set that could be similar, given the shingles that no
-    other document has.
     """
-    labels = links.groupBy("a").agg(F.min("b").alias("label"))
-    beyond = F.floor((percent * F.col("n") + 99) / 100) - 1
-    furthest = F.floor((F.size("keys") + beyond) * (100 + percent) / percent) - F.col("n")
-    known = (profiles.join(labels, F.col("doc_id") == F.col("a"), "left").select("doc_id", F.coalesce("label", "doc_id").alias("label"), furthest.alias("furthest"), "n")
-             .filter(100 * F.col("furthest") >= percent * F.col("n")))
-    return stored(shared.filter("members > 2 AND doc_id <> pivot.doc_id").select("key", "members", "doc_id").join(known, "doc_id"), "similar-members")
+    labels = links.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("label"))
+    return stored(shared.filter("members > 2 AND doc_id <> pivot.doc_id").join(labels, "doc_id", "left")
+                  .select("key", "members", "doc_id", "n", F.coalesce("label", "doc_id").alias("label")), "similar-members")
 
 
-def _listed_pairs(others: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
-    """Pairs of small groups that share enough keys to be similar and are not known to be joined: doc_id, with, label for both sides.
-
-    ``counts`` holds the keys that documents share with pivots.  A pair that also shares
-    a key in a larger group meets there.
-    """
+def _listed_pairs(others: DataFrame, percent: int) -> DataFrame:
+    """Pairs of small groups that are not known to be joined: x and y, each with doc_id, label and n."""
     small = others.filter(F.col("members") <= LISTED_DOCS)
-    x, y = (small.select("key", F.struct("doc_id", "label", "n", "furthest").alias(side)) for side in "xy")
-    met = (x.join(y, "key").filter("x.doc_id > y.doc_id AND x.label <> y.label AND x.furthest >= y.n AND y.furthest >= x.n")
-           .filter(100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-           .groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).agg(F.count("*").alias("common"), F.first("x").alias("x"), F.first("y").alias("y")))
-    with_pivots = counts.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), F.col("common").alias("more"))
-    found = met.join(with_pivots, ["a", "b"], "left").filter(
-        _may_be_similar(F.col("common") + F.coalesce("more", F.lit(0)), F.col("x.n"), F.col("y.n"), percent))
-    return found.select(F.explode(F.array("x", "y")).alias("side"), F.col("b").alias("with")).select("side.doc_id", "with", "side.label")
+    x, y = (small.select("key", F.struct("doc_id", "label", "n").alias(side)) for side in "xy")
+    return (x.join(y, "key").filter("x.doc_id > y.doc_id AND x.label <> y.label")
+            .filter(100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")).select("x", "y").distinct())
 
 
 def _open_cells(others: DataFrame, percent: int) -> DataFrame:
     """Cells of the larger groups that hold documents not known to be joined: cell, doc_id, label.
 
-    Members only meet where their set sizes allow a link: in a size class or the one next
-    to it.  Those for which all others of a class are greater than ``furthest`` stay out.
+    Members only meet where their set sizes allow a link: in a size class or the one next to it.
     """
     others = others.filter(F.col("members") > LISTED_DOCS)
     # A little wider than the greatest ratio of linked sizes, so that rounding parts no pair.
     width = -math.log(percent / 100) * (1 + 1e-9) or 1.0
     size_class = F.floor(F.log("n") / width)
-    members = (others.select("key", "doc_id", "label", "n", "furthest", F.explode(F.array(size_class, size_class + 1)).alias("size_class"))
-               .select(F.xxhash64("key", "size_class").alias("key"), "doc_id", "label", "n", "furthest"))
+    members = (others.select("key", "doc_id", "label", F.explode(F.array(size_class, size_class + 1)).alias("size_class"))
+               .select(F.xxhash64("key", "size_class").alias("key"), "doc_id", "label"))
     open_groups = members.groupBy("key").agg(
-        F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("members"), F.min("n").alias("least"),
+        F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("members"),
         F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who")).filter("low < high")
     # Groups of the same documents need one join only.
-    one_each = stored(open_groups.groupBy("members", "who").agg(F.min(F.struct("key", "least")).alias("one")).select("one.*", "members"), "similar-groups")
-    return _blocks(members.join(one_each, "key").filter("furthest >= least"), KEY_BLOCK_DOCS)
+    one_each = stored(open_groups.groupBy("members", "who").agg(F.min("key").alias("key")).select("key", "members"), "similar-groups")
+    return _blocks(members.join(one_each, "key"), KEY_BLOCK_DOCS)
 
 
 def _blocks(members: DataFrame, block_docs: int) -> DataFrame:
@@ -276,7 +301,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
             .filter(100 * both >= percent * (F.size("left") + F.size("right") - both)).select("a", "b"))
 
 
-def similar_links(docs: DataFrame, keys: DataFrame, words: int, percent: int) -> DataFrame:
+def similar_links(docs: DataFrame, keys: DataFrame, words: int, percent: int, common: Broadcast) -> DataFrame:
     """Links (a, b) that connect all similar documents of ``keys``, not every similar pair."""
     keys = stored(keys, "similar-keys")
     # Both sides of the join read one shuffle: few keys repeat within a task, so counting them before it saves nothing.
@@ -284,18 +309,16 @@ def similar_links(docs: DataFrame, keys: DataFrame, words: int, percent: int) ->
     # The fewer shingles a member has for itself, the more others it resembles.
     groups = rows.groupBy("key").agg(F.min(F.struct("rare", "doc_id", "n")).alias("pivot"), F.count("*").alias("members")).filter("members > 1")
     shared = stored(rows.join(groups, "key"), "similar-shared")
-    counts = stored(shared.filter("doc_id <> pivot.doc_id").groupBy(F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b"))
-                    .agg(F.count("*").alias("common"), F.first("n").alias("n"), F.first("pivot.n").alias("m")), "similar-counts")
-    # A pair that shares too few keys here but is similar meets again in a group with another pivot.
-    pairs = counts.filter(_may_be_similar(F.col("common"), F.col("n"), F.col("m"), percent)).select("a", "b")
+    pairs = stored(shared.filter("doc_id <> pivot.doc_id").filter(100 * F.least("n", "pivot.n") >= percent * F.greatest("n", "pivot.n"))
+                   .select(F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b")).distinct(), "similar-pairs")
     links = stored(_verified(pairs, docs, words, percent), "similar-links")
 
     def unclear(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, ids, labels, sizes, keys in batch.itertuples(index=False):
-                tokens, sizes = [np.sort(k.view(np.uint64)) for k in keys], sizes.tolist()
+            for _, ids, labels, sizes, firsts in batch.itertuples(index=False):
+                tokens, sizes = [np.sort(k.view(np.uint64)) for k in firsts], sizes.tolist()
                 first = np.arange(len(ids))
-                for i, j in tree_links(tokens, sizes, [_beyond_keys(n, percent) for n in sizes], labels.tolist(), percent):
+                for i, j in tree_links(tokens, sizes, [_beyond_first(n, percent) for n in sizes], labels.tolist(), percent):
                     first[first == max(first[i], first[j])] = min(first[i], first[j])
                 rest = np.bincount(first, minlength=len(ids))[first] > 1
                 yield pd.DataFrame({"doc_id": ids[rest], "with": ids[first[rest]], "label": labels[rest]})
@@ -305,11 +328,17 @@ def similar_links(docs: DataFrame, keys: DataFrame, words: int, percent: int) ->
         found = tree_links(sets, [len(s) for s in sets], [0] * len(sets), cell["label"].tolist(), percent)
         return pd.DataFrame([(ids[i], ids[j]) for i, j in found], columns=["a", "b"])
 
-    # Only keys that some other document has can be common.  One row per cell lets Python take many cells at a time.
-    profiles = stored(shared.groupBy("doc_id").agg(F.first("n").alias("n"), F.collect_list("key").alias("keys")), "similar-profiles")
-    others = _open_members(shared, links, profiles, percent)
-    cells = _open_cells(others, percent).join(profiles, "doc_id").groupBy("cell").agg(*[F.collect_list(c).alias(c) for c in ("doc_id", "label", "n", "keys")])
-    listed = stored(_listed_pairs(others, counts, percent), "similar-listed")
+    others = _open_members(shared, links)
+    cells = stored(_open_cells(others, percent), "similar-cells")
+    listed = stored(_listed_pairs(others, percent), "similar-listed")
+    open_docs = cells.select("doc_id").union(listed.select(F.explode(F.array("x.doc_id", "y.doc_id")))).distinct()
+    firsts = stored(_first_shingles(docs.join(open_docs, "doc_id", "left_semi"), words, percent, common), "similar-firsts")
+    left, right = (firsts.select(F.col("doc_id").alias(i), F.col("firsts").alias(f"firsts_{i}")) for i in "ab")
+    listed = (listed.join(left, F.col("x.doc_id") == F.col("a")).join(right, F.col("y.doc_id") == F.col("b"))
+              .filter(_may_be_similar(F.size(F.array_intersect("firsts_a", "firsts_b")), F.col("x.n"), F.col("y.n"), percent))
+              .select(F.explode(F.array("x", "y")).alias("side"), F.col("b").alias("with")).select("side.doc_id", "with", "side.label"))
+    # One row per cell lets Python take many cells at a time.
+    cells = cells.join(firsts, "doc_id").groupBy("cell").agg(*[F.collect_list(c).alias(c) for c in ("doc_id", "label", "n", "firsts")])
     left = stored(cells.mapInPandas(unclear, "doc_id bigint, with bigint, label bigint").unionByName(listed).distinct(), "similar-unclear")
     # Documents that may be similar come together once, whatever number of cells they met in.
     clusters = stored(connect(left.select(F.col("doc_id").alias("a"), F.col("with").alias("b"))), "similar-clusters")
@@ -337,8 +366,9 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     # Mostly there are few copies, and joining those moves no keys.
     copies = stored(summaries.join(classes, "digest").groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("first")).alias("is_first"))
                     .filter("NOT is_first").select("doc_id"), "similar-copies")
+    common = docs.sparkSession.sparkContext.broadcast(np.packbits(common))
     keys = _keys(docs.filter("doc_id IS NOT NULL"), words, percent, common).join(copies, "doc_id", "left_anti")
-    labels = connect(similar_links(docs, keys, words, percent))
+    labels = connect(similar_links(docs, keys, words, percent, common))
     classes = stored(classes.join(labels, F.col("first") == F.col("id"), "left").select(
         "digest", F.coalesce("component", "first").alias("component")), "similar-components")
     return (summaries.join(classes, "digest", "left")

@@ -402,3 +402,17 @@ def test_similar_documents_of_small_groups_meet_as_pairs(spark, monkeypatch, lis
     got = {r["doc_id"]: r["component_id"] for r in jaccard.group_similar(docs, words=3, percent=75).collect()}
     assert got == components(sets, 75)
     assert cells[0].isEmpty() == (listed == 40)
+
+
+def test_documents_that_share_a_few_phrases_do_not_meet(spark, monkeypatch):
+    met = []
+    stored = jaccard.stored
+    monkeypatch.setattr(jaccard, "stored", lambda df, name: [met.append((name, found := stored(df, name))), found][1])
+    draw = random.Random(9)
+    phrases = [f"a{k} b{k} c{k} d{k}" for k in range(60)]
+    texts = [" ".join(x for k in draw.sample(range(60), 4) for x in [phrases[k], *(f"w{draw.random()}" for _ in range(16))]) for _ in range(200)]
+    texts += [texts[7].replace("w0", "changed", 1), texts[90] + " end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(jaccard.group_similar(docs, words=4, percent=85))
+    assert {i: r["component_id"] for i, r in got.items()} == {i: i for i in range(200)} | {200: 7, 201: 90}
+    assert {r["doc_id"] for r in dict(met)["similar-shared"].collect()} == {7, 90, 200, 201}
