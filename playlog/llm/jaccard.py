@@ -39,6 +39,9 @@ COUNT_BUCKETS = 1 << 22
 LISTED_DOCS = 40
 #: Documents of a block when first shingles or whole sets are joined; larger groups are joined block by block.
 KEY_BLOCK_DOCS, SET_BLOCK_DOCS = 500, 200
+#: Bits in which ids are marked, with few ids on the same bit up to some ten millions of them.
+#: A little less than 16 MB, since Spark doubles the memory of a broadcast table that is larger.
+MARK_BITS = 3900 << 15
 #: Least and most bits of a signature, documents in a leaf, and children of the nodes above.
 SIGNATURE_BITS, LEAF_DOCS, FAN_OUT = (1 << 10, 1 << 14), 64, 8
 
@@ -57,6 +60,25 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     return np.unique(mixed)
 
 
+def with_marks(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` with a column ``marked``: true where ``ids`` has the doc_id, and for a few others.
+
+    A join with the ids themselves moves all rows once the ids are too many to broadcast.
+    Marks keep their size however many ids there are, so the rows, and their texts, stay in place.
+    """
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(MARK_BITS)) + 1
+    spot = (F.bitmap_bucket_number(place).alias("mark_row"), F.bitmap_bit_position(place).alias("mark_bit"))
+    marks = ids.select(*spot).repartition("mark_row").groupBy("mark_row").agg(F.bitmap_construct_agg("mark_bit").alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", (F.floor(F.col("mark_bit") / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (rows.select("*", *spot).join(F.broadcast(marks), "mark_row", "left")
+            .select(*rows.columns, F.coalesce(F.getbit(byte, (F.col("mark_bit") % 8).cast("int")) == 1, F.lit(False)).alias("marked")))
+
+
+def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Texts of all ``ids`` and of a few other documents, which a later join by doc_id leaves out."""
+    return with_marks(docs.select("doc_id", "text"), ids).filter("marked")
+
+
 def _summaries(docs: DataFrame, words: int) -> DataFrame:
     """Per document its set size and set digest; per task the buckets of shingles it found common."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -293,8 +315,8 @@ def _blocks(members: DataFrame, block_docs: int) -> DataFrame:
 
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar."""
-    sides = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(_sets(docs.join(stored(sides, "similar-sides"), "doc_id", "left_semi"), words), "similar-sets")
+    sides = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    sets = stored(_sets(_marked(docs, sides), words), "similar-sets")
     both = F.size(F.array_intersect("left", "right"))
     return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
@@ -303,7 +325,6 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
 
 def similar_links(docs: DataFrame, keys: DataFrame, words: int, percent: int, common: Broadcast) -> DataFrame:
     """Links (a, b) that connect all similar documents of ``keys``, not every similar pair."""
-    keys = stored(keys, "similar-keys")
     # Both sides of the join read one shuffle: few keys repeat within a task, so counting them before it saves nothing.
     rows = keys.select(F.explode("keys").alias("key"), "doc_id", "n", "rare").repartition("key")
     # The fewer shingles a member has for itself, the more others it resembles.
@@ -331,8 +352,8 @@ def similar_links(docs: DataFrame, keys: DataFrame, words: int, percent: int, co
     others = _open_members(shared, links)
     cells = stored(_open_cells(others, percent), "similar-cells")
     listed = stored(_listed_pairs(others, percent), "similar-listed")
-    open_docs = cells.select("doc_id").union(listed.select(F.explode(F.array("x.doc_id", "y.doc_id")))).distinct()
-    firsts = stored(_first_shingles(docs.join(open_docs, "doc_id", "left_semi"), words, percent, common), "similar-firsts")
+    open_docs = cells.select("doc_id").union(listed.select(F.explode(F.array("x.doc_id", "y.doc_id"))))
+    firsts = stored(_first_shingles(_marked(docs, open_docs), words, percent, common), "similar-firsts")
     left, right = (firsts.select(F.col("doc_id").alias(i), F.col("firsts").alias(f"firsts_{i}")) for i in "ab")
     listed = (listed.join(left, F.col("x.doc_id") == F.col("a")).join(right, F.col("y.doc_id") == F.col("b"))
               .filter(_may_be_similar(F.size(F.array_intersect("firsts_a", "firsts_b")), F.col("x.n"), F.col("y.n"), percent))
@@ -345,7 +366,7 @@ def similar_links(docs: DataFrame, keys: DataFrame, words: int, percent: int, co
     sizes = stored(clusters.groupBy("component").agg(F.count("*").alias("members")), "similar-cluster-sizes")
     members = (clusters.join(sizes, "component").join(left.select(F.col("doc_id").alias("id"), "label").distinct(), "id")
                .select(F.col("component").alias("key"), F.col("id").alias("doc_id"), "members", "label"))
-    sets = _sets(docs.join(clusters.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), words)
+    sets = _sets(_marked(docs, clusters.select(F.col("id").alias("doc_id"))), words)
     return links.unionByName(_blocks(members, SET_BLOCK_DOCS).join(sets, "doc_id").groupBy("cell").applyInPandas(join_cell, "a bigint, b bigint"))
 
 
@@ -363,11 +384,12 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     common[buckets.astype(np.int64)] = True
     summaries = found.filter("bucket IS NULL").select("doc_id", "n_shingles", "digest")
     classes = stored(summaries.filter("doc_id IS NOT NULL AND n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first")), "similar-classes")
-    # Mostly there are few copies, and joining those moves no keys.
     copies = stored(summaries.join(classes, "digest").groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("first")).alias("is_first"))
                     .filter("NOT is_first").select("doc_id"), "similar-copies")
     common = docs.sparkSession.sparkContext.broadcast(np.packbits(common))
-    keys = _keys(docs.filter("doc_id IS NOT NULL"), words, percent, common).join(copies, "doc_id", "left_anti")
+    keys = with_marks(stored(_keys(docs.filter("doc_id IS NOT NULL"), words, percent, common), "similar-keys"), copies)
+    # Only the keys of possible copies move.
+    keys = keys.filter("NOT marked").unionByName(keys.filter("marked").join(copies, "doc_id", "left_anti")).drop("marked")
     labels = connect(similar_links(docs, keys, words, percent, common))
     classes = stored(classes.join(labels, F.col("first") == F.col("id"), "left").select(
         "digest", F.coalesce("component", "first").alias("component")), "similar-components")

@@ -416,3 +416,28 @@ def test_documents_that_share_a_few_phrases_do_not_meet(spark, monkeypatch):
     got = by_id(jaccard.group_similar(docs, words=4, percent=85))
     assert {i: r["component_id"] for i, r in got.items()} == {i: i for i in range(200)} | {200: 7, 201: 90}
     assert {r["doc_id"] for r in dict(met)["similar-shared"].collect()} == {7, 90, 200, 201}
+
+
+def test_similar_documents_are_fetched_without_moving_all_texts(spark, monkeypatch):
+    plans = []
+    stored = jaccard.stored
+    monkeypatch.setattr(jaccard, "stored", lambda df, name: [plans.append((name, df._jdf.queryExecution().executedPlan().toString())), stored(df, name)][1])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As if every list of ids was too long to broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        texts = [" ".join(f"w{k}x{i}" for i in range(60)) for k in range(5)]
+        texts += [texts[1] + " end", texts[3] + " end", texts[3] + " other end"]
+        got = by_id(jaccard.group_similar(spark.createDataFrame([(i - 4, t) for i, t in enumerate(texts)], "doc_id int, text string"), words=4, percent=85))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert {i: r["component_id"] for i, r in got.items()} == {-4: -4, -3: -3, -2: -2, -1: -1, 0: 0, 1: -3, 2: -1, 3: -1}
+    fetched = [plan for name, plan in plans if name in ("similar-sets", "similar-firsts")]
+    assert len(fetched) == 2 and not any("SortMergeJoin" in plan or "ShuffledHashJoin" in plan for plan in fetched)
+
+
+def test_marks_cover_all_ids(spark):
+    ids = [*range(-50, 5000, 7), 2 ** 62]
+    rows = spark.createDataFrame([(i, "x") for i in [*range(-50, 5000), 2 ** 62, None]], "doc_id long, text string")
+    marked = {r["doc_id"] for r in jaccard.with_marks(rows, spark.createDataFrame([(i,) for i in ids], "doc_id long")).filter("marked").collect()}
+    assert marked >= set(ids) and len(marked) < len(ids) + 5
